@@ -72,7 +72,7 @@ def height_to_inches(c: str | Column) -> Column:
     """
     h = col_(c)
     before_dot = read_number(F.substring_index(h, ".", 1))
-    after_dot = F.substring(F.substring_index(h, ".", -1), 1, 1)
+    after_dot = F.substr(h, F.instr(h, ".") + 1, F.lit(1))
     has_dot = F.instr(h, ".") > 0
     hands = F.when(
         has_dot & after_dot.rlike("^[0-9]$"),
@@ -132,7 +132,7 @@ def foaled_date(c: str | Column) -> Column:
 
     def first_of(year: Column, month: Column) -> Column:
         text = F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-01"))
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
 
     return F.when(valid_month, first_of(year_of_month, month)).when(year_only != "", first_of(year_only, F.lit(1)))
 

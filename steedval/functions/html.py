@@ -11,13 +11,18 @@ it (positions, lines, parsing) is built-in Spark expressions.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AD_TABLE_INDEX = 4  # the ad sits in the fourth table of the page
 
 PAGE_CELLS = T.StructType(

@@ -144,23 +144,23 @@ def rank_within(
     groups = list(groups)
     gk = F.struct(*[F.col(g) for g in groups] or [F.lit(0).alias("__all")])
     sort_value = F.col(by) if ascending else -F.col(by)
-    data = df.withColumns({"__gk": gk, "__s": sort_value})
+    data = df.withColumns({"__rk_gk": gk, "__rk_s": sort_value})
     probes = [i / buckets for i in range(1, buckets)]
-    bounds = data.groupBy("__gk").agg(F.percentile_approx("__s", probes, accuracy).alias("__bounds"))
-    placed = data.join(bounds, "__gk").withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col("__s")))
-    ).drop("__bounds")
-    order = [F.col("__s"), *[F.col(t) for t in tiebreak]]
-    local = placed.withColumn("__r", F.row_number().over(Window.partitionBy("__gk", "__bucket").orderBy(*order)))
-    sizes = placed.groupBy("__gk", "__bucket").count()
+    bounds = data.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
+    placed = data.join(bounds, "__rk_gk").withColumn(
+        "__rk_bucket", F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s")))
+    ).drop("__rk_bounds")
+    order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
+    local = placed.withColumn("__rk_r", F.row_number().over(Window.partitionBy("__rk_gk", "__rk_bucket").orderBy(*order)))
+    sizes = placed.groupBy("__rk_gk", "__rk_bucket").count()
     offsets = sizes.withColumn(
-        "__off",
+        "__rk_off",
         F.coalesce(
             F.sum("count").over(
-                Window.partitionBy("__gk").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy("__rk_gk").orderBy("__rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
     ).drop("count")
-    ranked = local.join(offsets, ["__gk", "__bucket"])
-    return ranked.withColumn(out, (F.col("__off") + F.col("__r")).cast("int")).drop("__gk", "__s", "__bucket", "__r", "__off")
+    ranked = local.join(offsets, ["__rk_gk", "__rk_bucket"])
+    return ranked.withColumn(out, (F.col("__rk_off") + F.col("__rk_r")).cast("int")).drop("__rk_gk", "__rk_s", "__rk_bucket", "__rk_r", "__rk_off")

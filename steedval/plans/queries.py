@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from steedval.functions import fields
 from steedval.operators import features, listings, lookups, models, pages, reports, stats
 from steedval.operators.models import ModelStore
-from steedval.session import new_run_dir, work_dir
+from steedval.session import new_run_dir
 from steedval.sources import csv_layouts
 from steedval.sources.stores import SeenSet, write_partitioned
 from steedval.sources.tables import Tables
@@ -605,7 +605,8 @@ def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tables(spark, base_dir).valuation_requests.dropDuplicates(["request_id"])
 
 
-def _score_requests(model, requests: DataFrame) -> DataFrame:
+def score_requests(model, requests: DataFrame) -> DataFrame:
+    """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept)."""
     scorable = (
         F.col("age").isNotNull() & F.col("inches").isNotNull() & ~F.isnan("age") & ~F.isnan("inches") & models.known_labels(model)
     )
@@ -619,14 +620,14 @@ def _score_requests(model, requests: DataFrame) -> DataFrame:
 def value_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valuation request priced with the stored model, with a good-or-bad-deal verdict."""
     _, model = _full_model(spark, base_dir)
-    scored = _score_requests(model, _distinct_requests(spark, base_dir))
+    scored = score_requests(model, _distinct_requests(spark, base_dir))
     return scored.select("request_id", "scored", "estimate", "verdict", "difference")
 
 
 def what_if_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """23 scenarios per scored request as age, gender or height alone changes."""
     _, model = _full_model(spark, base_dir)
-    scored = _score_requests(model, _distinct_requests(spark, base_dir)).filter("scored")
+    scored = score_requests(model, _distinct_requests(spark, base_dir)).filter("scored")
     base = scored.select("request_id", "age", "gender", "inches", "breed", "color")
     scenarios = models.what_if_scenarios(base)
     pred = models.predict_log(model, scenarios)
@@ -765,5 +766,6 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_price_quantiles(rows)
 
 
-def ensure_work_dir(spark: SparkSession) -> str:
-    return work_dir(spark)
+def stored_model(spark: SparkSession, base_dir: str):
+    """The main model of the training population, fitted once and then loaded from the store."""
+    return _full_model(spark, base_dir)[1]

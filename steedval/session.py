@@ -45,9 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir``.  When it is unset and the session is
-    local (tests, a laptop), a new temporary folder is made and registered;
-    on a cluster an unset setting is an error, since executors cannot share a
-    machine-local folder.
+    local (tests, a laptop), a folder under the system temporary directory is
+    registered; on a cluster an unset setting is an error, since executors
+    cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,7 +59,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or conf
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="steedval-ckpt-")
+    # Local mode only: one stable folder per user, so fitted models stored by
+    # content hash are found again by later local runs.
+    folder = os.path.join(tempfile.gettempdir(), f"steedval-local-{os.getuid()}", "checkpoints")
+    os.makedirs(folder, exist_ok=True)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -69,7 +72,11 @@ def work_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(WORK_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
+    current = checkpoint_dir(spark).rstrip("/")
+    # Spark adds a per-application folder under the checkpoint folder; the
+    # work folder sits beside those, so it outlives one application.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = configured.rstrip("/") if configured else current.rsplit("/", 1)[0]
     root = f"{base}/steedval"
     spark.conf.set(WORK_DIR_KEY, root)
     return root
