@@ -33,7 +33,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "timestampFormat": TIMESTAMP_FORMAT,
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -76,14 +77,14 @@ def write_by_layout(df: DataFrame, path: str) -> None:
 def files_by_layout(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     """Group CSV files by their header line (the first line of each file)."""
     lines = spark.read.option("lineSep", "\n").text(pattern).select(F.input_file_name().alias("file"), "value")
-    headers = {name: header_line(cols) for name, cols in LAYOUTS.items()}
-    blank = {name: " " + h for name, h in headers.items()}
-    wanted = list(headers.values()) + list(blank.values())
+    # The id column's name is blank: written as nothing, a space or a quoted empty name.
+    variants = {name: {prefix + header_line(cols) for prefix in ("", " ", '""', '" "')} for name, cols in LAYOUTS.items()}
+    wanted = sorted(set().union(*variants.values()))
     found = lines.filter(F.col("value").isin(wanted)).select("file", "value").distinct().collect()
     out: dict[str, list[str]] = {name: [] for name in LAYOUTS}
     for row in found:
         for name in LAYOUTS:
-            if row["value"] in (headers[name], blank[name]):
+            if row["value"] in variants[name]:
                 out[name].append(row["file"])
     return out
 
