@@ -84,8 +84,9 @@ def height_to_inches(c: str | Column) -> Column:
         .when(h.contains("Inch"), inches)
         .otherwise(F.lit(None).cast("double"))
     )
-    value = finite(value.cast("double"))
-    return F.when(value > 0, value)
+    value = value.cast("double")
+    # read_number yields finite values or infinity (never NaN); keep (0, inf).
+    return F.when((value > 0) & (value < F.lit(float("inf"))), value)
 
 
 def height_line_readable(c: str | Column) -> Column:

@@ -3,7 +3,7 @@ category codes, TF-IDF weights and chi-squared term selection.
 
 Flags are computed against vocabularies inlined as array literals (after a
 size check), so a listing row is flagged in one projection, without a join
-or a shuffle.  TF-IDF counts each row's vocabulary terms in place; the only
+or a shuffle.  TF-IDF tokenises and counts with Spark ML stages; the only
 shuffles are the small global aggregates for the vocabulary itself and the
 document frequencies.
 """
@@ -14,6 +14,8 @@ import math
 import re
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,14 +158,6 @@ def decode_column(code: Column, labels: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- text features
 
 
-def tokens(text: Column, stopwords: Sequence[str]) -> Column:
-    toks = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-    if not stopwords:
-        return toks
-    stop = F.array(*[F.lit(s) for s in stopwords])
-    return F.filter(toks, lambda t: ~F.array_contains(stop, t))
-
-
 def top_terms(df: DataFrame, token_col: str, k: int) -> list[str]:
     """The ``k`` tokens with the largest total count, ties by token; a distributed top-k."""
     counts = df.select(F.explode(token_col).alias("term")).groupBy("term").count()
@@ -177,36 +171,37 @@ def tfidf_weights(
 
     ``tf = 1 + ln(count)``, ``idf = ln((1 + n) / (1 + df)) + 1``.  Rows without
     a vocabulary term give no rows.  Returns ``(key, term, weight)``.
+    Tokenising, stop-word removal and counting are Spark ML stages (JVM-side);
+    the vocabulary is a distributed top-k and document frequencies one
+    aggregate, so only ``k`` terms and their weights reach the driver.
     """
     stop = terms_of(vocab, "stopword")
-    toks = df.select(key, tokens(F.col(text), stop).alias("__tokens"))
+    tokenizer = RegexTokenizer(
+        inputCol=text, outputCol="__raw", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False, minTokenLength=2
+    )
+    remover = StopWordsRemover(inputCol="__raw", outputCol="__tokens", stopWords=list(stop), caseSensitive=True)
+    toks = remover.transform(tokenizer.transform(df.select(key, text))).select(key, "__tokens").persist()
     terms = top_terms(toks, "__tokens", k)
     if not terms:
         return toks.select(key, F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("weight")).limit(0)
-    arr = F.array(*[F.lit(t) for t in terms])
-    counted = toks.select(
-        key, F.transform(arr, lambda t: F.size(F.filter("__tokens", lambda x: x == t))).alias("__counts")
-    )
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="__tokens", outputCol="__cv")
+    counted = counter.transform(toks).select(key, vector_to_array("__cv").alias("__counts")).persist()
     stats = counted.select(
         F.count("*").alias("n"),
         *[F.count_if(F.get("__counts", i) > 0).alias(f"df{i}") for i in range(len(terms))],
     ).first()
     n = stats["n"]
     idf = [math.log((1.0 + n) / (1.0 + stats[f"df{i}"])) + 1.0 for i in range(len(terms))]
+    arr = F.array(*[F.lit(t) for t in terms])
     idf_arr = F.array(*[F.lit(v) for v in idf])
     raw = F.transform(
         "__counts",
-        lambda c, i: F.when(c > 0, (F.log(c.cast("double")) + 1.0) * F.get(idf_arr, i)).otherwise(F.lit(0.0)),
+        lambda c, i: F.when(c > 0, (F.log(c) + 1.0) * F.get(idf_arr, i)).otherwise(F.lit(0.0)),
     )
     weighted = counted.select(key, raw.alias("__w"))
     norm = F.sqrt(F.aggregate("__w", F.lit(0.0), lambda acc, w: acc + w * w))
-    pairs = F.transform(
-        "__w", lambda w, i: F.struct(F.get(arr, i).alias("term"), (w / norm).alias("weight"))
-    )
-    return (
-        weighted.filter(norm > 0)
-        .select(key, F.inline(F.filter(pairs, lambda p: p["weight"] > 0)))
-    )
+    pairs = F.transform("__w", lambda w, i: F.struct(F.get(arr, i).alias("term"), (w / norm).alias("weight")))
+    return weighted.filter(norm > 0).select(key, F.inline(F.filter(pairs, lambda p: p["weight"] > 0)))
 
 
 def chi2_terms(weights: DataFrame, rows: DataFrame, key: str = "id", label: str = "log_price", k: int = 10) -> DataFrame:

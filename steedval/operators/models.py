@@ -184,6 +184,18 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> str:
     return hashlib.sha1(f"{row['n']}:{row['s']}:{row['x']}".encode()).hexdigest()[:16]
 
 
+def files_key(*tables: DataFrame) -> str:
+    """A key for data read from stored files: the library version and the sorted input files.
+
+    Stored tables are immutable files (new data arrives as new files), so the
+    same files give the same rows; no data pass is needed to find a stored fit.
+    """
+    from steedval import __version__
+
+    files = sorted(f for t in tables for f in t.inputFiles())
+    return hashlib.sha1(json.dumps([__version__, files]).encode()).hexdigest()[:16]
+
+
 class ModelStore:
     """Fitted pipelines kept under a folder, loaded instead of refitted."""
 
@@ -235,11 +247,16 @@ def fit_cached(
     subset: str = "full",
     seed: int = 1,
     encoder_rows: DataFrame | None = None,
+    data_key: str | None = None,
 ) -> PipelineModel:
-    """Fit once per (preset, subset, training content); later calls load the stored fit."""
+    """Fit once per (preset, subset, training data); later calls load the stored fit.
+
+    ``data_key`` names the training data (see :func:`files_key`); without it
+    the rows are hashed by content.
+    """
     p = preset_of(preset)
-    fp = fingerprint(rows, TRAIN_HASH_COLUMNS)
-    if encoder_rows is not None:
+    fp = data_key or fingerprint(rows, TRAIN_HASH_COLUMNS)
+    if encoder_rows is not None and data_key is None:
         fp += "-" + fingerprint(encoder_rows, CATEGORICAL)
     key = f"{p.key()}-{subset}-s{seed}-{fp}"
     return store.get_or_fit(key, lambda: fit_price_model(rows, p, seed, encoder_rows))
@@ -254,14 +271,15 @@ def unit_hash(key: Column, salt: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 4294967296.0
 
 
-def train_test_split(rows: DataFrame, test_fraction: float = 0.10, seed: int = 1, key: str = "id") -> DataFrame:
-    """``(id, split)``: an id is 'test' when its seeded hash falls below the fraction.
+def split_of(key: Column, test_fraction: float = 0.10, seed: int = 1) -> Column:
+    """'test' when the id's seeded hash falls below the fraction, else 'train'."""
+    return F.when(unit_hash(key, f"split{seed}") < test_fraction, "test").otherwise("train")
 
-    Depends only on the id and the seed: partitioning, reruns and added rows
-    never move an id.
-    """
-    u = unit_hash(F.col(key), f"split{seed}")
-    return rows.select(key, F.when(u < test_fraction, "test").otherwise("train").alias("split"))
+
+def train_test_split(rows: DataFrame, test_fraction: float = 0.10, seed: int = 1, key: str = "id") -> DataFrame:
+    """``(id, split)``; depends only on the id and the seed, so partitioning,
+    reruns and added rows never move an id."""
+    return rows.select(key, split_of(F.col(key), test_fraction, seed).alias("split"))
 
 
 # Hash buckets used to number rows without a global sort in one task.
@@ -294,24 +312,24 @@ def assign_folds(train_ids: DataFrame, k: int = 3, key: str = "id", salt: str =
 
 
 def fit_folds(
-    store: ModelStore, rows: DataFrame, k: int, preset: str | Preset = "main", seed: int = 1
+    store: ModelStore, rows: DataFrame, k: int, preset: str | Preset = "main", seed: int = 1, data_key: str | None = None
 ) -> list[PipelineModel]:
     """Fit one model per fold on the other folds, concurrently."""
     p = preset_of(preset)
     rows = rows.persist()
 
     def fit_one(i: int) -> PipelineModel:
-        return fit_cached(store, rows.filter(F.col("fold") != i), p, subset=f"cv{k}f{i}", seed=seed)
+        return fit_cached(store, rows.filter(F.col("fold") != i), p, subset=f"cv{k}f{i}", seed=seed, data_key=data_key)
 
     with ThreadPoolExecutor(max_workers=k) as pool:
         return list(pool.map(fit_one, range(k)))
 
 
 def out_of_fold(
-    store: ModelStore, rows: DataFrame, k: int = 3, preset: str | Preset = "main", seed: int = 1
+    store: ModelStore, rows: DataFrame, k: int = 3, preset: str | Preset = "main", seed: int = 1, data_key: str | None = None
 ) -> DataFrame:
     """Each row scored by the model of the folds it was not in (``log_prediction``)."""
-    models = fit_folds(store, rows, k, preset, seed)
+    models = fit_folds(store, rows, k, preset, seed, data_key)
     parts = [predict_log(m, rows.filter(F.col("fold") == i), preset) for i, m in enumerate(models)]
     out = parts[0]
     for part in parts[1:]:

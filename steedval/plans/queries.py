@@ -413,8 +413,7 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _train_split(spark: SparkSession, base_dir: str, test_fraction: float = 0.10, seed: int = 1) -> DataFrame:
     train = _training(spark, base_dir)
-    split = models.train_test_split(train, test_fraction, seed)
-    return train.join(split, "id")
+    return train.withColumn("split", models.split_of(F.col("id"), test_fraction, seed))
 
 
 def _train_folds(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -423,19 +422,26 @@ def _train_folds(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     return rows.join(folds, "id")
 
 
+def _data_key(spark: SparkSession, base_dir: str) -> str:
+    """Names the training data by the files of the tables it is derived from."""
+    t = _tables(spark, base_dir)
+    return models.files_key(t.raw_listings, t.vocab_terms, t.breed_group_map)
+
+
 def _full_model(spark: SparkSession, base_dir: str, preset: str = "main"):
     train = _training(spark, base_dir).persist()
-    return train, models.fit_cached(_store(spark), train, preset, subset="full")
+    return train, models.fit_cached(_store(spark), train, preset, subset="full", data_key=_data_key(spark, base_dir))
 
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
     rows = _train_folds(spark, base_dir, k).persist()
-    return models.out_of_fold(_store(spark), rows, k, preset)
+    return models.out_of_fold(_store(spark), rows, k, preset, data_key=_data_key(spark, base_dir)).persist()
 
 
 def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
     rows = _train_split(spark, base_dir).persist()
-    model = models.fit_cached(_store(spark), rows.filter(F.col("split") == "train"), preset, subset="holdout-s1")
+    train = rows.filter(F.col("split") == "train")
+    model = models.fit_cached(_store(spark), train, preset, subset="holdout-f0.1-s1", data_key=_data_key(spark, base_dir))
     return models.predict_log(model, rows.filter(F.col("split") == "test"), preset)
 
 
@@ -479,8 +485,10 @@ def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark)
     names = ["main", "exploratory", "defaults", "forest"]
 
+    key = _data_key(spark, base_dir)
+
     def mean_row(name: str) -> DataFrame:
-        oof = models.out_of_fold(store, rows, 3, name)
+        oof = models.out_of_fold(store, rows, 3, name, data_key=key)
         per_fold = models.regression_metrics(oof, ["fold"])
         mean = models.with_mean_row(per_fold).filter(F.col("fold") == "mean")
         return mean.select(F.lit(name).alias("preset"), *models.METRIC_COLUMNS).persist()
@@ -641,7 +649,8 @@ def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("breed").isNotNull() & F.col("gender").isNotNull() & F.col("color").isNotNull()
     )
     both = train.select(*models.CATEGORICAL).unionByName(reqs.select(*models.CATEGORICAL))
-    model = models.fit_cached(_store(spark), train, "main", subset="with-requests", encoder_rows=both)
+    key = models.files_key(_tables(spark, base_dir).valuation_requests) + _data_key(spark, base_dir)
+    model = models.fit_cached(_store(spark), train, "main", subset="with-requests", encoder_rows=both, data_key=key)
     return models.predict_log(model, reqs, out="log_estimate").select("request_id", "log_estimate")
 
 
