@@ -41,7 +41,8 @@ def category_domain(dedup: DataFrame, vocab: DataFrame) -> DataFrame:
             )
         ),
     ).filter(F.col("value").isNotNull())
-    counts = seen.groupBy("column_name", "value").agg(F.count_distinct("id").alias("listings"))
+    # one row per id after deduplication, so a row count is the id count
+    counts = seen.groupBy("column_name", "value").agg(F.count("*").alias("listings"))
     colors = vocab_of(vocab, "color").select(F.lit("color").alias("column_name"), F.col("term").alias("value"))
     genders = vocab_of(vocab, "gender").select(F.lit("gender").alias("column_name"), F.col("canonical").alias("value"))
     breeds = vocab_of(vocab, "breed").select(F.lit("breed").alias("column_name"), F.col("term").alias("value"))
@@ -152,11 +153,13 @@ def density_by_group(train: DataFrame, points: int = 50, features: Sequence[str]
     grids = train.sparkSession.range(1).select(F.inline(F.array(*grid_struct))) if grid_struct else None
     if grids is None:
         return train.sparkSession.createDataFrame([], "gender string, feature string, point int, x double, density double")
-    per_point = values.join(F.broadcast(grids), "feature").select(
-        "gender", "feature", "v", "w", F.posexplode("xs").alias("point", "x")
-    )
+    # group_stats has one row per (gender, feature): genders here are canonical
+    # vocabulary values, so it is small; it is joined before the grid fan-out.
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    kernel = per_point.join(group_stats, ["gender", "feature"]).withColumn("h", h)
+    with_h = values.join(F.broadcast(group_stats), ["gender", "feature"]).withColumn("h", h)
+    kernel = with_h.join(F.broadcast(grids), "feature").select(
+        "gender", "feature", "v", "w", "n", "h", F.posexplode("xs").alias("point", "x")
+    )
     contrib = F.when(
         F.col("h") > 0, F.col("w") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.col("h") * F.col("h")))
     )
