@@ -61,8 +61,7 @@ def flags_long(df: DataFrame, key: Sequence[str], text: Column, terms: Sequence[
     """One row per input row and term: ``(key..., name, flag)`` with flag 1 when text contains the term."""
     if not terms:
         return df.select(*key, F.lit(None).cast("string").alias(name), F.lit(None).cast("int").alias("flag")).limit(0)
-    arr = F.array(*[F.lit(t) for t in terms])
-    pairs = F.transform(arr, lambda t: F.struct(t.alias(name), contains_flag(text, t).alias("flag")))
+    pairs = F.array(*[F.struct(F.lit(t).alias(name), contains_flag(text, t).alias("flag")) for t in terms])
     return df.select(*key, F.inline(pairs))
 
 

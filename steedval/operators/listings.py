@@ -150,6 +150,14 @@ def price_outliers(raw: DataFrame, lower: int = 0, upper: int = 100_000) -> Data
     return rows.select("source", "row_no", "id", "price", outlier.alias("outlier"))
 
 
+def union_listings(*tables: DataFrame) -> DataFrame:
+    """Append listing tables by column name, keeping repeats; absent columns become null."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Replace nulls with one constant per column; columns the table lacks are ignored."""
     defaults = DEFAULT_FILLS if defaults is None else defaults

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Largest vocabulary that is inlined into an expression; larger ones are joined.
 MAX_INLINE_TERMS = 10_000
+# Largest vocabulary matched by a generated CASE chain (beyond it, an array filter).
+MAX_CASE_TERMS = 200
 UNKNOWN_BREED = "Unknown"
 OTHER_GROUP = "Other"
 
@@ -103,8 +105,14 @@ def canonical_breed(
     terms = [r["term"] for r in rows]
     if not terms:
         return df.withColumn(out, F.lit(UNKNOWN_BREED))
-    ordered = F.array(*[F.lit(t) for t in terms])
-    found = F.get(F.filter(ordered, lambda t: F.instr(F.col(text), t) > 0), 0)
+    if len(terms) <= MAX_CASE_TERMS:
+        # a CASE chain in priority order compiles into the stage's generated code
+        found = F.when(F.instr(F.col(text), F.lit(terms[0])) > 0, F.lit(terms[0]))
+        for t in terms[1:]:
+            found = found.when(F.instr(F.col(text), F.lit(t)) > 0, F.lit(t))
+    else:
+        ordered = F.array(*[F.lit(t) for t in terms])
+        found = F.get(F.filter(ordered, lambda t: F.instr(F.col(text), t) > 0), 0)
     exact = F.col(breed).isin(terms)
     return df.withColumn(out, F.when(exact, F.col(breed)).otherwise(F.coalesce(found, F.lit(UNKNOWN_BREED))))
 

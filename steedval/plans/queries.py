@@ -615,9 +615,7 @@ def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_requests(model, requests: DataFrame) -> DataFrame:
     """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept)."""
-    scorable = (
-        F.col("age").isNotNull() & F.col("inches").isNotNull() & ~F.isnan("age") & ~F.isnan("inches") & models.known_labels(model)
-    )
+    scorable = F.col("age").isNotNull() & F.col("inches").isNotNull() & models.known_labels(model)
     marked = requests.withColumn("scored", F.coalesce(scorable, F.lit(False)))
     pred = models.predict_log(model, marked)
     estimate = F.when(F.col("scored"), fields.pow10("log_prediction"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from steedval.operators.listings import union_listings
 from steedval.sources.tables import RAW_LISTINGS
 
 ID_COLUMN = "_c0"
@@ -101,9 +102,7 @@ def read_listing_csv(spark: SparkSession, pattern: str) -> DataFrame:
         parts.append(df)
     if not parts:
         return spark.createDataFrame([], RAW_LISTINGS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    out = union_listings(*parts)
     out = out.withColumn("skills", F.from_json("skills", T.ArrayType(T.StringType())))
     out = out.withColumnRenamed(ID_COLUMN, "id")
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LISTINGS.fields])
