@@ -113,7 +113,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
 
 
 def percentile_expected(values: Sequence[float], q: float) -> float:
-    """Plain-Python reference for tests: linear interpolation between order statistics."""
+    """Plain-Python percentile for checks: linear interpolation between order statistics."""
     xs = sorted(values)
     h = (len(xs) - 1) * q
     lo, hi = math.floor(h), math.ceil(h)
