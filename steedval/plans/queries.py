@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
@@ -677,10 +677,10 @@ def best_deals(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     scored = _scored_listings(spark, base_dir)
     on_offer = scored.filter(~F.coalesce(F.col("for_sale") == F.lit(False), F.lit(False)) & ~F.coalesce(F.col("sold"), F.lit(False)))
     saving = on_offer.select("id", "price", "estimate", (F.col("estimate") - F.col("price")).alias("saving"))
+    # a distributed top-k; the window then numbers at most ``top`` rows
     top_rows = saving.orderBy(F.desc("saving"), "id").limit(top)
-    return stats.rank_within(top_rows, [], "saving", ascending=False, tiebreak=["id"]).select(
-        "rank", "id", "price", "estimate", "saving"
-    )
+    rank = F.row_number().over(Window.orderBy(F.desc("saving"), "id")).cast("int")
+    return top_rows.select(rank.alias("rank"), "id", "price", "estimate", "saving")
 
 
 # ---------------------------------------------------------------- model reports
