@@ -203,13 +203,13 @@ def search_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 def discover_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
     """New listed ids with their URLs; writes them for the fetcher and grows a seen set.
 
-    The seen set grown here is this run's own copy, started from the stored
-    ``seen_ads`` table, so reruns against the stored tables give one answer.
+    The seen set grown here layers this run's additions over the stored
+    ``seen_ads`` table (which is read, never copied or changed), so reruns
+    against the stored tables give one answer.
     """
     t = _tables(spark, base_dir)
     run = new_run_dir(spark, "discover")
-    seen = SeenSet(spark, f"{run}/seen")
-    seen.commit(t.seen_ads)
+    seen = SeenSet(spark, f"{run}/seen", base=t.seen_ads)
     new = pages.discover_new_ads(t.result_pages, seen.current()).persist()
     new.write.mode("overwrite").parquet(f"{run}/new_ads")
     seen.add(new.select("ad_id", "source", F.col("first_seen_at").alias("seen_at")))

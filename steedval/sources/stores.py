@@ -1,9 +1,10 @@
 """Stored tables the jobs maintain: the seen-ad set, listing batches and reject ledgers.
 
-The seen set is a Parquet table partitioned by ``version``.  A merge writes
-the whole new set as the next version; Spark's output committer publishes
-the partition only when the job commits, so readers see either the old set
-or the new one, never a mix.  Batches and ledgers are partitioned by
+The seen set is a Parquet table partitioned by ``version`` and ``kind``.  A
+merge writes the whole new set as the next version and growing the set
+writes only the added rows; Spark's output committer publishes a partition
+only when its job commits, so readers see either the old set or the new
+one, never a mix.  Batches and ledgers are partitioned by
 ``(source, batch)`` and written with dynamic partition overwrite, so
 rewriting a batch replaces exactly that partition.
 """
@@ -17,50 +18,71 @@ from steedval.sources.tables import SEEN_ADS
 
 
 class SeenSet:
-    """Versioned seen-ad set ``(ad_id, source, seen_at)`` under one folder."""
+    """Versioned seen-ad set ``(ad_id, source, seen_at)`` under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each commit is a partition ``version=N/kind=K``.  A ``snapshot`` holds the
+    whole set; a ``delta`` holds rows added since.  The current set is the
+    latest snapshot (or the read-only ``base`` table when there is none) plus
+    every later delta, so growing the set writes only the new rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
-    def _versions(self) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
         except Exception:  # no version committed yet
             return None
 
-    def version(self) -> int | None:
-        df = self._versions()
+    def _versions(self) -> list[tuple[int, str]]:
+        df = self._stored()
         if df is None:
-            return None
-        row = df.agg(F.max("version").alias("v")).first()
-        return row["v"]
+            return []
+        return sorted((r["version"], r["kind"]) for r in df.select("version", "kind").distinct().collect())
+
+    def version(self) -> int | None:
+        versions = self._versions()
+        return versions[-1][0] if versions else None
 
     def current(self) -> DataFrame:
-        df = self._versions()
-        v = self.version()
-        if df is None or v is None:
-            return self.spark.createDataFrame([], SEEN_ADS)
-        return df.filter(F.col("version") == v).select("ad_id", "source", "seen_at")
+        versions = self._versions()
+        empty = self.spark.createDataFrame([], SEEN_ADS)
+        snapshots = [v for v, k in versions if k == "snapshot"]
+        start = snapshots[-1] if snapshots else None
+        stored = self._stored()
+        if stored is None:
+            return (self.base if self.base is not None else empty).select("ad_id", "source", "seen_at")
+        if start is None:
+            head = self.base if self.base is not None else empty
+            tail = stored.filter(F.col("kind") == "delta")
+        else:
+            head = stored.filter(F.col("version") == start)
+            tail = stored.filter((F.col("version") > start) & (F.col("kind") == "delta"))
+        return head.select("ad_id", "source", "seen_at").unionByName(tail.select("ad_id", "source", "seen_at"))
 
-    def commit(self, rows: DataFrame) -> int:
-        """Store ``rows`` as the next version of the whole set, in one job commit."""
+    def _write(self, rows: DataFrame, kind: str) -> int:
         v = self.version()
         nxt = 0 if v is None else v + 1
         (
             rows.select("ad_id", "source", "seen_at")
-            .withColumn("version", F.lit(nxt))
+            .withColumns({"version": F.lit(nxt), "kind": F.lit(kind)})
             .write.mode("append")
-            .partitionBy("version")
+            .partitionBy("version", "kind")
             .parquet(self.path)
         )
         return nxt
 
+    def commit(self, rows: DataFrame) -> int:
+        """Replace the whole set with ``rows`` as the next version, in one job commit."""
+        return self._write(rows, "snapshot")
+
     def add(self, new_rows: DataFrame) -> int:
-        """Append rows for ids not yet in the set, as a new version."""
-        cur = self.current()
-        fresh = new_rows.select("ad_id", "source", "seen_at").join(cur.select("ad_id"), "ad_id", "left_anti")
-        return self.commit(cur.unionByName(fresh))
+        """Append rows for ids not yet in the set, as the next (delta) version."""
+        fresh = new_rows.select("ad_id", "source", "seen_at").join(self.current().select("ad_id"), "ad_id", "left_anti")
+        return self._write(fresh, "delta")
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:

@@ -65,12 +65,16 @@ def test_parse_outcomes_cover_every_page(spark, sf001):
 
 def test_discovery_reruns_find_nothing_and_merge_is_idempotent(spark, sf001):
     t = queries._tables(spark, sf001)
-    store = SeenSet(spark, f"{new_run_dir(spark, 'seen-law')}/seen")
-    store.commit(t.seen_ads)
+    store = SeenSet(spark, f"{new_run_dir(spark, 'seen-law')}/seen", base=t.seen_ads)
     new = pages.discover_new_ads(t.result_pages, store.current())
     assert new.count() > 0
     store.add(new.select("ad_id", "source", F.col("first_seen_at").alias("seen_at")))
     assert pages.discover_new_ads(t.result_pages, store.current()).count() == 0
+    # a snapshot replaces the set; later deltas add to it
+    store.commit(t.seen_ads.limit(5))
+    assert store.current().count() == 5
+    store.add(new.select("ad_id", "source", F.col("first_seen_at").alias("seen_at")).limit(3))
+    assert store.current().count() == 8
     once = pages.merge_seen_ids(t.seen_ads, t.result_pages)
     twice = pages.merge_seen_ids(once, t.result_pages)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
