@@ -776,3 +776,33 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_model(spark: SparkSession, base_dir: str):
     """The main model of the training population, fitted once and then loaded from the store."""
     return _full_model(spark, base_dir)[1]
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def retry_failed_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad ids logged in reject ledgers that never reached a stored listing, for the page fetcher.
+
+    One row per (source, ad id): the first ledger batch naming it and how many
+    ledger lines name it.  Ids stored in any listing batch (under any source)
+    were fetched since and are left out.
+    """
+    t = _tables(spark, base_dir)
+    ledger = read_reject_ledger(spark, base_dir).filter(F.col("kind") == "id")
+    failed = ledger.groupBy("source", "ad_id").agg(
+        F.min("batch").alias("first_batch"), F.count("*").alias("ledger_lines")
+    )
+    stored = t.raw_listings.select(F.col("id").alias("ad_id")).filter(F.col("ad_id").isNotNull()).distinct()
+    return failed.join(stored, "ad_id", "left_anti").select("source", "ad_id", "first_batch", "ledger_lines")
+
+
+def monthly_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated listings and their exact median asking price per scrape month and breed group."""
+    t = _tables(spark, base_dir)
+    kept = listings.dedup_listings(t.raw_listings, ["breed", "breed_text", "price", "scraped_at"])
+    grouped = lookups.breed_group(lookups.canonical_breed(kept, t.vocab_terms), t.breed_group_map)
+    monthly = grouped.select(F.trunc(F.to_date("scraped_at"), "month").alias("month"), "breed_group", "price")
+    return stats.exact_median(monthly, ["month", "breed_group"], "price", "median_price").withColumnRenamed(
+        "n", "listings"
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,6 +11,10 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is None and v.time() == dt.time(0):
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
