@@ -103,6 +103,11 @@ def _page_cells_udf(html: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked nondeterministic so the optimizer never copies the call into both a
+# filter and a projection: each page is tokenised exactly once.
+_page_cells_once = _page_cells_udf.asNondeterministic()
+
+
 def page_cells(html: str | Column) -> Column:
     """Struct ``(navy, n_tables, cells)`` of a page's html column."""
-    return _page_cells_udf(F.col(html) if isinstance(html, str) else html)
+    return _page_cells_once(F.col(html) if isinstance(html, str) else html)

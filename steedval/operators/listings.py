@@ -39,9 +39,14 @@ DEFAULT_FILLS: dict[str, object] = {
 
 
 def distinct_listings(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``(source, row_no)``; copies are identical, so any one stands for all."""
+    """One row per ``(source, row_no)``.
+
+    Rows sharing ``(source, row_no)`` are identical copies, so a plain
+    ``distinct`` of the projected columns keeps exactly one; it plans as a
+    hash aggregate that removes repeats map-side, before the shuffle.
+    """
     df = raw if columns is None else raw.select(*dict.fromkeys([*LISTING_KEY, *columns]))
-    return df.dropDuplicates(LISTING_KEY)
+    return df.distinct()
 
 
 def is_valid() -> Column:
@@ -60,7 +65,7 @@ def is_valid() -> Column:
 def valid_listings(raw: DataFrame, columns: Iterable[str] = ("id", "price", "age")) -> DataFrame:
     """Valid rows, one per ``(source, row_no)``; the filter runs before the shuffle."""
     cols = list(dict.fromkeys([*LISTING_KEY, "id", "price", "age", *columns]))
-    return raw.select(*cols).filter(is_valid()).dropDuplicates(LISTING_KEY)
+    return raw.select(*cols).filter(is_valid()).distinct()
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: list[str], columns: Iterable[str]) -> DataFrame:

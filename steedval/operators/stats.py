@@ -39,6 +39,8 @@ def exact_percentiles(
     """
     groups = list(groups)
     names = list(names) if names is not None else [f"p{i}" for i in range(len(qs))]
+    if not groups:
+        return _global_percentiles(df, value, qs, names, accuracy)
     # One struct key stands for the group columns: struct equality matches
     # null fields, so groups with null values join like any other.
     keyed = df.select(F.struct(*[F.col(g) for g in groups] or [F.lit(0).alias("__all")]).alias("__gk"), value)
@@ -108,6 +110,43 @@ def _percentiles(df: DataFrame, gk: str, value: str, qs: Sequence[float], names:
     return counts.join(wide, groups, "left")
 
 
+def _global_percentiles(df: DataFrame, value: str, qs: Sequence[float], names: list[str], accuracy: int) -> DataFrame:
+    """Percentiles over the whole table: the sketch row and the picked values are single rows."""
+    spark = df.sparkSession
+    data = df.select(F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    probes: list[float] = []
+    for q in qs:
+        probes.extend(_bracket(q, accuracy))
+    row = data.agg(F.count("*").alias("n"), F.percentile_approx("__v", probes, accuracy).alias("p")).first()
+    n = row["n"]
+    schema = ", ".join(["n long", *[f"`{name}` double" for name in names]])
+    if n == 0:
+        return spark.createDataFrame([(0, *[None] * len(qs))], schema)
+    small = n < accuracy
+    values = []
+    for i, q in enumerate(qs):
+        lo = None if small else row["p"][2 * i]
+        hi = None if small else row["p"][2 * i + 1]
+        h = (n - 1) * q
+        k_lo, k_hi = math.floor(h), math.ceil(h)
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("__v") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("__v") <= hi)
+        below = 0 if lo is None else data.filter(F.col("__v") < lo).count()
+        inside = data.filter(cond).groupBy("__v").agg(F.count("*").alias("cnt"))
+        # bounded window: the bracket holds about 6n/accuracy values, or fewer than accuracy rows in all
+        cum = inside.withColumn("cum", F.sum("cnt").over(Window.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)))
+        first = F.lit(below) + F.col("cum") - F.col("cnt")
+        last = F.lit(below) + F.col("cum") - 1
+        picked = cum.filter(((first <= k_lo) & (k_lo <= last)) | ((first <= k_hi) & (k_hi <= last))).orderBy("__v").collect()
+        v_lo = next(r["__v"] for r in picked if below + r["cum"] - r["cnt"] <= k_lo <= below + r["cum"] - 1)
+        v_hi = next(r["__v"] for r in picked if below + r["cum"] - r["cnt"] <= k_hi <= below + r["cum"] - 1)
+        values.append(v_lo + (v_hi - v_lo) * (h - k_lo))
+    return spark.createDataFrame([(n, *values)], schema)
+
+
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
     return exact_percentiles(df, groups, value, [0.5], [name])
 
@@ -146,10 +185,17 @@ def rank_within(
     sort_value = F.col(by) if ascending else -F.col(by)
     data = df.withColumns({"__rk_gk": gk, "__rk_s": sort_value})
     probes = [i / buckets for i in range(1, buckets)]
-    bounds = data.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
-    placed = data.join(bounds, "__rk_gk").withColumn(
-        "__rk_bucket", F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s")))
-    ).drop("__rk_bounds")
+    if groups:
+        bounds = data.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
+        placed = data.join(bounds, "__rk_gk").withColumn(
+            "__rk_bucket", F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s")))
+        ).drop("__rk_bounds")
+    else:
+        # one group: its (at most buckets - 1) boundaries are read back and inlined
+        found = data.agg(F.percentile_approx("__rk_s", probes, accuracy).alias("b")).first()["b"] or []
+        cuts = F.array(*[F.lit(b) for b in sorted(set(found))]) if found else None
+        bucket = F.size(F.filter(cuts, lambda b: b < F.col("__rk_s"))) if cuts is not None else F.lit(0)
+        placed = data.withColumn("__rk_bucket", bucket)
     order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
     local = placed.withColumn("__rk_r", F.row_number().over(Window.partitionBy("__rk_gk", "__rk_bucket").orderBy(*order)))
     sizes = placed.groupBy("__rk_gk", "__rk_bucket").count()

@@ -370,7 +370,7 @@ CLEAN_COLUMNS = [
 
 def clean_listings(raw: DataFrame, vocab: DataFrame, group_map: DataFrame) -> DataFrame:
     """Valid rows with canonical categories, inches, log price, flat skills, lower-cased text and flags."""
-    valid = raw.filter(listings.is_valid()).dropDuplicates(KEY)
+    valid = raw.filter(listings.is_valid()).distinct()
     canon = listings.with_canonical_fields(valid, vocab, group_map)
     flagged = features.wide_flags(canon, vocab)
     low = fields.description_lower("description")
@@ -610,7 +610,7 @@ def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tables(spark, base_dir).valuation_requests.dropDuplicates(["request_id"])
+    return _tables(spark, base_dir).valuation_requests.distinct()  # rows sharing a request_id are copies
 
 
 def score_requests(model, requests: DataFrame) -> DataFrame:
