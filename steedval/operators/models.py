@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -129,15 +130,35 @@ def fit_price_model(rows: DataFrame, preset: str | Preset = "main", seed: int =
     checkpoint_dir(rows.sparkSession)  # boosting checkpoints its state every few trees
     encoder = fit_encoder(encoder_rows if encoder_rows is not None else rows)
     prep = feature_pipeline(encoder)
-    data = prep.transform(rows.filter(F.col(p.label).isNotNull())).select("features", p.label)
-    data = data.persist()
+    data = prep.transform(rows.filter(F.col(p.label).isNotNull())).select("features", p.label).persist()
     try:
-        fitted = regressor(p, seed).fit(data)
+        fitted = regressor(p, seed).fit(sized_for_fit(data))
     finally:
         data.unpersist()
     return PipelineModel(stages=[*prep.stages, fitted])
 
 
+# Rows of (features, label) per partition when fitting: about 25 MB of vectors.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def sized_for_fit(data: DataFrame) -> DataFrame:
+    """The fit input cut into partitions sized by its row count.
+
+    Boosting runs one distributed pass per tree level, so the number of
+    partitions sets the task count of thousands of jobs: too many tiny tasks
+    (a cached relation keeps the shuffle's 200 partitions) cost more than the
+    data.  ``data`` should be cached; counting it materialises the cache.
+    """
+    target = max(1, math.ceil(data.count() / ROWS_PER_FIT_PARTITION))
+    current = data.rdd.getNumPartitions()
+    if current > target:
+        return data.coalesce(target)
+    if current < target:
+        return data.repartition(target)
+    return data
+
+
 def encoder_of(model: PipelineModel) -> StringIndexerModel:
     return model.stages[0]
 
