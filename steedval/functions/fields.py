@@ -46,11 +46,6 @@ def drop_nbsp(c: str | Column) -> Column:
     return F.translate(col_(c), NBSP, "")
 
 
-def finite(c: Column) -> Column:
-    """Null for NaN and infinities, which Spark would otherwise sort above every number."""
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
-
-
 def read_integer(c: str | Column) -> Column:
     """An optional sign and ASCII digits, with optional surrounding white space, as a long; else null."""
     digits = F.regexp_extract(col_(c), r"^\s*([+-]?[0-9]+)\s*$", 1)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
 from steedval.operators import listings, stats
-from steedval.operators.lookups import bounded_rows, vocab_of
-from steedval.operators.models import METRIC_COLUMNS, regression_metrics
+from steedval.operators.lookups import vocab_of
+from steedval.operators.models import regression_metrics
 
 NUMERIC_FEATURES = ("age", "inches", "log_price")
 
@@ -275,7 +275,3 @@ def predicted_vs_actual(oof: DataFrame, low: float = 200.0, high: float = 500_00
         .groupBy("actual_bin", "predicted_bin")
         .agg(F.count("*").alias("listings"))
     )
-
-
-def metrics_row(preds: DataFrame) -> DataFrame:
-    return regression_metrics(preds).select(*METRIC_COLUMNS)

@@ -41,3 +41,14 @@ def test_round_trip_of_stored_batches(spark, sf0001, tmp_path):
     assert back.count() == raw.count()
     norm = [c for c in raw.columns if c not in ("breed", "color", "location", "zip", "gender", "description", "height", "breed_text")]
     assert back.select(norm).exceptAll(raw.select(norm)).count() == 0
+
+
+def test_read_batches_by_glob(spark, sf0001, tmp_path):
+    from steedval.sources.tables import read_batches
+
+    raw = load_table(spark, sf0001, "raw_listings")
+    for src in ("east_ridge", "great_plains"):
+        raw.filter(f"source = '{src}'").write.parquet(str(tmp_path / f"batch_{src}"))
+    back = read_batches(spark, str(tmp_path / "batch_*"))
+    assert back.schema == RAW_LISTINGS
+    assert back.count() == raw.filter("source IN ('east_ridge', 'great_plains')").count()
