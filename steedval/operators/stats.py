@@ -18,6 +18,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+# Most values one group may hand to a single window task, in a percentile
+# bracket or in one rank bucket; sketch accuracy and bucket counts grow with
+# the largest group to stay under these.
+MAX_BRACKET_VALUES = 2_000_000
+MAX_BUCKET_ROWS = 1_000_000
+MAX_ACCURACY = 50_000_000
+MAX_BUCKETS = 100_000
+
+
+def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
+    """Rows in the largest group (one small aggregate pass)."""
+    counts = df.groupBy(*groups).count() if groups else df.select(F.count("*").alias("count"))
+    row = counts.agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def accuracy_for(n_max: int, floor: int = ACCURACY) -> int:
+    """Sketch accuracy whose bracket (about 6n/accuracy values) fits ``MAX_BRACKET_VALUES``."""
+    return int(min(MAX_ACCURACY, max(floor, math.ceil(6 * n_max / MAX_BRACKET_VALUES))))
 
 
 def _bracket(q: float, accuracy: int) -> tuple[float, float]:
@@ -31,14 +50,18 @@ def exact_percentiles(
     value: str,
     qs: Sequence[float],
     names: Sequence[str] | None = None,
-    accuracy: int = ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """One row per group: ``groups..., n, <name per q>`` with exact interpolated percentiles.
 
-    Null values are ignored; a group of only nulls gives nulls.
+    Null values are ignored; a group of only nulls gives nulls.  Without an
+    explicit ``accuracy`` it is chosen from the largest group, so no bracket
+    exceeds ``MAX_BRACKET_VALUES`` values.
     """
     groups = list(groups)
     names = list(names) if names is not None else [f"p{i}" for i in range(len(qs))]
+    if accuracy is None:
+        accuracy = accuracy_for(largest_group(df.filter(F.col(value).isNotNull()), groups))
     if not groups:
         return _global_percentiles(df, value, qs, names, accuracy)
     # One struct key stands for the group columns: struct equality matches
@@ -169,7 +192,7 @@ def rank_within(
     ascending: bool = True,
     tiebreak: Sequence[str] = (),
     out: str = "rank",
-    buckets: int = RANK_BUCKETS,
+    buckets: int | None = None,
     accuracy: int = ACCURACY,
 ) -> DataFrame:
     """Adds ``out`` = row_number() within ``groups`` ordered by ``by`` then ``tiebreak``, from 1.
@@ -178,9 +201,15 @@ def rank_within(
     into value ranges at sketch quantiles: each range is numbered by its own
     window and range sizes (at most ``buckets`` per group) give the offsets.
     Equal values always share a range, so ties keep their order.  ``by`` must
-    be numeric and non-null.
+    be numeric and non-null.  Without an explicit ``buckets`` the count grows
+    with the largest group so a bucket holds about ``MAX_BUCKET_ROWS`` rows
+    at most (ties of one value always share a bucket).
     """
     groups = list(groups)
+    if buckets is None:
+        n_max = largest_group(df, groups)
+        buckets = int(min(MAX_BUCKETS, max(RANK_BUCKETS, math.ceil(n_max / MAX_BUCKET_ROWS))))
+        accuracy = max(accuracy, accuracy_for(n_max), 4 * buckets)
     gk = F.struct(*[F.col(g) for g in groups] or [F.lit(0).alias("__all")])
     sort_value = F.col(by) if ascending else -F.col(by)
     data = df.withColumns({"__rk_gk": gk, "__rk_s": sort_value})

@@ -126,3 +126,13 @@ def test_rank_within_matches_window(spark):
     got = stats.rank_within(df, ["g"], "v", ascending=False, tiebreak=["i"], buckets=8, accuracy=50)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), "i")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_brackets_and_buckets_stay_bounded_for_huge_groups():
+    # a group of 10^12 rows: the bracket holds about 6n/accuracy values
+    n = 10**12
+    acc = stats.accuracy_for(n)
+    assert 6 * n / acc <= stats.MAX_BRACKET_VALUES
+    assert stats.accuracy_for(1000) == stats.ACCURACY
+    buckets = min(stats.MAX_BUCKETS, max(stats.RANK_BUCKETS, math.ceil(10**11 / stats.MAX_BUCKET_ROWS)))
+    assert 10**11 / buckets <= stats.MAX_BUCKET_ROWS
