@@ -152,9 +152,19 @@ def merge_seen_ids(seen: DataFrame, result_pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ad pages
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give the Python tokenizer every core: few input splits (small files) are spread out.
+
+    Large inputs already arrive in at least as many splits as there are cores
+    and are left as they are, so they pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def with_page_cells(ad_pages: DataFrame) -> DataFrame:
     """Adds ``pc`` (banner cells, table count, ad cells) from one tokenizer pass."""
-    return ad_pages.withColumn("pc", page_cells(F.col("html")))
+    return spread_for_python(ad_pages).withColumn("pc", page_cells(F.col("html")))
 
 
 def _banner(pc: Column) -> Column:

@@ -42,7 +42,11 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
 
 
 def test_page_tokenizer_is_the_only_python_step(spark, sf001):
-    for df in (queries.ad_cells(spark, sf001), queries.ad_price(spark, sf001), queries.parse_ad_pages(spark, sf001)):
+    from steedval.operators import pages
+    from steedval.sources.tables import load_table
+
+    parsed = pages.parsed_listings(load_table(spark, sf001, "ad_pages"), with_reason=True)
+    for df in (queries.ad_cells(spark, sf001), queries.ad_price(spark, sf001), parsed):
         tree = plan_of(df, "simple")
         assert tree.count("ArrowEvalPython") == 1, tree
         assert "BatchEvalPython" not in tree
