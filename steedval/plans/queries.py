@@ -239,8 +239,9 @@ def assign_batches(spark: SparkSession, base_dir: str, size: int = 1000, start:
     ).filter(F.col("batch") >= start)
     out = f"{new_run_dir(spark, 'batches')}/ids"
     write_partitioned(batched, out, ["source", "batch"])
-    stored = spark.read.parquet(out)
-    return stored.select("source", "ad_id", F.col("batch").cast("int").alias("batch"), "position")
+    # declared types, so partition values such as a numeric-looking source stay as written
+    stored = spark.read.schema("ad_id long, position int, source string, batch int").parquet(out)
+    return stored.select("source", "ad_id", "batch", "position")
 
 
 def read_reject_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
