@@ -124,16 +124,17 @@ GRAM = 3
 def _canonical_breed_joined(df: DataFrame, breeds: DataFrame, breed: str, text: str, out: str) -> DataFrame:
     """Exact substring matching against a vocabulary too large to inline.
 
-    Each term is indexed by its first ``GRAM`` characters (shorter terms by
-    themselves); each row's text is cut into every substring of length 1 to
-    ``GRAM`` with its offset.  An equi-join on (substring, length) finds
-    candidate (row, term, offset) triples, which are then verified exactly.
-    The best match per row is an aggregate, so no group is held whole.
+    The match depends only on the text, so each distinct text is matched
+    once.  Each term is indexed by its first ``GRAM`` characters (shorter
+    terms by themselves); each text is cut into every substring of length 1
+    to ``GRAM`` with its offset.  An equi-join on (substring, length) finds
+    candidate (text, term, offset) triples, which are then verified exactly;
+    the best term per text is an aggregate.  Rows get it back by a join on
+    the text (AQE splits a hot text).
     """
-    keyed = df.withColumn("__row_key", F.monotonically_increasing_id())
-    texts = keyed.select("__row_key", F.col(text).alias("__text")).filter(F.length(F.col("__text")) > 0)
+    texts = df.select(F.col(text).alias("__text")).filter(F.length("__text") > 0).distinct()
     grams = (
-        texts.select("__row_key", "__text", F.explode(F.sequence(F.lit(1), F.length("__text"))).alias("__pos"))
+        texts.select("__text", F.explode(F.sequence(F.lit(1), F.length("__text"))).alias("__pos"))
         .select("*", F.explode(F.sequence(F.lit(1), F.lit(GRAM))).alias("__len"))
         .withColumn("__gram", F.substring("__text", F.col("__pos"), F.col("__len")))
     )
@@ -145,17 +146,17 @@ def _canonical_breed_joined(df: DataFrame, breeds: DataFrame, breed: str, text:
     )
     verify = F.substring(F.col("__text"), F.col("__pos"), F.length("term")) == F.col("term")
     matches = grams.join(index, ["__gram", "__len"]).filter(verify)
-    best = matches.groupBy("__row_key").agg(F.min_by("term", F.struct("priority", "term")).alias("__found"))
+    best = matches.groupBy("__text").agg(F.min_by("term", F.struct("priority", "term")).alias("__found"))
     exact = breeds.select(F.col("term").alias("__exact")).distinct()
     result = (
-        keyed.join(best, "__row_key", "left")
+        df.join(best, F.col(text) == F.col("__text"), "left")
         .join(exact, F.col(breed) == F.col("__exact"), "left")
         .withColumn(
             out,
             F.when(F.col("__exact").isNotNull(), F.col(breed)).otherwise(F.coalesce("__found", F.lit(UNKNOWN_BREED))),
         )
     )
-    return result.drop("__row_key", "__found", "__exact")
+    return result.drop("__text", "__found", "__exact")
 
 
 def invert_taxonomy(taxonomy: DataFrame) -> DataFrame:

@@ -218,3 +218,13 @@ def test_verdict_and_what_if(spark):
     assert sorted(r["inches"] for r in sc if r["axis"] == "inches") == [58.0 + 2 * i for i in range(9)]
     assert sorted(r["age"] for r in sc if r["axis"] == "age") == [float(a) for a in range(1, 20, 2)]
     assert sorted(r["gender"] for r in sc if r["axis"] == "gender") == ["Gelding", "Mare", "Stallion"]
+
+
+def test_both_breed_paths_agree_on_stored_listings(spark, sf0001):
+    from steedval.sources.tables import load_table
+
+    raw = load_table(spark, sf0001, "raw_listings").select("source", "row_no", "breed", "breed_text").distinct()
+    v = load_table(spark, sf0001, "vocab_terms")
+    inline = lookups.canonical_breed(raw, v).select("source", "row_no", "breed_canonical")
+    joined = lookups.canonical_breed(raw, v, max_inline=1).select("source", "row_no", "breed_canonical")
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
