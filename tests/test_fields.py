@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from steedval.functions import fields
 from steedval.operators import features, listings, lookups, models
 
-NB = " "
+NB = "\u00a0"
 
 
 def one_col(spark, values, fn, typ="string"):
