@@ -15,7 +15,7 @@ def rows_by_key(df):
 def test_round_trip_keeps_values_and_types(spark, tmp_path):
     # made-up rows with the awkward values stored listings carry
     odd = [
-        (1, "a", 0, 1, "", "\nPony Cross\n", 1200, "Bay ", "Town ST 01234", 0.1 + 0.2, "01234", "16.2 hh", 11, True, False, None,
+        (1, "a", 0, 1, "", "\nPony\u00a0Cross\n", 1200, "Bay ", "Town ST 01234", 0.1 + 0.2, "01234", "16.2 hh", 11, True, False, None,
          "Mare", None, False, True, ['Trail Riding, Casual', 'say "hi"', "two\nlines"], 'A "quoted", tabbed\ttext 🐴\nnew line', dt.datetime(2016, 3, 1, 12, 30, 15, 123456)),
         (2, "a", 0, 2, "", None, 0, "", "", -1.5e-7, "0", None, None, None, None, None, None, None, None, None, None, None, dt.datetime(2016, 3, 2)),
         (2, "a", 0, 2, "", None, 0, "", "", -1.5e-7, "0", None, None, None, None, None, None, None, None, None, None, None, dt.datetime(2016, 3, 2)),
