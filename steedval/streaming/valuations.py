@@ -7,6 +7,12 @@ recognised).  Each micro-batch is scored with a model loaded once when the
 stream starts, and written to the partition of its batch id, so a replayed
 micro-batch overwrites its own output.  The union of all partitions equals
 the batch advice job over the same requests.
+
+The deduplication state holds one entry per request id and never expires
+(a late copy must still be recognised); for large id counts run the stream
+with Spark's RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
+local disk with checkpointed changes instead of in executor memory.
 """
 
 from __future__ import annotations
