@@ -79,10 +79,17 @@ def _percentiles(df: DataFrame, gk: str, value: str, qs: Sequence[float], names:
     probes: list[float] = []
     for q in qs:
         probes.extend(_bracket(q, accuracy))
-    sketch = data.groupBy(*groups).agg(
-        F.count("*").alias("__n"),
-        F.percentile_approx("__v", probes, accuracy).alias("__probe"),
+    # Sketches only for groups of at least ``accuracy`` rows: smaller groups are
+    # ranked whole and never read theirs, and a sketch per tiny group would
+    # cost far more memory than the group itself.
+    counts = data.groupBy(*groups).agg(F.count("*").alias("__n"))
+    large = counts.filter(F.col("__n") >= accuracy).select(*groups)
+    sketches = (
+        data.join(large, groups, "left_semi")
+        .groupBy(*groups)
+        .agg(F.percentile_approx("__v", probes, accuracy).alias("__probe"))
     )
+    sketch = counts.join(sketches, groups, "left")
     # Target order statistics per q: floor and ceil of (n - 1) * q.  The
     # sketch's rank error is below one position only in groups smaller than
     # the accuracy; those are bounded, so they are ranked whole (no bracket).
@@ -206,6 +213,7 @@ def rank_within(
     at most (ties of one value always share a bucket).
     """
     groups = list(groups)
+    split_all = buckets is not None
     if buckets is None:
         n_max = largest_group(df, groups)
         buckets = int(min(MAX_BUCKETS, max(RANK_BUCKETS, math.ceil(n_max / MAX_BUCKET_ROWS))))
@@ -215,10 +223,18 @@ def rank_within(
     data = df.withColumns({"__rk_gk": gk, "__rk_s": sort_value})
     probes = [i / buckets for i in range(1, buckets)]
     if groups:
-        bounds = data.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
-        placed = data.join(bounds, "__rk_gk").withColumn(
-            "__rk_bucket", F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s")))
+        # Only groups too large for one window task are cut into ranges (all
+        # groups when ``buckets`` is given); the rest stay whole in range 0.
+        source = data
+        if not split_all:
+            large = data.groupBy("__rk_gk").count().filter(F.col("count") > MAX_BUCKET_ROWS).select("__rk_gk")
+            source = data.join(large, "__rk_gk", "left_semi")
+        bounds = source.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
+        placed = data.join(bounds, "__rk_gk", "left").withColumn(
+            "__rk_bucket", F.coalesce(F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s"))), F.lit(0))
         ).drop("__rk_bounds")
+    elif not split_all and n_max <= MAX_BUCKET_ROWS:
+        placed = data.withColumn("__rk_bucket", F.lit(0))
     else:
         # one group: its (at most buckets - 1) boundaries are read back and inlined
         found = data.agg(F.percentile_approx("__rk_s", probes, accuracy).alias("b")).first()["b"] or []

@@ -436,14 +436,17 @@ def _full_model(spark: SparkSession, base_dir: str, preset: str = "main"):
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
     rows = _train_folds(spark, base_dir, k).persist()
-    return models.out_of_fold(_store(spark), rows, k, preset, data_key=_data_key(spark, base_dir)).persist()
+    preds = models.out_of_fold(_store(spark), rows, k, preset, data_key=_data_key(spark, base_dir))
+    # Reports read predictions in several passes; a checkpoint in the shared
+    # folder stores them once instead of rescoring with every fold model.
+    return preds.checkpoint()
 
 
 def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
     rows = _train_split(spark, base_dir).persist()
     train = rows.filter(F.col("split") == "train")
     model = models.fit_cached(_store(spark), train, preset, subset="holdout-f0.1-s1", data_key=_data_key(spark, base_dir))
-    return models.predict_log(model, rows.filter(F.col("split") == "test"), preset)
+    return models.predict_log(model, rows.filter(F.col("split") == "test"), preset).checkpoint()
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
