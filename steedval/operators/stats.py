@@ -234,7 +234,10 @@ def rank_within(
             "__rk_bucket", F.coalesce(F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s"))), F.lit(0))
         ).drop("__rk_bounds")
     elif not split_all and n_max <= MAX_BUCKET_ROWS:
-        placed = data.withColumn("__rk_bucket", F.lit(0))
+        # one group of at most MAX_BUCKET_ROWS rows: a single window ranks it
+        order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
+        ranked = data.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return ranked.drop("__rk_gk", "__rk_s")
     else:
         # one group: its (at most buckets - 1) boundaries are read back and inlined
         found = data.agg(F.percentile_approx("__rk_s", probes, accuracy).alias("b")).first()["b"] or []
