@@ -7,8 +7,9 @@ documents of the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from steedval.llm import quality, simhash
+from steedval.llm import mixing, packing, personal_data, quality, queries, simhash
 from steedval.session import new_run_dir
 
 
@@ -22,9 +23,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     return simhash.keep_representatives(docs, shingle_words=3, max_bits=3)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind; the stored length follows."""
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Draw documents so that the languages hold their wanted shares of all tokens."""
+    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_WEIGHTS)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Give every document its place in training sequences of 2048 tokens."""
+    return packing.pack_documents(docs, queries.vocabulary("word_bpe_49k.json", keeps_spaces=False), length=2048)
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_duplicates", near_duplicates),
+    ("personal_data", mask_personal_data),
+    ("mixing", mix_languages),
+    ("packing", pack_sequences),
 ]
 
 

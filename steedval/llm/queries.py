@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from steedval.llm import quality, simhash
+from steedval.llm import mixing, packing, quality, simhash
+from steedval.llm import personal_data as pii
+from steedval.llm.tokens import Vocabulary
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def vocabulary(name: str, keeps_spaces: bool) -> Vocabulary:
+    """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), keeps_spaces)
+
+
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group of documents within three bits."""
     return simhash.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
@@ -19,3 +29,28 @@ def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's length, symbol, stop-word and repetition measures, and whether the quality rules keep it."""
     return quality.quality_report(_table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: strict spans counted per kind and hashed, and all spans with their places."""
+    found = pii.find_personal_data(_table(spark, base_dir, "documents"))
+    counts = [f"n_{kind}" for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.written(F.col("strict")), 256).alias("base_sha256"), pii.written(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json", keeps_spaces=False), length=2048)
+
+
+#: Shares of all tokens that a multilingual corpus should hold.
+LANGUAGE_WEIGHTS = {"en": 0.56, "de": 0.17, "fr": 0.16, "es": 0.11}
+
+
+def source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to take every document so that the corpus holds its languages in the wanted shares.
+
+    Documents whose language is stored serve as the labelled ones; all documents are weighed by what their text says.
+    """
+    docs = _table(spark, base_dir, "documents")
+    return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
