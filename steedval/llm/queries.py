@@ -7,18 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steedval.llm import mixing, packing, quality, simhash
+from steedval.llm import embeddings, mixing, packing, quality, records, simhash, url_filter
 from steedval.llm import personal_data as pii
 from steedval.llm.tokens import Vocabulary
+from steedval.session import new_run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def vocabulary(name: str, keeps_spaces: bool) -> Vocabulary:
+def vocabulary(name: str, exact_text: bool) -> Vocabulary:
     """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), keeps_spaces)
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), exact_text)
 
 
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json", keeps_spaces=False), length=2048)
+    return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json", exact_text=False), length=2048)
 
 
 #: Shares of all tokens that a multilingual corpus should hold.
@@ -54,3 +55,36 @@ def source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = _table(spark, base_dir, "documents")
     return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+
+
+def token_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every document's token ids as binary records, read them back, and return where each document lies."""
+    docs = _table(spark, base_dir, "documents")
+    files = records.write_records(docs, vocabulary("byte_bpe_50k.json", exact_text=True), new_run_dir(spark, "token-records"))
+    return records.read_records(spark, files)
+
+
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's host, path and whether to fetch it, by rules or by the worth of similar pages.
+
+    The first number in a URL's path is the id of the document that the page shows, so the quality labels of
+    documents tell which pages are good.
+    """
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    labels = _table(spark, base_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    shown = F.expr("try_cast(regexp_extract(url, '://[^/?#]*/(?:[^?#]*/)?([0-9]+)', 1) as bigint)")
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", "good")
+    return url_filter.judge_urls(pages, labelled, URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates, its group, and whether it stands for the group."""
+    return embeddings.near_duplicate_vectors(_table(spark, base_dir, "embeddings"), least_cosine=0.9)

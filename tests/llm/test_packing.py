@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 from steedval.llm.packing import pack_documents, place
 from steedval.llm.tokens import Vocabulary, encode
 
-WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keeps_spaces=False)
-BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keeps_spaces=True)
-ODD = [None, "", " ", "a  b", "a   b ", " x\n  y", "tab\t b\x0b c", "don't 'S", "a<|endoftext|> b", "é é x́", "\U0001f600\U0001f600 a", "ΑΣ Σ", "a  b", "a　 b  "]
+WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), exact_text=False)
+BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), exact_text=True)
+ODD = [None, "", "a\x01b c", " ", "a  b", "a   b ", " x\n  y", "tab\t b\x0b c", "don't 'S", "a<|endoftext|> b", "é é x́", "\U0001f600\U0001f600 a", "ΑΣ Σ", "a  b", "a　 b  "]
 
 
 def whole_text_tokenizer(vocabulary):
@@ -46,7 +46,14 @@ def test_pieces_fill_sequences_without_gaps(spark):
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == [0, *np.cumsum(own["length"])[:-1]]
         assert own["length"].sum() <= 64
-    assert rows["sequence_id"].nunique() <= 1.05 * rows["length"].sum() / 64 + 2
+    first_fit: list[int] = []
+    for size in sorted(rows["length"], reverse=True):
+        at = next((i for i, used in enumerate(first_fit) if used + size <= 64), None)
+        if at is None:
+            first_fit.append(size)
+        else:
+            first_fit[at] += size
+    assert rows["sequence_id"].nunique() <= 1.05 * len(first_fit)
 
 
 def test_each_piece_goes_where_the_squares_grow_least():
