@@ -35,7 +35,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Give every document its place in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.vocabulary("word_bpe_49k.json", keeps_spaces=False), length=2048)
+    return packing.pack_documents(docs, queries.vocabulary("word_bpe_49k.json", exact_text=False), length=2048)
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoded once per distinct word of a batch.
 
-Byte-pair encoders split text before they merge, and never merge across the space before a word.  So a batch is cut at
-its spaces, each distinct piece is encoded once, and the ids are put together again.  The result equals encoding
-every text as a whole; texts whose spaces could belong to a longer run of white space are encoded as a whole.
+Byte-pair encoders split text before they merge, and always split where white space follows a word.  So a batch is cut
+there, each distinct piece is encoded once, and the ids are put together again.  The result equals encoding every text
+as a whole.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers ne
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer file, and whether a space belongs to the word after it."""
+    """A tokenizer file, and whether its ids tell white space and ASCII case apart."""
 
     path: str
-    keeps_spaces: bool
+    exact_text: bool
 
 
 #: Pieces that a worker process keeps with their ids, and the longest it keeps: about 100 MB.
@@ -53,42 +53,43 @@ def _kept(path: str) -> SimpleNamespace:
 def _encoded(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many each text has."""
     kept = _kept(path)
-    new = [t for t in texts if t not in kept.ids]
+    coded = list(map(kept.ids.get, texts))
+    places = [i for i, ids in enumerate(coded) if ids is None]
+    new = [texts[i] for i in places]
     fresh = {}
     for some in itertools.batched(new, 32768):  # what the encoder returns takes far more memory than the ids
         fresh |= zip(some, (array("I", e.ids).tobytes() for e in kept.tokenizer.encode_batch(some, add_special_tokens=False)))
-    coded = [kept.ids[t] if t in kept.ids else fresh[t] for t in texts]
+    for i, t in zip(places, new):
+        coded[i] = fresh[t]
     short = ((t, ids) for t, ids in fresh.items() if len(t) <= KEPT_LENGTH)
     kept.ids.update(itertools.islice(short, max(0, KEPT_PIECES - len(kept.ids))))
     return np.frombuffer(b"".join(coded), "<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
+SPACE = r"\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}"
+MARK = "\x01"
+
+
+def _cut(texts: pa.Array) -> pa.ListArray:
+    """``texts`` cut before each space or line feed that follows another character than white space."""
+    if pc.any(pc.match_substring(texts, MARK)).as_py():  # rare: the texts of such a batch stay whole
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1), pa.int32()), texts)
+    marked = pc.replace_substring(pc.replace_substring(texts, " ", MARK + " "), "\n", MARK + "\n")
+    runs = pc.match_substring_regex(texts, rf"(?:^|[{SPACE}])[ \n]")
+    careful = pc.replace_substring_regex(texts.filter(runs), rf"([^{SPACE}])([ \n])", rf"\1{MARK}\2")
+    return pc.split_pattern(pc.replace_with_mask(marked, runs, careful), MARK)
+
+
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Token ids of each text; null counts as an empty text."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    pieces = pc.split_pattern(texts, " ")
-    first = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py()
-    coded = pieces.flatten().dictionary_encode()
-    at = coded.indices.to_numpy().astype(np.int64)
-    known = coded.dictionary.to_pylist()
-    if vocabulary.keeps_spaces:
-        # The first piece of a text has no space before it; a text with longer runs of space is one piece.
-        whole = pc.match_substring_regex(texts, r"[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}] ").to_numpy(zero_copy_only=False)
-        starts = coded.take(pa.array(first)).cast(pa.string()).to_pylist()
-        for i in np.flatnonzero(whole):
-            starts[i] = texts[i].as_py()
-        known, at[first] = [" " + piece for piece in known] + starts, len(known) + np.arange(len(texts))
-        kept = np.ones(len(at), bool)
-        ends = np.append(first[1:], len(at))
-        for i in np.flatnonzero(whole):
-            kept[first[i] + 1 : ends[i]] = False
+    if vocabulary.exact_text:
+        pieces = _cut(texts)
     else:
-        kept = None
-    ids, sizes = _encoded(vocabulary.path, known)
-    table = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids))
-    counts = sizes[at]
-    if kept is not None:
-        counts = np.where(kept, counts, 0)
-        at = at[kept]
-    ends = np.concatenate(([0], np.cumsum(counts)))[np.append(first, len(counts))]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(pa.array(at)).flatten())
+        pieces = pc.split_pattern(pc.ascii_lower(pc.replace_substring(texts, "\n", " ")), " ")
+    coded = pieces.flatten().dictionary_encode()
+    at = coded.indices.to_numpy()
+    ids, sizes = _encoded(vocabulary.path, coded.dictionary.to_pylist())
+    table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
+    ends = np.append(0, np.cumsum(sizes[at]))[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(coded.indices).flatten())
