@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steedval.llm import embeddings, mixing, packing, quality, records, simhash, url_filter
+from steedval.llm import embeddings, language, mixing, packing, quality, records, simhash, toxicity, url_filter
 from steedval.llm import personal_data as pii
 from steedval.llm.tokens import Vocabulary
 from steedval.session import new_run_dir
@@ -88,3 +88,22 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector's number of near-duplicates, its group, and whether it stands for the group."""
     return embeddings.near_duplicate_vectors(_table(spark, base_dir, "embeddings"), least_cosine=0.9)
+
+
+def _remainder(n: int) -> Column:
+    """The remainder of a checksum of ``doc_id``, by which held-out documents are chosen."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic every document is, as learned from the labels of four in five documents."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    scored = toxicity.toxicity_scores(docs, labels.filter(_remainder(5) != 0))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, as learned from the stored languages of three in four documents."""
+    docs = _table(spark, base_dir, "documents")
+    network = language.fit(docs.filter(_remainder(4) != 2))
+    return language.predict(docs, network).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
