@@ -47,6 +47,8 @@ def _crc_table() -> np.ndarray:
 
 
 TABLE = _crc_table()
+#: The same for two bytes at once.
+PAIRS = TABLE[TABLE[np.arange(65536) & 255] & 255 ^ np.arange(65536) >> 8] ^ TABLE[np.arange(65536) & 255] >> 8
 
 
 def _skip_tables() -> np.ndarray:
@@ -69,15 +71,14 @@ def masked_crcs(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     starts = np.append(0, ends[:-1])
     blocks = -(-(ends - starts) // BLOCK)
     last = np.cumsum(blocks)
-    padded = np.zeros(int(last[-1]) * BLOCK if len(last) else 0, np.uint8)
-    shift = np.repeat(last * BLOCK - ends, ends - starts)
-    padded[np.arange(len(data)) + shift] = data
-    heads = (last * BLOCK - (ends - starts))[:, None] + np.arange(4)
-    padded[heads] ^= 255
-    columns = np.ascontiguousarray(padded.reshape(-1, BLOCK).T)
-    state = np.zeros(columns.shape[1], np.uint32)
-    for column in columns:
-        state = TABLE[(state ^ column) & 255] ^ (state >> 8)
+    padded = np.zeros(int(blocks.sum()) * BLOCK, np.uint8)
+    heads = last * BLOCK - (ends - starts)
+    for start, end, head in zip(starts.tolist(), ends.tolist(), heads.tolist()):
+        padded[head : head + end - start] = data[start:end]
+    padded[heads[:, None] + np.arange(4)] ^= 255
+    state = np.zeros(len(padded) // BLOCK, np.uint32)
+    for column in np.ascontiguousarray(padded.view("<u2").reshape(-1, BLOCK // 2).T):
+        state = PAIRS[(state ^ column) & 0xFFFF] ^ (state >> 16)
     crc = np.zeros(len(ends), np.uint32)
     for at in range(int(blocks.max(initial=0))):
         longer = np.flatnonzero(blocks > at)
@@ -88,16 +89,12 @@ def masked_crcs(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (crc >> 15 | crc << 17) + np.uint32(0xA282EAD8)
 
 
-def _frames(ids: np.ndarray, ends: np.ndarray, width: int) -> tuple[bytes, np.ndarray]:
-    """Frames of the documents whose ids stop at ``ends``, and the size of each frame."""
-    data = np.ascontiguousarray(ids, f"<u{width}").view(np.uint8)
-    # A record of one two-byte id is shorter than the checksum's start; the length field never is.
-    sizes = np.diff(ends, prepend=0) * width
-    lengths = sizes.astype("<u8").view(np.uint8)
-    head = masked_crcs(lengths, np.arange(1, len(ends) + 1) * 8).tolist()
-    body = _body_crcs(data, ends * width)
+def _frames(data: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Frames of the records whose bytes stop at ``ends``, and the size of each frame."""
+    sizes = np.diff(ends, prepend=0)
+    head = masked_crcs(sizes.astype("<u8").view(np.uint8), np.arange(1, len(ends) + 1) * 8).tolist()
     raw, at, out = data.tobytes(), 0, []
-    for size, of_length, of_data in zip(sizes.tolist(), head, body):
+    for size, of_length, of_data in zip(sizes.tolist(), head, _body_crcs(data, ends)):
         out.append(struct.pack("<QI", size, of_length) + raw[at : at + size] + struct.pack("<I", of_data))
         at += size
     return b"".join(out), sizes + 16
@@ -113,7 +110,9 @@ def _short_crc(data: bytes) -> int:
 
 def _body_crcs(data: np.ndarray, ends: np.ndarray) -> list[int]:
     sizes = np.diff(ends, prepend=0)
-    long = sizes >= 4
+    long = sizes >= 4  # a record of one two-byte id is too short for the side-by-side way
+    if long.all():
+        return masked_crcs(data, ends).tolist()
     kept = np.repeat(long, sizes)
     crcs = np.empty(len(ends), np.uint32)
     crcs[long] = masked_crcs(data[kept], np.cumsum(sizes[long]))
@@ -133,6 +132,17 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: i
     ``folder`` must be reachable by every executor.  The list has one row per file, in reading order:
     ``path, first_id, docs, tokens, width``.  Null text counts as empty.
     """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = encode(batch.column(1), vocabulary)
+            ends = ids.offsets.to_numpy()[1:].astype(np.int64)
+            values = np.insert(ids.values.to_numpy().astype(f"<u{width}"), ends, END_ID)
+            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)) * width
+            data = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), data], ["doc_id", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -144,15 +154,15 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: i
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{name}.records")
-            encoded = encode(batch.column(1), vocabulary)
-            ends = encoded.offsets.to_numpy()[1:].astype(np.int64)
-            ids = np.insert(encoded.values.to_numpy(), ends, END_ID)
-            ends = ends + np.arange(1, len(ends) + 1)
-            frames, sizes = _frames(ids, ends, width)
+            _, offsets, values = batch.column(1).buffers()
+            ends = np.frombuffer(offsets, np.int32, batch.num_rows + 1, 4 * batch.column(1).offset).astype(np.int64)
+            data = np.frombuffer(values, np.uint8)[ends[0] : ends[-1]]
+            ends = ends[1:] - ends[0]
+            frames, sizes = _frames(data, ends)
             out.write(frames)
             starts = at + np.cumsum(sizes) - sizes
-            index.append(np.stack([batch.column(0).fill_null(NO_ID).to_numpy(), starts, np.diff(ends, prepend=0)], axis=1))
-            at, tokens = at + len(frames), tokens + len(ids)
+            index.append(np.stack([batch.column(0).fill_null(NO_ID).to_numpy(), starts, np.diff(ends, prepend=0) // width], axis=1))
+            at, tokens = at + len(frames), tokens + len(data) // width
         if out is None:
             return
         out.close()
@@ -162,9 +172,13 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: i
         made = {"path": f"{folder}/{name.rsplit('/', 1)[1]}", "first_id": int(rows[0, 0]), "docs": len(rows), "tokens": tokens, "width": width}
         yield pa.RecordBatch.from_pylist([made], pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("docs", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ids are encoded where the texts are read, then dealt to files by ranges of doc_id.
+    fractions = [i / parts for i in range(1, parts)] or [0.5]
+    bounds = docs.select(F.percentile_approx("doc_id", fractions, max(10_000, 100 * parts))).first()[0] or []
+    above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("doc_id"))) if bounds else F.lit(0)
+    ids = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(coded, "doc_id bigint, ids binary")
+    ordered = ids.repartitionById(parts, F.coalesce(above, F.lit(0))).sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, SHARDS).collect()  # a row per file of many megabytes
-    spark = docs.sparkSession
     return spark.createDataFrame(sorted(files, key=lambda f: (f["first_id"], f["path"])), SHARDS)
 
 
