@@ -34,8 +34,8 @@ END_ID = 0
 #: Stands for a missing doc_id in the index.
 NO_ID = -(2**63)
 #: Bytes that are checked together, and bytes of a file that are read at once.
-BLOCK = 64
-CHUNK = 16 << 20
+BLOCK = 256
+CHUNK = 8 << 20
 SHARDS = "path string, first_id bigint, docs bigint, tokens bigint, width int"
 
 

@@ -30,8 +30,8 @@ class Vocabulary(NamedTuple):
     exact_text: bool
 
 
-#: Pieces that a worker process keeps with their ids, and the longest it keeps: about 100 MB.
-KEPT_PIECES = 500_000
+#: Pieces that a worker process keeps with their ids, and the longest it keeps: about 170 MB.
+KEPT_PIECES = 800_000
 KEPT_LENGTH = 24
 
 
