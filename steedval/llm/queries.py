@@ -17,9 +17,9 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def vocabulary(name: str, exact_text: bool) -> Vocabulary:
+def vocabulary(name: str, exact_text: bool, kept: int = 300_000) -> Vocabulary:
     """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), exact_text)
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name), exact_text, kept)
 
 
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every document's token ids as binary records, read them back, and return where each document lies."""
     docs = _table(spark, base_dir, "documents")
-    files = records.write_records(docs, vocabulary("byte_bpe_50k.json", exact_text=True), new_run_dir(spark, "token-records"))
+    files = records.write_records(docs, vocabulary("byte_bpe_50k.json", exact_text=True, kept=800_000), new_run_dir(spark, "token-records"))
     return records.read_records(spark, files)
 
 

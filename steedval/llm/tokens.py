@@ -24,14 +24,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers ne
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer file, and whether its ids tell white space and ASCII case apart."""
+    """A tokenizer file, and whether its ids tell white space and ASCII case apart.
+
+    A worker process keeps up to ``kept`` pieces with their ids, about 200 bytes each; more save time.
+    """
 
     path: str
     exact_text: bool
+    kept: int = 300_000
 
 
-#: Pieces that a worker process keeps with their ids, and the longest it keeps: about 170 MB.
-KEPT_PIECES = 800_000
+#: The longest piece that a worker process keeps with its ids.
 KEPT_LENGTH = 24
 
 
@@ -50,19 +53,19 @@ def _kept(path: str) -> SimpleNamespace:
     return sys.modules[name]
 
 
-def _encoded(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many each text has."""
-    kept = _kept(path)
+    kept = _kept(vocabulary.path)
     coded = list(map(kept.ids.get, texts))
     places = [i for i, ids in enumerate(coded) if ids is None]
     new = [texts[i] for i in places]
     fresh = {}
-    for some in itertools.batched(new, 32768):  # what the encoder returns takes far more memory than the ids
+    for some in itertools.batched(new, 16384):  # what the encoder returns takes far more memory than the ids
         fresh |= zip(some, (array("I", e.ids).tobytes() for e in kept.tokenizer.encode_batch(some, add_special_tokens=False)))
     for i, t in zip(places, new):
         coded[i] = fresh[t]
     short = ((t, ids) for t, ids in fresh.items() if len(t) <= KEPT_LENGTH)
-    kept.ids.update(itertools.islice(short, max(0, KEPT_PIECES - len(kept.ids))))
+    kept.ids.update(itertools.islice(short, max(0, vocabulary.kept - len(kept.ids))))
     return np.frombuffer(b"".join(coded), "<u4"), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
 
 
@@ -89,7 +92,7 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         pieces = pc.split_pattern(pc.ascii_lower(pc.replace_substring(texts, "\n", " ")), " ")
     coded = pieces.flatten().dictionary_encode()
     at = coded.indices.to_numpy()
-    ids, sizes = _encoded(vocabulary.path, coded.dictionary.to_pylist())
+    ids, sizes = _encoded(vocabulary, coded.dictionary.to_pylist())
     table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
     ends = np.append(0, np.cumsum(sizes[at]))[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(coded.indices).flatten())
