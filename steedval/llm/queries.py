@@ -41,7 +41,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json", exact_text=False), length=2048)
+    return packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json", exact_text=False, kept=800_000), length=2048)
 
 
 #: Shares of all tokens that a multilingual corpus should hold.
