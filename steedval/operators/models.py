@@ -205,18 +205,6 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> str:
     return hashlib.sha1(f"{row['n']}:{row['s']}:{row['x']}".encode()).hexdigest()[:16]
 
 
-def files_key(*tables: DataFrame) -> str:
-    """A key for data read from stored files: the library version and the sorted input files.
-
-    Stored tables are immutable files (new data arrives as new files), so the
-    same files give the same rows; no data pass is needed to find a stored fit.
-    """
-    from steedval import __version__
-
-    files = sorted(f for t in tables for f in t.inputFiles())
-    return hashlib.sha1(json.dumps([__version__, files]).encode()).hexdigest()[:16]
-
-
 class ModelStore:
     """Fitted pipelines kept under a folder, loaded instead of refitted."""
 
@@ -238,14 +226,16 @@ class ModelStore:
         with self._guard:
             return self._locks.setdefault(key, threading.Lock())
 
-    def get_or_fit(self, key: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    def get_or_fit(self, key: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
         path = self.path(key)
         with self._lock(path):
-            if path in self._memo:
+            if path in self._memo and not refit:
                 return self._memo[path]
             try:
-                model = PipelineModel.load(path)
+                model = None if refit else PipelineModel.load(path)
             except Exception:  # not stored yet (or a partial write): fit and store
+                model = None
+            if model is None:
                 model = fit()
                 model.write().overwrite().save(path)
             self._memo[path] = model
@@ -269,18 +259,19 @@ def fit_cached(
     seed: int = 1,
     encoder_rows: DataFrame | None = None,
     data_key: str | None = None,
+    refit: bool = False,
 ) -> PipelineModel:
     """Fit once per (preset, subset, training data); later calls load the stored fit.
 
-    ``data_key`` names the training data (see :func:`files_key`); without it
-    the rows are hashed by content.
+    ``data_key`` names the training data by content; without it the rows are
+    hashed here.  ``refit`` trains anew and replaces a stored fit.
     """
     p = preset_of(preset)
     fp = data_key or fingerprint(rows, TRAIN_HASH_COLUMNS)
     if encoder_rows is not None and data_key is None:
         fp += "-" + fingerprint(encoder_rows, CATEGORICAL)
     key = f"{p.key()}-{subset}-s{seed}-{fp}"
-    return store.get_or_fit(key, lambda: fit_price_model(rows, p, seed, encoder_rows))
+    return store.get_or_fit(key, lambda: fit_price_model(rows, p, seed, encoder_rows), refit)
 
 
 # ---------------------------------------------------------------- splits and folds

@@ -26,7 +26,8 @@ NUMERIC_FEATURES = ("age", "inches", "log_price")
 def category_counts(dedup: DataFrame, breed: str = "breed_canonical") -> DataFrame:
     """Listings per canonical breed, ranked largest first (ties by name)."""
     counts = dedup.groupBy(F.col(breed).alias("breed")).agg(F.count("*").alias("listings"))
-    return stats.rank_within(counts, [], "listings", ascending=False, tiebreak=["breed"], out="rank")
+    ranked = stats.rank_within(counts, [], "listings", ascending=False, tiebreak=["breed"], out="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def category_domain(dedup: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -249,7 +250,7 @@ def error_by_feature(oof: DataFrame) -> DataFrame:
         ascending=False,
         tiebreak=["value_text", "value_num"],
     )
-    return ranked.select("feature", "value_text", "value_num", "rows", "median_rel_error", "rank")
+    return ranked.select("feature", "value_text", "value_num", "rows", "median_rel_error", F.col("rank").cast("int").alias("rank"))
 
 
 def calibration(sets: DataFrame) -> DataFrame:

@@ -236,7 +236,7 @@ def rank_within(
     elif not split_all and n_max <= MAX_BUCKET_ROWS:
         # one group of at most MAX_BUCKET_ROWS rows: a single window ranks it
         order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
-        ranked = data.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        ranked = data.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
         return ranked.drop("__rk_gk", "__rk_s")
     else:
         # one group: its (at most buckets - 1) boundaries are read back and inlined
@@ -257,4 +257,4 @@ def rank_within(
         ),
     ).drop("count")
     ranked = local.join(offsets, ["__rk_gk", "__rk_bucket"])
-    return ranked.withColumn(out, (F.col("__rk_off") + F.col("__rk_r")).cast("int")).drop("__rk_gk", "__rk_s", "__rk_bucket", "__rk_r", "__rk_off")
+    return ranked.withColumn(out, (F.col("__rk_off") + F.col("__rk_r")).cast("long")).drop("__rk_gk", "__rk_s", "__rk_bucket", "__rk_r", "__rk_off")

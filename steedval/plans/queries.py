@@ -351,11 +351,12 @@ def parse_ad_pages(spark: SparkSession, base_dir: str, batch_size: int = 1000) -
         *pages.LISTING_FIELDS,
         F.col("fetched_at").alias("scraped_at"),
     )
-    write_partitioned(rows, f"{run}/listings", ["source", "batch"])
+    # One task holds a whole batch, so each partition gets one file.
+    write_partitioned(rows.repartition("source", "batch"), f"{run}/listings", ["source", "batch"])
     rejects = parsed.filter(~F.col("accepted")).join(numbered, ["source", "ad_id"]).select(
         "source", "batch", F.col("ad_id").alias("id"), "page_id", "reason"
     )
-    write_partitioned(rejects, f"{run}/rejects", ["source", "batch"])
+    write_partitioned(rejects.repartition("source", "batch"), f"{run}/rejects", ["source", "batch"])
     return parsed.select("page_id", "ad_id", "source", "accepted", "reason")
 
 
@@ -424,14 +425,13 @@ def _train_folds(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
 
 
 def _data_key(spark: SparkSession, base_dir: str) -> str:
-    """Names the training data by the files of the tables it is derived from."""
-    t = _tables(spark, base_dir)
-    return models.files_key(t.raw_listings, t.vocab_terms, t.breed_group_map)
+    """Names the training data by its content, so that changed rows or rules lead to a new fit."""
+    return models.fingerprint(_training(spark, base_dir), models.TRAIN_HASH_COLUMNS)
 
 
-def _full_model(spark: SparkSession, base_dir: str, preset: str = "main"):
+def _full_model(spark: SparkSession, base_dir: str, preset: str = "main", refit: bool = False):
     train = _training(spark, base_dir).persist()
-    return train, models.fit_cached(_store(spark), train, preset, subset="full", data_key=_data_key(spark, base_dir))
+    return train, models.fit_cached(_store(spark), train, preset, "full", data_key=_data_key(spark, base_dir), refit=refit)
 
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
@@ -461,8 +461,8 @@ def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit and store the main model on every training listing; in-sample fitted log prices."""
-    train, model = _full_model(spark, base_dir)
+    """Fit and store the main model on every training listing, always anew; in-sample fitted log prices."""
+    train, model = _full_model(spark, base_dir, refit=True)
     scored = models.predict_log(model, train, out="fitted_log_price")
     return scored.select("id", "log_price", "fitted_log_price")
 
@@ -542,7 +542,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = stats.rank_within(df, [], "importance", ascending=False, tiebreak=["feature"])
     out = f"{new_run_dir(spark, 'importance')}/feature_importance"
     ranked.select("feature", "importance").coalesce(1).write.mode("overwrite").option("header", "true").csv(out)
-    return ranked.select("feature", "importance", "rank")
+    return ranked.select("feature", "importance", F.col("rank").cast("int").alias("rank"))
 
 
 def partial_dependence(spark: SparkSession, base_dir: str, max_points: int = 100) -> DataFrame:
@@ -651,8 +651,7 @@ def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("breed").isNotNull() & F.col("gender").isNotNull() & F.col("color").isNotNull()
     )
     both = train.select(*models.CATEGORICAL).unionByName(reqs.select(*models.CATEGORICAL))
-    key = models.files_key(_tables(spark, base_dir).valuation_requests) + _data_key(spark, base_dir)
-    model = models.fit_cached(_store(spark), train, "main", subset="with-requests", encoder_rows=both, data_key=key)
+    model = models.fit_price_model(train, models.preset_of("main"), encoder_rows=both)
     return models.predict_log(model, reqs, out="log_estimate").select("request_id", "log_estimate")
 
 

@@ -11,12 +11,27 @@ rewriting a batch replaces exactly that partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steedval.sources.tables import SEEN_ADS
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if nothing was written there yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+SEEN_VERSIONS = T.StructType([*SEEN_ADS.fields, T.StructField("version", T.IntegerType()), T.StructField("kind", T.StringType())])
+
+
 class SeenSet:
     """Versioned seen-ad set ``(ad_id, source, seen_at)`` under one folder.
 
@@ -32,10 +47,7 @@ class SeenSet:
         self.base = base
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:  # no version committed yet
-            return None
+        return stored_rows(self.spark, self.path, SEEN_VERSIONS)
 
     def _versions(self) -> list[tuple[int, str]]:
         df = self._stored()
@@ -87,13 +99,5 @@ class SeenSet:
 
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
     """Write with dynamic partition overwrite: only the partitions present in ``df`` are replaced."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partitions).format(fmt).save(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).format(fmt).save(path)

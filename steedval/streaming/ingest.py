@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from steedval.operators import listings, pages
-from steedval.sources.stores import write_partitioned
+from steedval.sources.stores import stored_rows, write_partitioned
 from steedval.sources.tables import AD_PAGES
 
 
+SEEN = "ad_id long, source string, seen_at timestamp, batch_id long"
+INGESTED = "ad_id long, page_id long, source string, fetched_at timestamp, batch_id long"
+
+
 def _read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    rows = stored_rows(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def start_ingest(
@@ -40,21 +42,20 @@ def start_ingest(
     seen_start: DataFrame,
     out_dir: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 256,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream; returns the running query."""
     out_dir = out_dir.rstrip("/")
     start_path = f"{out_dir}/seen_start"
-    try:
-        spark.read.parquet(start_path).limit(1).collect()
-    except Exception:  # first run: keep the starting seen set beside the output
+    if stored_rows(spark, f"{start_path}/_SUCCESS", "value string") is None:
+        # First run, or one that was cut short: keep the starting seen set beside the output.
         seen_start.select("ad_id").distinct().write.mode("overwrite").parquet(start_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
         parsed = pages.parsed_listings(batch, with_reason=True).persist()
-        earlier = _read_partitions(bspark, f"{out_dir}/seen", "ad_id long, source string, seen_at timestamp, batch_id long")
+        earlier = _read_partitions(bspark, f"{out_dir}/seen", SEEN)
         seen_ids = (
             bspark.read.parquet(start_path)
             .select("ad_id")
@@ -82,7 +83,7 @@ def start_ingest(
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The listings ingested so far: one row per new ad with the page it came from."""
-    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/listings")
+    rows = _read_partitions(spark, f"{out_dir.rstrip('/')}/listings", INGESTED)
     return rows.select("ad_id", "page_id", "source", "fetched_at")
 
 
