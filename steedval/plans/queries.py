@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
-from steedval.operators import features, listings, lookups, models, pages, reports, stats
+from steedval.operators import features, listings, lookups, market, models, pages, reports, stats
 from steedval.operators.models import ModelStore
 from steedval.session import new_run_dir
 from steedval.sources import csv_layouts
@@ -809,3 +809,26 @@ def monthly_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.exact_median(monthly, ["month", "breed_group"], "price", "median_price").withColumnRenamed(
         "n", "listings"
     )
+
+
+def ad_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad's asking price and sale status through all stored batches and page fetches, one row per unchanged period."""
+    t = _tables(spark, base_dir)
+    known = F.when(F.col("price") > 0, F.col("price")).cast("long").alias("price")
+    listed = t.raw_listings.filter("id is not null").select(
+        F.col("id").alias("ad_id"), F.col("scraped_at").alias("at"), known, "sold", F.lit(False).alias("from_page"), "source", F.col("row_no").alias("number")
+    )
+    fetched = pages.parsed_listings(t.ad_pages).select(
+        "ad_id", F.col("fetched_at").alias("at"), known, "sold", F.lit(True).alias("from_page"), F.lit("").alias("source"), F.col("page_id").alias("number")
+    )
+    return market.price_periods(listed.distinct().unionByName(fetched))
+
+
+def term_premiums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more or less horses of the same breed cost when their ad names a skill or keyword."""
+    t = _tables(spark, base_dir)
+    rows = market.excess_over_breed(_training(spark, base_dir, ("skills", "description")))
+    skills = features.skill_flags(rows, t.vocab_terms, ["excess"]).select(F.lit("skill").alias("kind"), F.col("skill").alias("term"), "flag", "excess")
+    words = features.keyword_flags(rows, t.vocab_terms, ["excess"]).select(F.lit("keyword").alias("kind"), F.col("keyword").alias("term"), "flag", "excess")
+    terms = t.vocab_terms.filter(F.col("kind").isin("skill", "keyword")).select("kind", "term").distinct()
+    return market.term_premiums(skills.unionByName(words), terms)
