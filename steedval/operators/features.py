@@ -1,11 +1,11 @@
 """Feature jobs: flattened skills, description text, keyword and skill flags,
 category codes, TF-IDF weights and chi-squared term selection.
 
-Flags are computed against vocabularies inlined as array literals (after a
-size check), so a listing row is flagged in one projection, without a join
-or a shuffle.  TF-IDF tokenises and counts with Spark ML stages; the only
-shuffles are the small global aggregates for the vocabulary itself and the
-document frequencies.
+Flags are computed against a vocabulary that a scalar subquery hands to every
+task as one array value, so a listing row is flagged without a join or a
+shuffle, whatever the vocabulary's size.  TF-IDF tokenises and counts with
+Spark ML stages; the only shuffles are the small global aggregates for the
+vocabulary itself and the document frequencies.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,13 +30,22 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 def terms_of(vocab: DataFrame, kind: str, max_terms: int = MAX_INLINE_TERMS) -> list[str]:
-    """Distinct terms of one vocabulary kind in priority order, refusing oversized vocabularies."""
+    """Distinct terms of one vocabulary kind in priority order, for jobs that make one column per term.
+
+    More terms than a table can have columns for are refused.
+    """
     rows = bounded_rows(vocab_of(vocab, kind).select("term", "priority").orderBy("priority", "term"), max_terms)
     if rows is None:
         raise ValueError(f"vocabulary '{kind}' has more than {max_terms} terms")
     return [r["term"] for r in rows if r["term"] is not None]
 
 
+def term_array(vocab: DataFrame, kind: str) -> Column:
+    """The distinct terms of one vocabulary kind in priority order, as one array found when the query runs."""
+    entries = F.sort_array(F.collect_list(F.struct("priority", "term")))
+    return vocab_of(vocab, kind).filter("term is not null").agg(F.transform(entries, lambda e: e["term"])).scalar()
+
+
 def flag_column_name(prefix: str, term: str) -> str:
     """``kw_`` / ``skill_`` plus the term in lower case with non-alphanumerics as ``_``."""
     return prefix + re.sub(r"[^0-9a-z]+", "_", term.lower()).strip("_")
@@ -57,32 +67,27 @@ def contains_flag(text: Column, term: str | Column) -> Column:
     return (F.instr(text, t) > 0).cast("int")
 
 
-def flags_long(df: DataFrame, key: Sequence[str], text: Column, terms: Sequence[str], name: str) -> DataFrame:
+def flags_long(df: DataFrame, key: Sequence[str], text: Column, terms: Column, name: str) -> DataFrame:
     """One row per input row and term: ``(key..., name, flag)`` with flag 1 when text contains the term."""
-    if not terms:
-        return df.select(*key, F.lit(None).cast("string").alias(name), F.lit(None).cast("int").alias("flag")).limit(0)
-    pairs = F.array(*[F.struct(F.lit(t).alias(name), contains_flag(text, t).alias("flag")) for t in terms])
-    return df.select(*key, F.inline(pairs))
+    paired = df.select(*key, text.alias("__text"), F.explode(terms).alias(name))
+    return paired.select(*key, name, contains_flag(F.col("__text"), F.col(name)).alias("flag"))
 
 
 def keyword_flags(df: DataFrame, vocab: DataFrame, key: Sequence[str] = ("source", "row_no")) -> DataFrame:
     """Per row and distinct keyword stem: does the lower-cased description contain it."""
-    terms = sorted(set(terms_of(vocab, "keyword")))
-    return flags_long(df, list(key), fields.description_lower("description"), terms, "keyword")
+    return flags_long(df, list(key), fields.description_lower("description"), term_array(vocab, "keyword"), "keyword")
 
 
 def skill_flags(df: DataFrame, vocab: DataFrame, key: Sequence[str] = ("source", "row_no")) -> DataFrame:
     """Per row and vocabulary skill: does the flattened skills text contain it (case-sensitive)."""
-    terms = terms_of(vocab, "skill")
-    return flags_long(df, list(key), fields.skills_text("skills"), terms, "skill")
+    return flags_long(df, list(key), fields.skills_text("skills"), term_array(vocab, "skill"), "skill")
 
 
-def skill_flag_array(skills: Column, terms: Sequence[str]) -> Column:
-    """0/1 per skill in vocabulary order, as one array column."""
-    text = fields.skills_text(skills)
-    if not terms:
-        return F.array().cast("array<int>")
-    return F.array(*[contains_flag(text, t) for t in terms])
+def with_skill_flags(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Adds ``skill_flags``: 0/1 per vocabulary skill in priority order, as one array column."""
+    once = F.array(fields.skills_text("skills"))  # the text is built once, not per term
+    flags = F.transform(once, lambda text: F.transform("__terms", lambda term: contains_flag(text, term)))
+    return df.withColumn("__terms", term_array(vocab, "skill")).withColumn("skill_flags", F.get(flags, 0)).drop("__terms")
 
 
 def wide_flags(df: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -122,85 +127,87 @@ def category_codes(df: DataFrame, columns: Iterable[str] = CATEGORY_COLUMNS) ->
     return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
 
 
-def labels_by_column(codes: DataFrame, columns: Sequence[str], max_labels: int = 1_000_000) -> dict[str, list[str]]:
-    """Code tables as label lists (index = code), for building encoders."""
-    rows = bounded_rows(codes.select("column_name", "value", "code"), max_labels * max(1, len(columns)))
-    if rows is None:
-        raise ValueError("too many category values to build an encoder")
+def labels_by_column(codes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Code tables as label lists (index = code).  A fitted encoder holds every label, so all of them are read."""
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
-        if r["column_name"] in out:
-            out[r["column_name"]].append(r["value"])
+    for r in codes.select("column_name", "code", "value").orderBy("column_name", "code").collect():
+        out[r["column_name"]].append(r["value"])
     return out
 
 
-def encode_column(c: Column, labels: Sequence[str]) -> Column:
-    """Code of a label (null stays null); an unlisted label is an error."""
-    if not labels:
-        return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.raise_error(F.lit("no labels fitted")).cast("int"))
-    codes = F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(i))])
-    code = codes[c]
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(code.isNotNull(), code).otherwise(
-        F.raise_error(F.concat(F.lit("unseen label: "), c)).cast("int")
-    )
+def encode_values(values: DataFrame, codes: DataFrame) -> DataFrame:
+    """``values (column_name, value, ...)`` with ``code`` for ``value``; null stays null, an unlisted value is an error."""
+    found = values.join(codes.select("column_name", "value", "code"), ["column_name", "value"], "left")
+    unseen = F.raise_error(F.concat(F.lit("unseen label: "), F.col("value"))).cast("int")
+    return found.withColumn("code", F.when(F.col("value").isNotNull() & F.col("code").isNull(), unseen).otherwise(F.col("code"))).drop("value")
 
 
-def decode_column(code: Column, labels: Sequence[str]) -> Column:
-    """Label of a code (null stays null); a code outside 0..n-1 is an error."""
-    arr = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
-    in_range = (code >= 0) & (code < F.lit(len(labels)))
-    return F.when(code.isNull(), F.lit(None).cast("string")).when(in_range, F.get(arr, code)).otherwise(
-        F.raise_error(F.concat(F.lit("code out of range: "), code.cast("string"))).cast("string")
-    )
+def decode_values(coded: DataFrame, codes: DataFrame) -> DataFrame:
+    """``coded (column_name, code, ...)`` with the ``value`` of ``code``; null stays null, a code out of range is an error."""
+    found = coded.join(codes.select("column_name", "code", "value"), ["column_name", "code"], "left")
+    unknown = F.raise_error(F.concat(F.lit("code out of range: "), F.col("code").cast("string"))).cast("string")
+    return found.withColumn("value", F.when(F.col("code").isNotNull() & F.col("value").isNull(), unknown).otherwise(F.col("value"))).drop("code")
 
 
 # ---------------------------------------------------------------- text features
 
 
-def top_terms(df: DataFrame, token_col: str, k: int) -> list[str]:
-    """The ``k`` tokens with the largest total count, ties by token; a distributed top-k."""
-    counts = df.select(F.explode(token_col).alias("term")).groupBy("term").count()
-    return [r["term"] for r in counts.orderBy(F.desc("count"), "term").limit(k).collect()]
+class TermRarity(NamedTuple):
+    """A vocabulary of description terms and how rare each is among the rows it was learned from."""
 
+    terms: list[str]
+    idf: list[float]
 
-def tfidf_weights(
-    df: DataFrame, vocab: DataFrame, key: str = "id", text: str = "description_lower", k: int = 20
-) -> DataFrame:
-    """Sublinear TF-IDF of the ``k`` most frequent terms, L2-normalised per row.
 
-    ``tf = 1 + ln(count)``, ``idf = ln((1 + n) / (1 + df)) + 1``.  Rows without
-    a vocabulary term give no rows.  Returns ``(key, term, weight)``.
-    Tokenising, stop-word removal and counting are Spark ML stages (JVM-side);
-    the vocabulary is a distributed top-k and document frequencies one
-    aggregate, so only ``k`` terms and their weights reach the driver.
-    """
-    stop = terms_of(vocab, "stopword")
+def _tokens(df: DataFrame, key: str, text: str) -> DataFrame:
     tokenizer = RegexTokenizer(
-        inputCol=text, outputCol="__raw", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False, minTokenLength=2
+        inputCol=text, outputCol="__tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False, minTokenLength=2
     )
-    remover = StopWordsRemover(inputCol="__raw", outputCol="__tokens", stopWords=list(stop), caseSensitive=True)
-    toks = remover.transform(tokenizer.transform(df.select(key, text))).select(key, "__tokens").persist()
-    terms = top_terms(toks, "__tokens", k)
-    if not terms:
-        return toks.select(key, F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("weight")).limit(0)
+    return tokenizer.transform(df.select(key, text)).select(key, "__tokens")
+
+
+def _term_counts(tokens: DataFrame, key: str, terms: list[str]) -> DataFrame:
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="__tokens", outputCol="__cv")
-    counted = counter.transform(toks).select(key, vector_to_array("__cv").alias("__counts")).persist()
-    stats = counted.select(
-        F.count("*").alias("n"),
-        *[F.count_if(F.get("__counts", i) > 0).alias(f"df{i}") for i in range(len(terms))],
-    ).first()
-    n = stats["n"]
-    idf = [math.log((1.0 + n) / (1.0 + stats[f"df{i}"])) + 1.0 for i in range(len(terms))]
-    arr = F.array(*[F.lit(t) for t in terms])
-    idf_arr = F.array(*[F.lit(v) for v in idf])
-    raw = F.transform(
-        "__counts",
-        lambda c, i: F.when(c > 0, (F.log(c) + 1.0) * F.get(idf_arr, i)).otherwise(F.lit(0.0)),
+    return counter.transform(tokens).select(key, vector_to_array("__cv").alias("__counts"))
+
+
+def learn_rarity(df: DataFrame, vocab: DataFrame, key: str = "id", text: str = "description_lower", k: int = 20) -> TermRarity:
+    """The ``k`` most frequent terms of ``df`` that are no stop words, ties by term, and their inverse frequency.
+
+    ``idf = ln((1 + n) / (1 + df)) + 1``.  Only ``k`` terms and their numbers reach the driver.
+    """
+    tokens = _tokens(df, key, text).persist()
+    try:
+        counts = tokens.select(F.explode("__tokens").alias("term")).groupBy("term").count()
+        kept = counts.join(vocab_of(vocab, "stopword").select("term"), "term", "left_anti")
+        terms = [r["term"] for r in kept.orderBy(F.desc("count"), "term").limit(k).collect()]
+        if not terms:
+            return TermRarity([], [])
+        found = [F.count_if(F.get("__counts", i) > 0) for i in range(len(terms))]
+        n, *rows = _term_counts(tokens, key, terms).agg(F.count("*"), *found).first()
+    finally:
+        tokens.unpersist()
+    return TermRarity(terms, [math.log((1.0 + n) / (1.0 + having)) + 1.0 for having in rows])
+
+
+def weigh_terms(df: DataFrame, rarity: TermRarity, key: str = "id", text: str = "description_lower") -> DataFrame:
+    """``(key, term, term_count, idf, weight)`` per row and term it contains; squared weights of a row sum to one.
+
+    A weight is ``(1 + ln(term_count)) * idf`` before scaling.  Rows without a term of the vocabulary give none.
+    """
+    if not rarity.terms:
+        return df.select(key, F.inline(F.array().cast("array<struct<term:string,term_count:int,idf:double,weight:double>>")))
+    terms, idf = F.array(*map(F.lit, rarity.terms)), F.array(*map(F.lit, rarity.idf))
+    raw = F.transform("__counts", lambda c, i: F.when(c > 0, (F.log(c) + 1.0) * F.get(idf, i)).otherwise(F.lit(0.0)))
+    weighed = _term_counts(_tokens(df, key, text), key, rarity.terms).select(key, "__counts", raw.alias("__w"))
+    norm = F.sqrt(F.aggregate("__w", F.lit(0.0), lambda total, w: total + w * w))
+    rows = F.transform(
+        "__w",
+        lambda w, i: F.struct(
+            F.get(terms, i).alias("term"), F.get("__counts", i).cast("int").alias("term_count"), F.get(idf, i).alias("idf"), (w / norm).alias("weight")
+        ),
     )
-    weighted = counted.select(key, raw.alias("__w"))
-    norm = F.sqrt(F.aggregate("__w", F.lit(0.0), lambda acc, w: acc + w * w))
-    pairs = F.transform("__w", lambda w, i: F.struct(F.get(arr, i).alias("term"), (w / norm).alias("weight")))
-    return weighted.filter(norm > 0).select(key, F.inline(F.filter(pairs, lambda p: p["weight"] > 0)))
+    return weighed.filter(norm > 0).select(key, F.inline(F.filter(rows, lambda r: r["term_count"] > 0)))
 
 
 def chi2_terms(weights: DataFrame, rows: DataFrame, key: str = "id", label: str = "log_price", k: int = 10) -> DataFrame:

@@ -23,6 +23,8 @@ import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
@@ -34,6 +36,7 @@ from steedval.functions import fields
 from steedval.operators import stats
 from steedval.operators.features import category_codes, labels_by_column
 from steedval.session import checkpoint_dir, work_dir
+from steedval.sources.stores import stored_rows
 
 FEATURES = ("age", "gender", "inches", "color", "breed")
 CATEGORICAL = ("gender", "color", "breed")
@@ -52,9 +55,11 @@ class Preset:
     kind: str  # "gbt" or "forest"
     params: dict = field(default_factory=dict)
     label: str = "log_price"  # "log_price", or "price" for a model of dollars
+    features: tuple[str, ...] = FEATURES  # further ones are numeric columns
 
     def key(self) -> str:
-        return f"{self.name}-{hashlib.sha1(json.dumps([self.kind, self.params, self.label], sort_keys=True).encode()).hexdigest()[:8]}"
+        settings = json.dumps([self.kind, self.params, self.label, self.features], sort_keys=True)
+        return f"{self.name}-{hashlib.sha1(settings.encode()).hexdigest()[:8]}"
 
 
 # Spark's squared-error boosting fits trees to twice the residual, so its
@@ -116,12 +121,12 @@ def _casts(columns: Sequence[str] = CATEGORICAL) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[code_col(f) for f in FEATURES], outputCol="features", handleInvalid="keep")
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=[code_col(f) for f in features], outputCol="features", handleInvalid="keep")
 
 
-def feature_pipeline(encoder: StringIndexerModel) -> PipelineModel:
-    return PipelineModel(stages=[encoder, _casts(), _assembler()])
+def feature_pipeline(encoder: StringIndexerModel, features: Sequence[str] = FEATURES) -> PipelineModel:
+    return PipelineModel(stages=[encoder, _casts(), _assembler(features)])
 
 
 def fit_price_model(rows: DataFrame, preset: str | Preset = "main", seed: int = 1, encoder_rows: DataFrame | None = None) -> PipelineModel:
@@ -129,7 +134,7 @@ def fit_price_model(rows: DataFrame, preset: str | Preset = "main", seed: int =
     p = preset_of(preset)
     checkpoint_dir(rows.sparkSession)  # boosting checkpoints its state every few trees
     encoder = fit_encoder(encoder_rows if encoder_rows is not None else rows)
-    prep = feature_pipeline(encoder)
+    prep = feature_pipeline(encoder, p.features)
     data = prep.transform(rows.filter(F.col(p.label).isNotNull())).select("features", p.label).persist()
     try:
         fitted = regressor(p, seed).fit(sized_for_fit(data))
@@ -172,23 +177,32 @@ def tree_model(model: PipelineModel):
     return model.stages[-1]
 
 
-def known_labels(model: PipelineModel, columns: Sequence[str] = CATEGORICAL) -> Column:
-    """True when every categorical value is non-null and was coded at fitting."""
-    labels = labels_of(model)
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull() & F.col(c).isin(labels[c])
-    return cond
+def _codes_known(model: PipelineModel, column: str) -> Column:
+    # Nulls and values unseen at fitting share the code after the last label's.
+    return F.col(f"{column}_idx") < len(labels_of(model)[column])
 
 
-def predict_log(model: PipelineModel, df: DataFrame, preset: str | Preset = "main", out: str = "log_prediction") -> DataFrame:
-    """Add the predicted log10 price (models of dollars are converted: log10 of max(q, 1))."""
+def predict_log(
+    model: PipelineModel, df: DataFrame, preset: str | Preset = "main", out: str = "log_prediction", refuse_unseen: bool = False
+) -> DataFrame:
+    """Add the predicted log10 price, ``predicted_price`` in dollars, and ``known_labels``.
+
+    ``known_labels`` is true when every categorical value is non-null and was coded at fitting.  Models of dollars give
+    their own prediction as price, and log10 of at least one dollar.  With ``refuse_unseen`` a non-null value without
+    a code is an error.
+    """
     p = preset_of(preset)
     scored = model.transform(df)
     pred = F.col("prediction")
-    value = F.log10(F.greatest(pred, F.lit(1.0))) if p.label == "price" else pred
+    value, dollars = (F.log10(F.greatest(pred, F.lit(1.0))), pred) if p.label == "price" else (pred, fields.pow10(pred))
+    known = reduce(and_, (_codes_known(model, c) for c in CATEGORICAL))
+    if refuse_unseen:
+        for c in CATEGORICAL:
+            error = F.raise_error(F.concat(F.lit(f"unseen {c}: "), F.col(c))).cast("double")
+            value = F.when(F.col(c).isNotNull() & ~_codes_known(model, c), error).otherwise(value)
     drop = ["features", "prediction", *[f"{c}_idx" for c in CATEGORICAL], *[f"{c}_code" for c in CATEGORICAL]]
-    return scored.withColumn(out, value).drop(*[c for c in drop if c not in df.columns])
+    added = scored.withColumns({out: value, "predicted_price": dollars, "known_labels": known})
+    return added.drop(*[c for c in drop if c not in df.columns])
 
 
 # ---------------------------------------------------------------- model store
@@ -196,13 +210,21 @@ def predict_log(model: PipelineModel, df: DataFrame, preset: str | Preset = "mai
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> str:
     """Order-independent content hash of the given columns (one aggregate pass)."""
+    return content_of(df, columns)[0]
+
+
+def content_of(df: DataFrame, columns: Sequence[str]) -> tuple[str, int]:
+    """The content hash of the given columns, and the number of rows."""
     h = F.xxhash64(*[F.col(c) for c in columns])
     row = df.select(
         F.count("*").alias("n"),
         F.sum(F.pmod(h, F.lit(2147483647))).alias("s"),
         F.bit_xor(h).alias("x"),
     ).first()
-    return hashlib.sha1(f"{row['n']}:{row['s']}:{row['x']}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{row['n']}:{row['s']}:{row['x']}".encode()).hexdigest()[:16], row["n"]
+
+
+FITS = "preset string, subset string, training_hash string, n_rows long, fitted_at timestamp"
 
 
 class ModelStore:
@@ -241,6 +263,17 @@ class ModelStore:
             self._memo[path] = model
             return model
 
+    def record(self, key: str, spark: SparkSession, preset: str, subset: str, content: tuple[str, int]) -> None:
+        """Note what a stored fit was trained on; a later fit under the same key replaces the note."""
+        row = spark.createDataFrame([(preset, subset, *content)], "preset string, subset string, training_hash string, n_rows long")
+        row.withColumn("fitted_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{self.root}/fits/fit={key}")
+
+    def fits(self, spark: SparkSession) -> DataFrame:
+        """The latest fit per preset, subset and training rows, as noted by :meth:`record`."""
+        rows = stored_rows(spark, f"{self.root}/fits", FITS)
+        rows = spark.createDataFrame([], FITS) if rows is None else rows
+        return rows.groupBy("preset", "subset", "training_hash").agg(F.max("n_rows").alias("n_rows"), F.max("fitted_at").alias("fitted_at"))
+
     def load(self, key: str) -> PipelineModel:
         path = self.path(key)
         if path not in self._memo:
@@ -251,11 +284,16 @@ class ModelStore:
 TRAIN_HASH_COLUMNS = ("id", "age", "gender", "inches", "color", "breed", "price", "log_price")
 
 
+def training_columns(preset: Preset) -> list[str]:
+    """The columns whose content decides whether a fit of ``preset`` is up to date."""
+    return [*TRAIN_HASH_COLUMNS, *(f for f in preset.features if f not in FEATURES)]
+
+
 def fit_cached(
     store: ModelStore,
     rows: DataFrame,
     preset: str | Preset = "main",
-    subset: str = "full",
+    subset: str = "all",
     seed: int = 1,
     encoder_rows: DataFrame | None = None,
     data_key: str | None = None,
@@ -267,11 +305,17 @@ def fit_cached(
     hashed here.  ``refit`` trains anew and replaces a stored fit.
     """
     p = preset_of(preset)
-    fp = data_key or fingerprint(rows, TRAIN_HASH_COLUMNS)
+    fp = data_key or fingerprint(rows, training_columns(p))
     if encoder_rows is not None and data_key is None:
         fp += "-" + fingerprint(encoder_rows, CATEGORICAL)
     key = f"{p.key()}-{subset}-s{seed}-{fp}"
-    return store.get_or_fit(key, lambda: fit_price_model(rows, p, seed, encoder_rows), refit)
+
+    def fit() -> PipelineModel:
+        model = fit_price_model(rows, p, seed, encoder_rows)
+        store.record(key, rows.sparkSession, p.name, subset, content_of(rows, training_columns(p)))
+        return model
+
+    return store.get_or_fit(key, fit, refit)
 
 
 # ---------------------------------------------------------------- splits and folds
@@ -294,16 +338,17 @@ def train_test_split(rows: DataFrame, test_fraction: float = 0.10, seed: int = 1
     return rows.select(key, split_of(F.col(key), test_fraction, seed).alias("split"))
 
 
-# Hash buckets used to number rows without a global sort in one task.
-RANK_BUCKETS = 1024
+# Rows that one window task numbers, about.
+ROWS_PER_BUCKET = 100_000
 
 
-def dense_positions(rows: DataFrame, key: str, salt: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+def dense_positions(rows: DataFrame, key: str, salt: str) -> DataFrame:
     """``(key, position)``: a bijection onto 0..n-1 ordered by a salted hash.
 
-    Rows are spread over hash buckets; each bucket numbers its rows with a
-    window, and bucket sizes (a ``buckets``-row table) give the offsets.
+    Rows are spread over hash buckets, whose number grows with the rows; each
+    bucket numbers its rows with a window, and bucket sizes give the offsets.
     """
+    buckets = -(-rows.count() // ROWS_PER_BUCKET) or 1
     h = unit_hash(F.col(key), salt)
     keyed = rows.select(key, h.alias("__h"), F.pmod(F.floor(h * buckets), F.lit(buckets)).cast("int").alias("__b"))
     local = keyed.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy("__h", key)) - 1)
@@ -311,7 +356,7 @@ def dense_positions(rows: DataFrame, key: str, salt: str, buckets: int = RANK_BU
     offsets = sizes.withColumn(
         "__off", F.sum("count").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
     ).select("__b", F.coalesce("__off", F.lit(0)).alias("__off"))
-    return local.join(F.broadcast(offsets), "__b").select(key, (F.col("__off") + F.col("__r")).alias("position"))
+    return local.join(offsets, "__b").select(key, (F.col("__off") + F.col("__r")).alias("position"))
 
 
 def assign_folds(train_ids: DataFrame, k: int = 3, key: str = "id", salt: str = "fold") -> DataFrame:
@@ -326,9 +371,8 @@ def assign_folds(train_ids: DataFrame, k: int = 3, key: str = "id", salt: str =
 def fit_folds(
     store: ModelStore, rows: DataFrame, k: int, preset: str | Preset = "main", seed: int = 1, data_key: str | None = None
 ) -> list[PipelineModel]:
-    """Fit one model per fold on the other folds, concurrently."""
+    """Fit one model per fold on the other folds, concurrently; cache ``rows`` to read them once."""
     p = preset_of(preset)
-    rows = rows.persist()
 
     def fit_one(i: int) -> PipelineModel:
         return fit_cached(store, rows.filter(F.col("fold") != i), p, subset=f"cv{k}f{i}", seed=seed, data_key=data_key)
@@ -361,9 +405,12 @@ def regression_metrics(
     log_label: str = "log_price",
     log_pred: str = "log_prediction",
 ) -> DataFrame:
-    """Errors in dollars (RMSE, median absolute and relative) and R² in log space, per group."""
+    """Errors in dollars (RMSE, median absolute and relative) and R² in log space, per group.
+
+    Dollars are taken from ``predicted_price`` where the table has it, else from the log prediction.
+    """
     groups = list(groups)
-    q = fields.pow10(log_pred)
+    q = F.col("predicted_price") if "predicted_price" in preds.columns else fields.pow10(log_pred)
     base = preds.select(
         *groups,
         F.col(price).cast("double").alias("__p"),

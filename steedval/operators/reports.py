@@ -60,14 +60,9 @@ def category_domain(dedup: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def price_by_breed(train: DataFrame) -> DataFrame:
     """Count, minimum, exact median, mean and maximum asking price per breed."""
-    sums = train.groupBy("breed").agg(
-        F.count("*").alias("listings"),
-        F.min("price").alias("min_price"),
-        F.avg("price").alias("mean_price"),
-        F.max("price").alias("max_price"),
-    )
-    med = stats.exact_median(train, ["breed"], "price", "median_price").drop("n")
-    return sums.join(med, "breed").select("breed", "listings", "min_price", "median_price", "mean_price", "max_price")
+    summary = stats.whole_number_summary(train, ["breed"], "price")
+    renamed = {"n": "listings", "min": "min_price", "median": "median_price", "mean": "mean_price", "max": "max_price"}
+    return summary.withColumnsRenamed(renamed)
 
 
 def approx_price_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -178,28 +173,20 @@ STAGES = ("input", "id", "price", "age", "dedup", "training")
 def stage_row_counts(raw: DataFrame, kept: DataFrame, training: DataFrame) -> DataFrame:
     """Rows surviving each cleaning stage, per source and overall (source null).
 
-    ``kept`` holds the ``(source, row_no)`` chosen per id by deduplication,
-    ``training`` those of the training population.
+    ``kept`` holds the ``source`` of each row chosen by deduplication, ``training`` that of each row of the training
+    population.  Every table is counted by itself, so no rows are joined.
     """
     rows = listings.distinct_listings(raw, ["id", "price", "age"])
-    marks = (
-        rows.join(kept.select("source", "row_no", F.lit(True).alias("__kept")), ["source", "row_no"], "left")
-        .join(training.select("source", "row_no", F.lit(True).alias("__train")), ["source", "row_no"], "left")
-    )
     id_ok = F.col("id").isNotNull() & (F.col("id") >= 0)
     price_ok = id_ok & F.col("price").isNotNull() & (F.col("price") > 0)
-    age_ok = price_ok & F.col("age").isNotNull() & ~F.isnan("age") & (F.col("age") >= 0)
-    dedup_ok = age_ok & F.coalesce("__kept", F.lit(False))
-    train_ok = dedup_ok & F.coalesce("__train", F.lit(False))
-    conds = dict(zip(STAGES, (F.lit(True), id_ok, price_ok, age_ok, dedup_ok, train_ok)))
-    per_source = marks.groupBy("source").agg(*[F.count_if(c).alias(s) for s, c in conds.items()])
-    total = per_source.agg(F.lit(None).cast("string").alias("source"), *[F.sum(s).alias(s) for s in STAGES])
-    both = per_source.unionByName(total)
-    stacked = both.select(
-        "source",
-        F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in STAGES])),
-    )
-    return stacked
+    conds = dict(zip(STAGES, (F.lit(True), id_ok, price_ok, listings.is_valid())))
+    counts = rows.groupBy("source").agg(*[F.count_if(c).alias(s) for s, c in conds.items()])
+    for stage, table in (("dedup", kept), ("training", training)):
+        counts = counts.unionByName(table.groupBy("source").agg(F.count("*").alias(stage)), allowMissingColumns=True)
+    per_source = counts.groupBy("source").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES])
+    total = counts.agg(F.lit(None).cast("string").alias("source"), *[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES])
+    stacked = F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in STAGES]))
+    return per_source.unionByName(total).select("source", stacked)
 
 
 def duplicate_ads_report(raw: DataFrame) -> DataFrame:

@@ -1,186 +1,98 @@
-"""Exact percentiles that never hold a whole group in one task.
+"""Exact percentiles and ranks that never hold a whole group in one task.
 
-``percentile_approx`` (a mergeable sketch) brackets each target rank between
-two values of the group.  Only the values inside the bracket are then ranked
-exactly, after collapsing equal values into ``(value, count)`` pairs; their
-number is bounded by the sketch's rank error (about ``2n / accuracy``) plus
-the two bracket ends, however skewed or tied the group is.  The result is the
-linear interpolation between order statistics (NumPy's default), so the
-median of an even count is the mean of the two middle values.
+Values are counted per fixed range (about a thousandth of a value wide), which combines before the shuffle.  Running
+sums over those counts tell which range holds a wanted rank, or where the ranks of a range start; only the rows of one
+range are ever ordered together.  The ranges are the same at every size, so nothing is switched or tuned by row counts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-# Most values one group may hand to a single window task, in a percentile
-# bracket or in one rank bucket; sketch accuracy and bucket counts grow with
-# the largest group to stay under these.
-MAX_BRACKET_VALUES = 2_000_000
-MAX_BUCKET_ROWS = 1_000_000
-MAX_ACCURACY = 50_000_000
-MAX_BUCKETS = 100_000
+#: Ranges per factor of e; values below a thousandth share ranges a millionth wide.
+RANGES = 1000
 
 
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Rows in the largest group (one small aggregate pass)."""
-    counts = df.groupBy(*groups).count() if groups else df.select(F.count("*").alias("count"))
-    row = counts.agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
+def value_range(value: Column) -> Column:
+    """The number of the fixed range a number lies in; larger numbers never get a smaller range."""
+    value = value.cast("double")
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value) * 1000) * RANGES)).cast("long")
 
 
-def accuracy_for(n_max: int, floor: int = ACCURACY) -> int:
-    """Sketch accuracy whose bracket (about 6n/accuracy values) fits ``MAX_BRACKET_VALUES``."""
-    return int(min(MAX_ACCURACY, max(floor, math.ceil(6 * n_max / MAX_BRACKET_VALUES))))
-
-
-def _bracket(q: float, accuracy: int) -> tuple[float, float]:
-    margin = 3.0 / accuracy
-    return max(0.0, q - margin), min(1.0, q + margin)
+def _before(window, column: str) -> Column:
+    """The sum of ``column`` over all earlier rows of ``window``, zero for its first."""
+    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def exact_percentiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    qs: Sequence[float],
-    names: Sequence[str] | None = None,
-    accuracy: int | None = None,
+    df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per group: ``groups..., n, <name per q>`` with exact interpolated percentiles.
+    """One row per group with values: ``groups..., n, <name per q>``; one row in all when there are no ``groups``.
 
-    Null values are ignored; a group of only nulls gives nulls.  Without an
-    explicit ``accuracy`` it is chosen from the largest group, so no bracket
-    exceeds ``MAX_BRACKET_VALUES`` values.
+    Percentiles interpolate linearly between order statistics, so the median of an even count is the mean of the two
+    middle values.  Null and NaN values are ignored.
     """
     groups = list(groups)
     names = list(names) if names is not None else [f"p{i}" for i in range(len(qs))]
-    if accuracy is None:
-        accuracy = accuracy_for(largest_group(df.filter(F.col(value).isNotNull()), groups))
-    if not groups:
-        return _global_percentiles(df, value, qs, names, accuracy)
-    # One struct key stands for the group columns: struct equality matches
-    # null fields, so groups with null values join like any other.
-    keyed = df.select(F.struct(*[F.col(g) for g in groups] or [F.lit(0).alias("__all")]).alias("__gk"), value)
-    out = _percentiles(keyed, "__gk", value, qs, names, accuracy)
-    return out.select(*[F.col(f"__gk.{g}").alias(g) for g in groups], "n", *names)
-
-
-def _percentiles(df: DataFrame, gk: str, value: str, qs: Sequence[float], names: list[str], accuracy: int) -> DataFrame:
-    groups = [gk]
-    data = df.select(*groups, F.col(value).cast("double").alias("__v")).filter(
-        F.col("__v").isNotNull() & ~F.isnan("__v")
-    )
-    probes: list[float] = []
-    for q in qs:
-        probes.extend(_bracket(q, accuracy))
-    # Sketches only for groups of at least ``accuracy`` rows: smaller groups are
-    # ranked whole and never read theirs, and a sketch per tiny group would
-    # cost far more memory than the group itself.
-    counts = data.groupBy(*groups).agg(F.count("*").alias("__n"))
-    large = counts.filter(F.col("__n") >= accuracy).select(*groups)
-    sketches = (
-        data.join(large, groups, "left_semi")
-        .groupBy(*groups)
-        .agg(F.percentile_approx("__v", probes, accuracy).alias("__probe"))
+    # One struct key stands for the group columns: struct equality matches null fields.
+    key = F.struct(F.lit(0).alias("all"), *groups).alias("__g")
+    data = df.select(key, F.col(value).cast("double").alias("__v")).filter("__v is not null and not isnan(__v)")
+    data = data.withColumn("__range", value_range(F.col("__v")))
+    group = Window.partitionBy("__g")
+    sizes = data.groupBy("__g", "__range").count().withColumns(
+        {"n": F.sum("count").over(group), "__below": _before(group.orderBy("__range"), "count")}
     )
-    sketch = counts.join(sketches, groups, "left")
-    # Target order statistics per q: floor and ceil of (n - 1) * q.  The
-    # sketch's rank error is below one position only in groups smaller than
-    # the accuracy; those are bounded, so they are ranked whole (no bracket).
-    small = F.col("__n") < accuracy
-    targets = sketch.select(
-        *groups,
-        "__n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        F.when(~small, F.get("__probe", 2 * i)).alias("lo"),
-                        F.when(~small, F.get("__probe", 2 * i + 1)).alias("hi"),
-                        F.floor((F.col("__n") - 1) * F.lit(q)).alias("k_lo"),
-                        F.ceil((F.col("__n") - 1) * F.lit(q)).alias("k_hi"),
-                        ((F.col("__n") - 1) * F.lit(q) - F.floor((F.col("__n") - 1) * F.lit(q))).alias("frac"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*groups, "__n", "t.*")
-    joined = data.join(targets, groups)
-    below = joined.groupBy(*groups, "qi").agg(F.count_if(F.col("__v") < F.col("lo")).alias("below"))
-    in_bracket = (F.col("lo").isNull() | (F.col("__v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("__v") <= F.col("hi")))
-    inside = (
-        joined.filter(in_bracket)
-        .groupBy(*groups, "qi", "__v")
-        .agg(F.count("*").alias("cnt"))
-    )
-    order = Window.partitionBy(*groups, "qi").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("cum", F.sum("cnt").over(order)).join(below, [*groups, "qi"]).join(targets, [*groups, "qi"])
-    # Row r (0-based) holds ranks [below + cum - cnt, below + cum - 1].
-    first = F.col("below") + F.col("cum") - F.col("cnt")
-    last = F.col("below") + F.col("cum") - 1
-    picked = ranked.groupBy(*groups, "qi").agg(
-        F.first(F.when((first <= F.col("k_lo")) & (F.col("k_lo") <= last), F.col("__v")), ignorenulls=True).alias("v_lo"),
-        F.first(F.when((first <= F.col("k_hi")) & (F.col("k_hi") <= last), F.col("__v")), ignorenulls=True).alias("v_hi"),
-        F.first("frac").alias("frac"),
-    )
-    result = picked.select(
-        *groups, "qi", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("__p")
-    )
-    wide = result.groupBy(*groups).pivot("qi", list(range(len(qs)))).agg(F.first("__p"))
-    wide = wide.select(*groups, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
-    counts = sketch.select(*groups, F.col("__n").alias("n"))
-    return counts.join(wide, groups, "left")
+    ranks = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
+    holds = [(F.col("__below") <= F.ceil(r)) & (F.floor(r) < F.col("__below") + F.col("count")) for r in ranks]
+    wanted = sizes.filter(reduce(or_, holds)).select("__g", "__range", "n", "__below")
+    inside = data.join(wanted, ["__g", "__range"]).groupBy("__g", "__range", "__v", "n", "__below").count()
+    first = F.col("__below") + _before(Window.partitionBy("__g", "__range").orderBy("__v"), "count")
+    placed = inside.select("__g", "__v", "n", first.alias("__first"), (first + F.col("count")).alias("__end"))
 
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__first") <= rank) & (rank < F.col("__end")), F.col("__v")))
 
-def _global_percentiles(df: DataFrame, value: str, qs: Sequence[float], names: list[str], accuracy: int) -> DataFrame:
-    """Percentiles over the whole table: the sketch row and the picked values are single rows."""
-    spark = df.sparkSession
-    data = df.select(F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    probes: list[float] = []
-    for q in qs:
-        probes.extend(_bracket(q, accuracy))
-    row = data.agg(F.count("*").alias("n"), F.percentile_approx("__v", probes, accuracy).alias("p")).first()
-    n = row["n"]
-    schema = ", ".join(["n long", *[f"`{name}` double" for name in names]])
-    if n == 0:
-        return spark.createDataFrame([(0, *[None] * len(qs))], schema)
-    small = n < accuracy
-    values = []
-    for i, q in enumerate(qs):
-        lo = None if small else row["p"][2 * i]
-        hi = None if small else row["p"][2 * i + 1]
-        h = (n - 1) * q
-        k_lo, k_hi = math.floor(h), math.ceil(h)
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("__v") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("__v") <= hi)
-        below = 0 if lo is None else data.filter(F.col("__v") < lo).count()
-        inside = data.filter(cond).groupBy("__v").agg(F.count("*").alias("cnt"))
-        # bounded window: the bracket holds about 6n/accuracy values, or fewer than accuracy rows in all
-        cum = inside.withColumn("cum", F.sum("cnt").over(Window.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)))
-        first = F.lit(below) + F.col("cum") - F.col("cnt")
-        last = F.lit(below) + F.col("cum") - 1
-        picked = cum.filter(((first <= k_lo) & (k_lo <= last)) | ((first <= k_hi) & (k_hi <= last))).orderBy("__v").collect()
-        v_lo = next(r["__v"] for r in picked if below + r["cum"] - r["cnt"] <= k_lo <= below + r["cum"] - 1)
-        v_hi = next(r["__v"] for r in picked if below + r["cum"] - r["cnt"] <= k_hi <= below + r["cum"] - 1)
-        values.append(v_lo + (v_hi - v_lo) * (h - k_lo))
-    return spark.createDataFrame([(n, *values)], schema)
+    ends = [x for i, r in enumerate(ranks) for x in (at(F.floor(r)).alias(f"__lo{i}"), at(F.ceil(r)).alias(f"__hi{i}"))]
+    by = [F.col("__g")] if groups else []
+    found = placed.groupBy(*by).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *ends)
+    share = [r - F.floor(r) for r in ranks]
+    out = [(F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * s).alias(names[i]) for i, s in enumerate(share)]
+    return found.select(*[F.col(f"__g.{g}").alias(g) for g in groups], "n", *out)
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
     return exact_percentiles(df, groups, value, [0.5], [name])
 
 
+def whole_number_summary(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``groups..., n, min, median, mean, max`` of a whole-number column, such as prices in dollars.
+
+    Rows are counted per value first, so each group is ordered by its distinct values only.  Nulls are ignored.
+    """
+    groups = list(groups)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("__v")).agg(F.count("*").alias("__c"))
+    group = Window.partitionBy(*groups)
+    placed = counts.withColumns({"__n": F.sum("__c").over(group), "__first": _before(group.orderBy("__v"), "__c")})
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__first") <= rank) & (rank < F.col("__first") + F.col("__c")), F.col("__v")))
+
+    middle = (F.col("__n") - 1) / 2
+    return placed.groupBy(*groups).agg(
+        F.sum("__c").alias("n"),
+        F.min("__v").alias("min"),
+        ((at(F.floor(middle)) + at(F.ceil(middle))) / 2).alias("median"),
+        (F.sum(F.col("__v").cast("double") * F.col("__c")) / F.sum("__c")).alias("mean"),
+        F.max("__v").alias("max"),
+    )
+
+
 def percentile_expected(values: Sequence[float], q: float) -> float:
     """Plain-Python percentile for checks: linear interpolation between order statistics."""
     xs = sorted(values)
@@ -189,72 +101,19 @@ def percentile_expected(values: Sequence[float], q: float) -> float:
     return xs[lo] + (xs[hi] - xs[lo]) * (h - lo)
 
 
-RANK_BUCKETS = 256
-
-
 def rank_within(
-    df: DataFrame,
-    groups: Sequence[str],
-    by: str,
-    ascending: bool = True,
-    tiebreak: Sequence[str] = (),
-    out: str = "rank",
-    buckets: int | None = None,
-    accuracy: int = ACCURACY,
+    df: DataFrame, groups: Sequence[str], by: str, ascending: bool = True, tiebreak: Sequence[str] = (), out: str = "rank"
 ) -> DataFrame:
-    """Adds ``out`` = row_number() within ``groups`` ordered by ``by`` then ``tiebreak``, from 1.
+    """Adds ``out`` = row_number() within ``groups`` ordered by ``by`` then ``tiebreak``, from 1, as a long.
 
-    Equivalent to a window partitioned by the groups, but a large group is cut
-    into value ranges at sketch quantiles: each range is numbered by its own
-    window and range sizes (at most ``buckets`` per group) give the offsets.
-    Equal values always share a range, so ties keep their order.  ``by`` must
-    be numeric and non-null.  Without an explicit ``buckets`` the count grows
-    with the largest group so a bucket holds about ``MAX_BUCKET_ROWS`` rows
-    at most (ties of one value always share a bucket).
+    Each value range is numbered by its own window, and the sizes of the ranges before it give the offset.  Equal
+    values share a range, so ties keep their order.  ``by`` must be numeric and non-null.
     """
-    groups = list(groups)
-    split_all = buckets is not None
-    if buckets is None:
-        n_max = largest_group(df, groups)
-        buckets = int(min(MAX_BUCKETS, max(RANK_BUCKETS, math.ceil(n_max / MAX_BUCKET_ROWS))))
-        accuracy = max(accuracy, accuracy_for(n_max), 4 * buckets)
-    gk = F.struct(*[F.col(g) for g in groups] or [F.lit(0).alias("__all")])
-    sort_value = F.col(by) if ascending else -F.col(by)
-    data = df.withColumns({"__rk_gk": gk, "__rk_s": sort_value})
-    probes = [i / buckets for i in range(1, buckets)]
-    if groups:
-        # Only groups too large for one window task are cut into ranges (all
-        # groups when ``buckets`` is given); the rest stay whole in range 0.
-        source = data
-        if not split_all:
-            large = data.groupBy("__rk_gk").count().filter(F.col("count") > MAX_BUCKET_ROWS).select("__rk_gk")
-            source = data.join(large, "__rk_gk", "left_semi")
-        bounds = source.groupBy("__rk_gk").agg(F.percentile_approx("__rk_s", probes, accuracy).alias("__rk_bounds"))
-        placed = data.join(bounds, "__rk_gk", "left").withColumn(
-            "__rk_bucket", F.coalesce(F.size(F.filter("__rk_bounds", lambda b: b < F.col("__rk_s"))), F.lit(0))
-        ).drop("__rk_bounds")
-    elif not split_all and n_max <= MAX_BUCKET_ROWS:
-        # one group of at most MAX_BUCKET_ROWS rows: a single window ranks it
-        order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
-        ranked = data.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
-        return ranked.drop("__rk_gk", "__rk_s")
-    else:
-        # one group: its (at most buckets - 1) boundaries are read back and inlined
-        found = data.agg(F.percentile_approx("__rk_s", probes, accuracy).alias("b")).first()["b"] or []
-        cuts = F.array(*[F.lit(b) for b in sorted(set(found))]) if found else None
-        bucket = F.size(F.filter(cuts, lambda b: b < F.col("__rk_s"))) if cuts is not None else F.lit(0)
-        placed = data.withColumn("__rk_bucket", bucket)
-    order = [F.col("__rk_s"), *[F.col(t) for t in tiebreak]]
-    local = placed.withColumn("__rk_r", F.row_number().over(Window.partitionBy("__rk_gk", "__rk_bucket").orderBy(*order)))
-    sizes = placed.groupBy("__rk_gk", "__rk_bucket").count()
-    offsets = sizes.withColumn(
-        "__rk_off",
-        F.coalesce(
-            F.sum("count").over(
-                Window.partitionBy("__rk_gk").orderBy("__rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("count")
-    ranked = local.join(offsets, ["__rk_gk", "__rk_bucket"])
-    return ranked.withColumn(out, (F.col("__rk_off") + F.col("__rk_r")).cast("long")).drop("__rk_gk", "__rk_s", "__rk_bucket", "__rk_r", "__rk_off")
+    value = F.col(by) if ascending else -F.col(by)
+    key = F.struct(F.lit(0).alias("all"), *groups)
+    data = df.withColumns({"__g": key, "__s": value, "__range": value_range(value)})
+    offsets = data.groupBy("__g", "__range").count()
+    offsets = offsets.select("__g", "__range", _before(Window.partitionBy("__g").orderBy("__range"), "count").alias("__before"))
+    local = F.row_number().over(Window.partitionBy("__g", "__range").orderBy("__s", *tiebreak))
+    ranked = data.withColumn("__local", local).join(offsets, ["__g", "__range"])
+    return ranked.withColumn(out, F.col("__before") + F.col("__local")).drop("__g", "__s", "__range", "__local", "__before")

@@ -4,7 +4,9 @@
 (see :mod:`steedval.sources.tables`).  Each function reads the whole tables
 it needs, composes operators and returns a DataFrame; jobs that also write
 (batches, ledgers, the seen set, models, clean tables) write under the
-session's work folder (:func:`steedval.session.work_dir`).
+session's work folder (:func:`steedval.session.work_dir`).  Where such a job
+takes ``out_dir``, it keeps its tables there from run to run; without it, each
+run starts a folder of its own.
 """
 
 from __future__ import annotations
@@ -12,13 +14,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
 from steedval.operators import features, listings, lookups, market, models, pages, reports, stats
 from steedval.operators.models import ModelStore
-from steedval.session import new_run_dir
+from steedval.session import checkpoint_dir, new_run_dir
 from steedval.sources import csv_layouts
 from steedval.sources.stores import SeenSet, write_partitioned
 from steedval.sources.tables import Tables
@@ -137,9 +140,8 @@ def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base features, skill flags in vocabulary order, label and lower-cased description."""
     t = _tables(spark, base_dir)
-    skills = features.terms_of(t.vocab_terms, "skill")
     train = _training(spark, base_dir, ("skills", "description"))
-    return train.select(
+    return features.with_skill_flags(train, t.vocab_terms).select(
         "id",
         "age",
         "gender",
@@ -147,7 +149,7 @@ def training_features(spark: SparkSession, base_dir: str) -> DataFrame:
         "color",
         "breed",
         "log_price",
-        features.skill_flag_array(F.col("skills"), skills).alias("skill_flags"),
+        "skill_flags",
         fields.description_lower("description").alias("description_lower"),
     )
 
@@ -173,12 +175,12 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categories encoded to codes and decoded back; a code outside the range is an error."""
-    train = _training(spark, base_dir).persist()
-    cols = list(features.CATEGORY_COLUMNS)
-    labels = features.labels_by_column(features.category_codes(train, cols), cols)
-    return train.select(
-        "id", *[features.decode_column(features.encode_column(F.col(c), labels[c]), labels[c]).alias(c) for c in cols]
-    )
+    train, names = _training(spark, base_dir), features.CATEGORY_COLUMNS
+    codes = features.category_codes(train, names)
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in names]))
+    decoded = features.decode_values(features.encode_values(train.select("id", values), codes), codes)
+    back = [F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in names]
+    return decoded.groupBy("id").agg(*back).select("id", "breed", "color", "gender", "breed_group")
 
 
 def duplicate_ads_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,32 +202,32 @@ def search_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.search_completeness(_tables(spark, base_dir).result_pages)
 
 
-def discover_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+def discover_new_ads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """New listed ids with their URLs; writes them for the fetcher and grows a seen set.
 
-    The seen set grown here layers this run's additions over the stored
-    ``seen_ads`` table (which is read, never copied or changed), so reruns
-    against the stored tables give one answer.
+    The seen set layers all additions made under ``out_dir`` over the stored
+    ``seen_ads`` table, which is read, never copied or changed.  A second run
+    with the same ``out_dir`` finds nothing new.
     """
     t = _tables(spark, base_dir)
-    run = new_run_dir(spark, "discover")
-    seen = SeenSet(spark, f"{run}/seen", base=t.seen_ads)
-    new = pages.discover_new_ads(t.result_pages, seen.current()).persist()
-    new.write.mode("overwrite").parquet(f"{run}/new_ads")
+    out = out_dir or new_run_dir(spark, "discover")
+    seen = SeenSet(spark, f"{out}/seen", base=t.seen_ads)
+    found = f"{out}/new_ads/version={seen.next_version()}"
+    pages.discover_new_ads(t.result_pages, seen.current()).write.mode("overwrite").parquet(found)
+    new = spark.read.parquet(found)
     seen.add(new.select("ad_id", "source", F.col("first_seen_at").alias("seen_at")))
-    return spark.read.parquet(f"{run}/new_ads")
+    return new
 
 
-def merge_seen_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seen set grown by ids listed on result pages, committed as one new version."""
+def merge_seen_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The seen set grown by ids listed on result pages, committed as one new version that replaces the last."""
     t = _tables(spark, base_dir)
-    seen = SeenSet(spark, f"{new_run_dir(spark, 'merge-seen')}/seen")
-    merged = pages.merge_seen_ids(t.seen_ads, t.result_pages)
-    seen.commit(merged)
+    seen = SeenSet(spark, f"{out_dir or new_run_dir(spark, 'merge-seen')}/seen", base=t.seen_ads)
+    seen.commit(pages.merge_seen_ids(seen.current(), t.result_pages))
     return seen.current()
 
 
-def assign_batches(spark: SparkSession, base_dir: str, size: int = 1000, start: int = 0) -> DataFrame:
+def assign_batches(spark: SparkSession, base_dir: str, size: int = 1000, start: int = 0, out_dir: str | None = None) -> DataFrame:
     """Each source's sorted ad ids cut into batches, every batch stored as its own partition."""
     t = _tables(spark, base_dir)
     pairs = t.seen_ads.select("source", "ad_id").distinct()
@@ -237,7 +239,7 @@ def assign_batches(spark: SparkSession, base_dir: str, size: int = 1000, start:
         F.floor(r / size).cast("int").alias("batch"),
         (r % size).cast("int").alias("position"),
     ).filter(F.col("batch") >= start)
-    out = f"{new_run_dir(spark, 'batches')}/ids"
+    out = f"{out_dir or new_run_dir(spark, 'batches')}/ids"
     write_partitioned(batched, out, ["source", "batch"])
     # declared types, so partition values such as a numeric-looking source stay as written
     stored = spark.read.schema("ad_id long, position int, source string, batch int").parquet(out)
@@ -325,16 +327,18 @@ def ad_skills(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fields(spark, base_dir).select("page_id", "skills")
 
 
-def parse_ad_pages(spark: SparkSession, base_dir: str, batch_size: int = 1000) -> DataFrame:
+def parse_ad_pages(spark: SparkSession, base_dir: str, batch_size: int = 1000, out_dir: str | None = None) -> DataFrame:
     """Accept or reject every ad page; store accepted ads in batches and rejects in ledgers.
 
     Ids are numbered per source in ascending order and cut into batches of
     ``batch_size``; each ad keeps its accepted page with the smallest page id.
-    Listings and ledgers are written per ``(source, batch)`` partition.
+    Ledgers, then listings are written per ``(source, batch)`` partition.
     """
     t = _tables(spark, base_dir)
-    parsed = pages.parsed_listings(t.ad_pages, with_reason=True).persist()
-    run = new_run_dir(spark, "parse")
+    run = out_dir or new_run_dir(spark, "parse")
+    # Stored once, since every page is read for its ledger, its listing and the result.
+    pages.parsed_listings(t.ad_pages, with_reason=True).write.mode("overwrite").parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
     ids = parsed.select("source", "ad_id").distinct()
     ranked = stats.rank_within(ids, ["source"], "ad_id", out="__r")
     numbered = ranked.select(
@@ -351,12 +355,12 @@ def parse_ad_pages(spark: SparkSession, base_dir: str, batch_size: int = 1000) -
         *pages.LISTING_FIELDS,
         F.col("fetched_at").alias("scraped_at"),
     )
-    # One task holds a whole batch, so each partition gets one file.
-    write_partitioned(rows.repartition("source", "batch"), f"{run}/listings", ["source", "batch"])
     rejects = parsed.filter(~F.col("accepted")).join(numbered, ["source", "ad_id"]).select(
         "source", "batch", F.col("ad_id").alias("id"), "page_id", "reason"
     )
+    # One task holds a whole batch, so each partition gets one file.
     write_partitioned(rejects.repartition("source", "batch"), f"{run}/rejects", ["source", "batch"])
+    write_partitioned(rows.repartition("source", "batch"), f"{run}/listings", ["source", "batch"])
     return parsed.select("page_id", "ad_id", "source", "accepted", "reason")
 
 
@@ -390,10 +394,10 @@ def clean_listings(raw: DataFrame, vocab: DataFrame, group_map: DataFrame) -> Da
     return out.select(*CLEAN_COLUMNS, *flag_cols)
 
 
-def clean_listings_core(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_listings_core(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored clean table: written as Parquet and CSV, with stage row counts beside it."""
     t = _tables(spark, base_dir)
-    run = new_run_dir(spark, "clean")
+    run = out_dir or new_run_dir(spark, "clean")
     clean = clean_listings(t.raw_listings, t.vocab_terms, t.breed_group_map)
     clean.write.mode("overwrite").parquet(f"{run}/clean.parquet")
     stored = spark.read.parquet(f"{run}/clean.parquet")
@@ -430,22 +434,31 @@ def _data_key(spark: SparkSession, base_dir: str) -> str:
 
 
 def _full_model(spark: SparkSession, base_dir: str, preset: str = "main", refit: bool = False):
-    train = _training(spark, base_dir).persist()
-    return train, models.fit_cached(_store(spark), train, preset, "full", data_key=_data_key(spark, base_dir), refit=refit)
+    train = _training(spark, base_dir)
+    return train, models.fit_cached(_store(spark), train, preset, "all", data_key=_data_key(spark, base_dir), refit=refit)
 
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
-    rows = _train_folds(spark, base_dir, k).persist()
-    preds = models.out_of_fold(_store(spark), rows, k, preset, data_key=_data_key(spark, base_dir))
-    # Reports read predictions in several passes; a checkpoint in the shared
-    # folder stores them once instead of rescoring with every fold model.
-    return preds.checkpoint()
+    return _stored_oof(_train_folds(spark, base_dir, k), preset, k, _data_key(spark, base_dir))
+
+
+def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key: str | None) -> DataFrame:
+    spark = folded.sparkSession
+    checkpoint_dir(spark)
+    rows = folded.persist()
+    try:
+        # Reports read predictions in several passes; a checkpoint in the shared
+        # folder stores them once instead of rescoring with every fold model.
+        return models.out_of_fold(_store(spark), rows, k, preset, data_key=data_key).checkpoint()
+    finally:
+        rows.unpersist()
 
 
 def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
-    rows = _train_split(spark, base_dir).persist()
+    checkpoint_dir(spark)
+    rows = _train_split(spark, base_dir)
     train = rows.filter(F.col("split") == "train")
-    model = models.fit_cached(_store(spark), train, preset, subset="holdout-f0.1-s1", data_key=_data_key(spark, base_dir))
+    model = models.fit_cached(_store(spark), train, preset, subset="train", data_key=_data_key(spark, base_dir))
     return models.predict_log(model, rows.filter(F.col("split") == "test"), preset).checkpoint()
 
 
@@ -468,9 +481,7 @@ def train_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cv_report(spark: SparkSession, base_dir: str, preset: str) -> DataFrame:
-    oof = _oof(spark, base_dir, preset)
-    per_fold = models.regression_metrics(oof, ["fold"])
-    return models.with_mean_row(per_fold)
+    return models.with_mean_row(models.regression_metrics(_oof(spark, base_dir, preset), ["fold"]))
 
 
 def cross_validate_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -485,17 +496,11 @@ def cross_validate_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cross-validated errors of every preset on the same folds."""
-    rows = _train_folds(spark, base_dir).persist()
-    store = _store(spark)
     names = ["main", "exploratory", "defaults", "forest"]
 
-    key = _data_key(spark, base_dir)
-
     def mean_row(name: str) -> DataFrame:
-        oof = models.out_of_fold(store, rows, 3, name, data_key=key)
-        per_fold = models.regression_metrics(oof, ["fold"])
-        mean = models.with_mean_row(per_fold).filter(F.col("fold") == "mean")
-        return mean.select(F.lit(name).alias("preset"), *models.METRIC_COLUMNS).persist()
+        mean = _cv_report(spark, base_dir, name).filter(F.col("fold") == "mean")
+        return mean.select(F.lit(name).alias("preset"), *models.METRIC_COLUMNS)
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         parts = list(pool.map(mean_row, names))
@@ -509,7 +514,7 @@ def out_of_fold_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each train-split listing with the price predicted by the model of the other folds."""
     oof = _oof(spark, base_dir)
     return oof.select(
-        "id", "fold", "age", "gender", "inches", "color", "breed", "price", fields.pow10("log_prediction").alias("predicted_price")
+        "id", "fold", "age", "gender", "inches", "color", "breed", "price", "predicted_price"
     )
 
 
@@ -551,23 +556,24 @@ def partial_dependence(spark: SparkSession, base_dir: str, max_points: int = 100
     imp = models.tree_model(model).featureImportances.toArray().tolist()
     order = sorted(range(len(models.FEATURES)), key=lambda i: (-imp[i], models.FEATURES[i]))[:2]
     prep = PipelineStages(model)
-    coded = prep.codes(train).persist()
+    codes = [models.code_col(f) for f in models.FEATURES]
+    coded, labels = prep.codes(train).select(*codes), models.labels_of(model)
     parts = []
     for i in order:
-        name = models.FEATURES[i]
-        col = models.code_col(name)
-        grid = _grid(coded, col, max_points)
-        swept = coded.select(*[c for c in coded.columns if c != col], F.posexplode(F.array(*[F.lit(float(x)) for x in grid])).alias("point", col))
-        scored = prep.predict(swept)
+        name, col = models.FEATURES[i], codes[i]
+        # the code after the last label's stands for null, which is no value to sweep
+        seen = coded.filter(F.col(col) < len(labels[name])) if name in labels else coded
+        grid = F.array(*map(F.lit, _grid(seen, col, max_points)))
+        # rows that agree in the other features are scored once and weigh as many
+        others = coded.groupBy(*[c for c in codes if c != col]).agg(F.count("*").alias("rows"))
+        scored = prep.predict(others.select("*", F.posexplode(grid).alias("point", col)))
+        mean = F.sum(F.col("prediction") * F.col("rows")) / F.sum("rows")
         parts.append(
-            scored.groupBy("point").agg(F.first(col).alias("x"), F.avg("prediction").alias("mean_log_price")).select(
-                F.lit(name).alias("feature"), F.col("point").cast("int").alias("point"), "x", "mean_log_price"
+            scored.groupBy("point", col).agg(mean.alias("mean_log_price")).select(
+                F.lit(name).alias("feature"), F.col("point").cast("int").alias("point"), F.col(col).alias("x"), "mean_log_price"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0].unionByName(parts[1])
 
 
 class PipelineStages:
@@ -604,9 +610,9 @@ def model_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     before = models.predict_log(model, train, out="score_before").select("id", "score_before")
     # A new session re-reads the stored tables and loads codes and trees from storage only.
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = JavaMLReader(PipelineModel).session(fresh).load(path)
     rows = _training(fresh, base_dir)
-    after = models.predict_log(reloaded, rows, out="score_after").select("id", "score_after")
+    after = models.predict_log(reloaded, rows, out="score_after", refuse_unseen=True).select("id", "score_after")
     return before.join(after, "id")
 
 
@@ -619,11 +625,9 @@ def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_requests(model, requests: DataFrame) -> DataFrame:
     """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept)."""
-    scorable = F.col("age").isNotNull() & F.col("inches").isNotNull() & models.known_labels(model)
-    marked = requests.withColumn("scored", F.coalesce(scorable, F.lit(False)))
-    pred = models.predict_log(model, marked)
-    estimate = F.when(F.col("scored"), fields.pow10("log_prediction"))
-    out = pred.withColumn("estimate", estimate)
+    pred = models.predict_log(model, requests)
+    marked = pred.withColumn("scored", F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("known_labels"))
+    out = marked.withColumn("estimate", F.when(F.col("scored"), F.col("predicted_price")))
     return out.withColumns(models.verdict_columns(F.col("estimate"), F.col("price")))
 
 
@@ -646,7 +650,7 @@ def what_if_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """A fresh main model with codes fitted on training rows and requests together."""
-    train = _training(spark, base_dir).persist()
+    train = _training(spark, base_dir)
     reqs = _distinct_requests(spark, base_dir).filter(
         F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("breed").isNotNull() & F.col("gender").isNotNull() & F.col("color").isNotNull()
     )
@@ -664,10 +668,8 @@ def _scored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "price", "age", "inches", "color", "for_sale", "sold",
         F.col("gender_canonical").alias("gender"), F.col("breed_canonical").alias("breed"),
     )
-    scorable = rows.filter(F.col("age").isNotNull() & F.col("inches").isNotNull() & models.known_labels(model))
-    pred = models.predict_log(model, scorable)
-    est = fields.pow10("log_prediction")
-    return pred.withColumn("estimate", est).withColumns(models.verdict_columns(F.col("estimate"), F.col("price")))
+    pred = models.predict_log(model, rows.filter("age is not null and inches is not null")).filter("known_labels")
+    return pred.withColumnRenamed("predicted_price", "estimate").withColumns(models.verdict_columns(F.col("estimate"), F.col("price")))
 
 
 def score_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -726,7 +728,16 @@ def tfidf_weights(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     train = _training(spark, base_dir, ("description",)).select(
         "id", fields.description_lower("description").alias("description_lower")
     )
-    return features.tfidf_weights(train, t.vocab_terms, "id", "description_lower", k)
+    return features.weigh_terms(train, features.learn_rarity(train, t.vocab_terms, k=k)).select("id", "term", "weight")
+
+
+def holdout_text_weights(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """TF-IDF weights of held-out listings, with the terms and their rarity learned from training listings only."""
+    rows = _training(spark, base_dir, ("description",)).select(
+        "id", models.split_of(F.col("id")).alias("split"), fields.description_lower("description").alias("description_lower")
+    )
+    rarity = features.learn_rarity(rows.filter("split = 'train'"), _tables(spark, base_dir).vocab_terms, k=k)
+    return features.weigh_terms(rows.filter("split = 'test'"), rarity)
 
 
 def text_price_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -762,12 +773,12 @@ def price_by_breed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Binned joint counts of numeric feature pairs and histograms, per gender."""
-    return reports.pair_summary(_training(spark, base_dir).persist())
+    return reports.pair_summary(_training(spark, base_dir))
 
 
 def density_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel densities of age, height and log price per gender."""
-    return reports.density_by_group(_training(spark, base_dir).persist())
+    return reports.density_by_group(_training(spark, base_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -806,9 +817,8 @@ def monthly_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = listings.dedup_listings(t.raw_listings, ["breed", "breed_text", "price", "scraped_at"])
     grouped = lookups.breed_group(lookups.canonical_breed(kept, t.vocab_terms), t.breed_group_map)
     monthly = grouped.select(F.trunc(F.to_date("scraped_at"), "month").alias("month"), "breed_group", "price")
-    return stats.exact_median(monthly, ["month", "breed_group"], "price", "median_price").withColumnRenamed(
-        "n", "listings"
-    )
+    summary = stats.whole_number_summary(monthly, ["month", "breed_group"], "price")
+    return summary.select("month", "breed_group", F.col("n").alias("listings"), F.col("median").alias("median_price"))
 
 
 def ad_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

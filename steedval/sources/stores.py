@@ -75,9 +75,12 @@ class SeenSet:
             tail = stored.filter((F.col("version") > start) & (F.col("kind") == "delta"))
         return head.select("ad_id", "source", "seen_at").unionByName(tail.select("ad_id", "source", "seen_at"))
 
-    def _write(self, rows: DataFrame, kind: str) -> int:
+    def next_version(self) -> int:
         v = self.version()
-        nxt = 0 if v is None else v + 1
+        return 0 if v is None else v + 1
+
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        nxt = self.next_version()
         (
             rows.select("ad_id", "source", "seen_at")
             .withColumns({"version": F.lit(nxt), "kind": F.lit(kind)})

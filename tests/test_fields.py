@@ -191,11 +191,26 @@ def test_category_codes_and_round_trip(spark):
     df = spark.createDataFrame([("Stallion",), ("Gelding",), ("Mare",), (None,), ("Mare",)], "gender string")
     codes = {r["value"]: r["code"] for r in features.category_codes(df, ["gender"]).collect()}
     assert codes == {"Gelding": 0, "Mare": 1, "Stallion": 2}
-    labels = features.labels_by_column(features.category_codes(df, ["gender"]), ["gender"])["gender"]
-    back = df.select(features.decode_column(features.encode_column(F.col("gender"), labels), labels).alias("g")).collect()
-    assert [r["g"] for r in back] == ["Stallion", "Gelding", "Mare", None, "Mare"]
-    with pytest.raises(Exception):
-        spark.range(1).select(features.decode_column(F.lit(7), labels)).collect()
+    table = features.category_codes(df, ["gender"])
+    values = df.select(F.lit("gender").alias("column_name"), F.col("gender").alias("value"), "gender")
+    coded = features.encode_values(values, table)
+    back = features.decode_values(coded, table).collect()
+    assert len(back) == 5 and all(r["value"] == r["gender"] for r in back)
+    with pytest.raises(Exception, match="code out of range: 7"):
+        features.decode_values(coded.withColumn("code", F.lit(7)), table).collect()
+    with pytest.raises(Exception, match="unseen label: Mule"):
+        features.encode_values(values.withColumn("value", F.lit("Mule")), table).collect()
+
+
+def test_flags_and_stop_words_work_with_large_vocabularies(spark):
+    terms = [("skill", f"Trick {i:05}", i, None) for i in range(10_001)] + [("stopword", f"w{i}", i, None) for i in range(10_001)]
+    v = spark.createDataFrame(terms, "kind string, term string, priority int, canonical string")
+    df = spark.createDataFrame([(1, ["Trick 10000"], "w5 horse w10000")], "id long, skills array<string>, description string")
+    flagged = features.skill_flags(df, v, ["id"])
+    assert flagged.count() == 10_001 and [r["skill"] for r in flagged.filter("flag = 1").collect()] == ["Trick 10000"]
+    flags = features.with_skill_flags(df, v).first()["skill_flags"]
+    assert len(flags) == 10_001 and flags[-1] == 1 and sum(flags) == 1
+    assert features.learn_rarity(df, v, text="description").terms == ["horse"]
 
 
 def test_regression_metrics_worked_case(spark):

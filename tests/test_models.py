@@ -76,9 +76,14 @@ def test_codes_are_ordered_numbers_and_unseen_labels_are_flagged(spark):
     model = models.fit_price_model(rows, SMALL)
     labels = models.labels_of(model)
     assert labels["breed"] == ["Arab", "Draft", "Pony"]
-    probe = spark.createDataFrame([("Pony", "Mare", "Bay"), ("Zebra", "Mare", "Bay"), ("Pony", None, "Bay")], "breed string, gender string, color string")
-    flags = [r[0] for r in probe.select(models.known_labels(model)).collect()]
-    assert flags == [True, False, False]
+    probe = spark.createDataFrame(
+        [(5.0, 60.0, "Pony", "Mare", "Bay"), (5.0, 60.0, "Zebra", "Mare", "Bay"), (5.0, 60.0, "Pony", None, "Bay")],
+        "age double, inches double, breed string, gender string, color string",
+    )
+    assert [r["known_labels"] for r in models.predict_log(model, probe).collect()] == [True, False, False]
+    models.predict_log(model, probe.filter("breed = 'Pony'"), refuse_unseen=True).collect()
+    with pytest.raises(Exception, match="unseen breed: Zebra"):
+        models.predict_log(model, probe, refuse_unseen=True).collect()
     assert "features" in models.feature_pipeline(models.encoder_of(model)).transform(rows.limit(1)).columns
 
 
@@ -109,11 +114,11 @@ def test_out_of_fold_rows_come_from_other_folds(spark, tmp_path):
     assert mean["rmse"] == pytest.approx(sum(r["rmse"] for r in per_fold if r["fold"] != "mean") / 3)
 
 
-def test_exact_percentiles_bracket_path_matches_sorting(spark):
+def test_exact_percentiles_match_sorting(spark):
     rnd = random.Random(5)
     values = [(g, float(rnd.choice([1, 2, 2, 3]) if g == "tied" else round(rnd.gauss(0, 1), 3))) for g in ("a", "tied") for _ in range(3000)]
     df = spark.createDataFrame(values, "g string, v double")
-    got = {r["g"]: r for r in stats.exact_percentiles(df, ["g"], "v", [0.5, 0.05, 0.95], ["m", "lo", "hi"], accuracy=100).collect()}
+    got = {r["g"]: r for r in stats.exact_percentiles(df, ["g"], "v", [0.5, 0.05, 0.95], ["m", "lo", "hi"]).collect()}
     for g in ("a", "tied"):
         xs = [v for gg, v in values if gg == g]
         for name, q in (("m", 0.5), ("lo", 0.05), ("hi", 0.95)):
@@ -123,16 +128,28 @@ def test_exact_percentiles_bracket_path_matches_sorting(spark):
 def test_rank_within_matches_window(spark):
     rnd = random.Random(9)
     df = spark.createDataFrame([(rnd.choice("ab"), rnd.randint(0, 40), i) for i in range(2000)], "g string, v long, i long")
-    got = stats.rank_within(df, ["g"], "v", ascending=False, tiebreak=["i"], buckets=8, accuracy=50)
+    got = stats.rank_within(df, ["g"], "v", ascending=False, tiebreak=["i"])
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), "i")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_brackets_and_buckets_stay_bounded_for_huge_groups():
-    # a group of 10^12 rows: the bracket holds about 6n/accuracy values
-    n = 10**12
-    acc = stats.accuracy_for(n)
-    assert 6 * n / acc <= stats.MAX_BRACKET_VALUES
-    assert stats.accuracy_for(1000) == stats.ACCURACY
-    buckets = min(stats.MAX_BUCKETS, max(stats.RANK_BUCKETS, math.ceil(10**11 / stats.MAX_BUCKET_ROWS)))
-    assert 10**11 / buckets <= stats.MAX_BUCKET_ROWS
+def test_value_ranges_keep_order_and_split_large_groups(spark):
+    values = [-1e12, -3.5, -1e-3, 0.0, 1e-6, 0.5, 1.0, 1.002, 7.0, 1e9, 1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ranges = [r[0] for r in df.select(stats.value_range(F.col("v"))).collect()]
+    assert ranges == sorted(ranges)
+    # ids 1..10^6 of one source: no range holds more than about a thousandth of them
+    widest = spark.range(1, 1_000_001).groupBy(stats.value_range(F.col("id"))).count().agg(F.max("count")).first()[0]
+    assert widest <= 1_100
+
+
+def test_whole_number_summary_matches_sorting_in_three_shuffles(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice("abc"), rnd.choice([None, *range(1, 30)])) for _ in range(1000)] + [("one", 5)]
+    found = stats.whole_number_summary(spark.createDataFrame(rows, "g string, v long"), ["g"], "v")
+    for r in found.collect():
+        xs = [v for g, v in rows if g == r["g"] and v is not None]
+        assert (r["n"], r["min"], r["max"]) == (len(xs), min(xs), max(xs))
+        assert r["median"] == stats.percentile_expected(xs, 0.5) and r["mean"] == pytest.approx(sum(xs) / len(xs))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange ") <= 2 and "Join" not in plan
