@@ -263,3 +263,49 @@ def predicted_vs_actual(oof: DataFrame, low: float = 200.0, high: float = 500_00
         .groupBy("actual_bin", "predicted_bin")
         .agg(F.count("*").alias("listings"))
     )
+
+
+def advice_pages(curves: DataFrame) -> DataFrame:
+    """Summary, deal line, horse details and price curves per request.
+
+    ``curves`` holds the priced what-if scenarios: ``request_id, axis, age, gender, inches, breed, color``, the
+    request's asking ``price`` and ``predicted_price``.
+    """
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("axis") == "base", F.col(column))).alias(column)
+
+    def curve(axis: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("axis") == axis, F.struct(F.col(axis).alias("at"), "predicted_price")))).alias(f"{axis}_curve")
+
+    features = ("price", "predicted_price", "age", "gender", "inches", "breed", "color")
+    rows = curves.groupBy("request_id").agg(*map(own, features), *map(curve, ("age", "gender", "inches")))
+    estimate, price = F.col("predicted_price"), F.col("price")
+    good = estimate >= price
+    dollars = lambda amount: F.concat(F.lit("$"), F.floor(amount).cast("long").cast("string"))
+    gap = dollars(F.abs(estimate - price))
+    summary = F.concat(F.lit("Estimated price "), dollars(estimate), F.lit(", "), gap, F.when(good, " more").otherwise(" less"), F.lit(" than asking price"))
+    deal = F.concat(
+        F.when(good, "Good deal ").otherwise("Bad deal "), gap, F.when(good, " predicted savings").otherwise(" predicted loss"),
+        F.lit(" with a "), dollars(price), F.lit(" asking price"),
+    )
+    asked = price.isNotNull() & ~F.isnan(price.cast("double"))
+    details = F.array(
+        F.format_string("Age: %.1f years", F.col("age").cast("double")),
+        F.concat(F.lit("Breed: "), "breed"),
+        F.format_string("Height: %.1f in.", F.col("inches").cast("double")),
+        F.concat(F.lit("Gender: "), "gender"),
+        F.concat(F.lit("Color: "), "color"),
+    )
+    return rows.select(
+        "request_id",
+        "price",
+        estimate.alias("estimate"),
+        F.when(asked, summary).alias("summary"),
+        F.when(asked, deal).alias("deal"),
+        details.alias("details"),
+        F.col("age_curve.predicted_price").alias("age_curve"),
+        F.col("gender_curve.predicted_price").alias("gender_curve"),
+        F.col("inches_curve.at").alias("heights"),
+        F.col("inches_curve.predicted_price").alias("height_curve"),
+    )

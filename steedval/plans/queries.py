@@ -12,10 +12,11 @@ run starts a folder of its own.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import JavaMLReader
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
@@ -422,10 +423,19 @@ def _train_split(spark: SparkSession, base_dir: str, test_fraction: float = 0.10
     return train.withColumn("split", models.split_of(F.col("id"), test_fraction, seed))
 
 
-def _train_folds(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    rows = _train_split(spark, base_dir).filter(F.col("split") == "train")
-    folds = models.assign_folds(rows.select("id"), k)
-    return rows.join(folds, "id")
+def _folded(training: DataFrame, k: int = 3) -> DataFrame:
+    """The train split of ``training`` with its folds."""
+    rows = training.filter(models.split_of(F.col("id")) == "train")
+    return rows.join(models.assign_folds(rows.select("id"), k), "id")
+
+
+def _with_skills(spark: SparkSession, base_dir: str) -> tuple[DataFrame, models.Preset]:
+    """Training rows with one 0/1 column per vocabulary skill, and the main preset that learns from them too."""
+    skills = features.terms_of(_tables(spark, base_dir).vocab_terms, "skill")
+    names = features.flag_names("skill_", skills)
+    text = fields.skills_text("skills")
+    rows = _training(spark, base_dir, ("skills",)).withColumns({n: features.contains_flag(text, s) for n, s in zip(names, skills)})
+    return rows.drop("skills"), replace(models.PRESETS["main"], name="all_features", features=(*models.FEATURES, *names))
 
 
 def _data_key(spark: SparkSession, base_dir: str) -> str:
@@ -439,7 +449,7 @@ def _full_model(spark: SparkSession, base_dir: str, preset: str = "main", refit:
 
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
-    return _stored_oof(_train_folds(spark, base_dir, k), preset, k, _data_key(spark, base_dir))
+    return _stored_oof(_folded(_training(spark, base_dir), k), preset, k, _data_key(spark, base_dir))
 
 
 def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key: str | None) -> DataFrame:
@@ -454,11 +464,15 @@ def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key
         rows.unpersist()
 
 
-def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
-    checkpoint_dir(spark)
+def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main"):
     rows = _train_split(spark, base_dir)
     train = rows.filter(F.col("split") == "train")
-    model = models.fit_cached(_store(spark), train, preset, subset="train", data_key=_data_key(spark, base_dir))
+    return rows, models.fit_cached(_store(spark), train, preset, subset="train", data_key=_data_key(spark, base_dir))
+
+
+def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
+    checkpoint_dir(spark)
+    rows, model = _holdout_model(spark, base_dir, preset)
     return models.predict_log(model, rows.filter(F.col("split") == "test"), preset).checkpoint()
 
 
@@ -494,6 +508,30 @@ def cross_validate_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _cv_report(spark, base_dir, "forest")
 
 
+def cross_validate_all_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same cross-validation with every skill flag as a further feature; also stores such a model of all rows."""
+    rows, preset = _with_skills(spark, base_dir)
+    key = models.fingerprint(rows, models.training_columns(preset))
+    models.fit_cached(_store(spark), rows, preset, "all", data_key=key)
+    return models.with_mean_row(models.regression_metrics(_stored_oof(_folded(rows), preset, 3, key), ["fold"]))
+
+
+def model_store_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored fit with its training rows and time, and whether today's tables still give the same rows.
+
+    The main model of all rows and that of the train split are fitted first if they are missing.
+    """
+    _full_model(spark, base_dir)
+    _holdout_model(spark, base_dir)
+    today = []
+    for rows, preset in ((_training(spark, base_dir), models.PRESETS["main"]), _with_skills(spark, base_dir)):
+        folded = _folded(rows)
+        subsets = {"all": rows, "train": folded} | {f"cv3f{i}": folded.filter(F.col("fold") != i) for i in range(3)}
+        today += [f"{name} {models.fingerprint(part, models.training_columns(preset))}" for name, part in subsets.items()]
+    current = F.concat_ws(" ", "subset", "training_hash").isin(today)
+    return _store(spark).fits(spark).withColumn("current", current)
+
+
 def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cross-validated errors of every preset on the same folds."""
     names = ["main", "exploratory", "defaults", "forest"]
@@ -623,12 +661,15 @@ def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tables(spark, base_dir).valuation_requests.distinct()  # rows sharing a request_id are copies
 
 
-def score_requests(model, requests: DataFrame) -> DataFrame:
-    """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept)."""
+def score_requests(model, requests: DataFrame, price: Column | None = None) -> DataFrame:
+    """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept).
+
+    ``price`` is what the estimate is held against, the column ``price`` unless given.
+    """
     pred = models.predict_log(model, requests)
     marked = pred.withColumn("scored", F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("known_labels"))
     out = marked.withColumn("estimate", F.when(F.col("scored"), F.col("predicted_price")))
-    return out.withColumns(models.verdict_columns(F.col("estimate"), F.col("price")))
+    return out.withColumns(models.verdict_columns(F.col("estimate"), F.col("price") if price is None else price))
 
 
 def value_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -648,6 +689,30 @@ def what_if_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred.select("request_id", "axis", "age", "gender", "inches", fields.pow10("log_prediction").alias("estimate"))
 
 
+def valuation_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All texts and price curves of the advice page, one row per scored request."""
+    _, model = _full_model(spark, base_dir)
+    scored = score_requests(model, _distinct_requests(spark, base_dir)).filter("scored")
+    scenarios = models.what_if_scenarios(scored.select("request_id", "price", "age", "gender", "inches", "breed", "color"))
+    return reports.advice_pages(models.predict_log(model, scenarios))
+
+
+def value_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ads that are in no listing batch yet, priced from their latest readable page, with a deal verdict."""
+    t = _tables(spark, base_dir)
+    _, model = _full_model(spark, base_dir)
+    stored = t.raw_listings.select(F.col("id").alias("ad_id")).filter("ad_id is not null").distinct()
+    fetched = pages.parsed_listings(t.ad_pages).join(stored, "ad_id", "left_anti")
+    page = F.struct("page_id", "price", "age", "color", "breed", "breed_text", "gender", "height", "for_sale", "sold")
+    latest = fetched.groupBy("ad_id").agg(F.max_by(page, F.struct("fetched_at", "page_id")).alias("page")).select("ad_id", "page.*")
+    rows = listings.with_canonical_fields(latest, t.vocab_terms).select(
+        "ad_id", "page_id", F.col("breed_canonical").alias("breed"), F.col("gender_canonical").alias("gender"), "color", "age", "inches",
+        F.coalesce(F.col("for_sale") & ~F.col("sold"), F.lit(False)).alias("on_offer"), F.col("price").cast("long").alias("price"),
+    )
+    priced = score_requests(model, rows, F.when(F.col("price") > 0, F.col("price")))
+    return priced.select(*rows.columns, "scored", "estimate", "verdict", "difference")
+
+
 def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """A fresh main model with codes fitted on training rows and requests together."""
     train = _training(spark, base_dir)
