@@ -69,7 +69,8 @@ def contains_flag(text: Column, term: str | Column) -> Column:
 
 def flags_long(df: DataFrame, key: Sequence[str], text: Column, terms: Column, name: str) -> DataFrame:
     """One row per input row and term: ``(key..., name, flag)`` with flag 1 when text contains the term."""
-    paired = df.select(*key, text.alias("__text"), F.explode(terms).alias(name))
+    texts = df.select(*key, text.alias("__text"))  # built once per row, before it is paired with every term
+    paired = texts.select(*key, "__text", F.explode(terms).alias(name))
     return paired.select(*key, name, contains_flag(F.col("__text"), F.col(name)).alias("flag"))
 
 

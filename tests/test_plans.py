@@ -54,8 +54,11 @@ def test_page_tokenizer_is_the_only_python_step(spark, sf001):
 
 def test_flags_need_one_shuffle_and_no_join(spark, sf001):
     plan = plan_of(queries.keyword_flags(spark, sf001), "simple")
-    assert plan.count("Exchange") == 1  # the (source, row_no) deduplication
+    # lines of the vocabulary's own subquery hang on a colon
+    listings = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in listings) == 1  # the (source, row_no) deduplication
     assert "Join" not in plan and "SortAggregate" not in plan
+    assert sum("lower(" in line for line in listings) >= 1 and "lower(" not in listings[2]  # once per row, not per term
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
