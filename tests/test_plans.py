@@ -58,7 +58,8 @@ def test_flags_need_one_shuffle_and_no_join(spark, sf001):
     listings = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
     assert sum("Exchange" in line for line in listings) == 1  # the (source, row_no) deduplication
     assert "Join" not in plan and "SortAggregate" not in plan
-    assert sum("lower(" in line for line in listings) >= 1 and "lower(" not in listings[2]  # once per row, not per term
+    matching = [line for line in listings if "instr(" in line]
+    assert matching and not any("lower(" in line for line in matching)  # text is lower-cased per row, not per term
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
