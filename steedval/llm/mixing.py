@@ -1,161 +1,163 @@
 """Mixing a corpus to target weights with soft domain membership.
 
 A word classifier, trained on labelled documents, gives every document its probabilities of belonging to each domain.
-Then each document gets a rate, how many copies of it to expect in the mix, such that the expected tokens per domain
-match the targets.  The rates solve a least-squares problem by projected gradient steps: each round sums the expected
-tokens per domain over all documents and moves every rate against its share of the error, keeping it between zero and
-the most copies allowed.  All work on documents is built-in expressions and aggregates; only one sum per domain
-reaches the driver.
+Then each domain gets a factor, and a document's rate, how many copies of it to expect in the mix, is the mean of the
+factors weighted by its probabilities.  The expected tokens per domain are linear in the factors, so one pass over the
+documents gives the small system of equations whose solution meets the targets.  Scarce domains are repeated; documents
+of the others are not left out for them.  All work on documents is built-in expressions and aggregates.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steedval.llm.columns import let, words_of
-from steedval.session import checkpoint_dir
+from steedval.llm.samples import texts_per_label
+from steedval.session import new_run_dir
 
-#: Labelled documents the classifier is trained on, about; chosen by a hash of their text.
+#: Labelled documents the classifier is trained on, about.
 TRAINING_ROWS = 5_000
-#: Words the classifier looks at: those most used per labelled document of any domain.
-VOCABULARY = 60
-ROUNDS = 60
-#: The mix takes this part of what the scarcest domain could supply, since its tokens also lie in mixed documents.
-SUPPLY = 0.95
-#: The largest error of a domain's share at which the fit stops.
-TOLERANCE = 0.0005
+#: All words of the training documents count.  They are told apart by a hash with so many values.
+BUCKETS = 1 << 17
+#: The part of a word's frequency in each domain that comes from all domains.
+SHARED = 0.02
+#: Passes over the factors when the equations are solved, and the change at which they are.
+ROUNDS, TOLERANCE = 10_000, 1e-10
 
 
 class Classifier(NamedTuple):
-    """Log-probabilities per domain: before any word is seen, and of each word."""
+    """Log-probabilities per domain: before any word is seen, and of each word by its bucket.
+
+    ``words`` has one row with one array; buckets without a known word are null.
+    """
 
     domains: tuple[str, ...]
     prior: list[float]
-    words: dict[str, list[float]]
+    words: DataFrame
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
 def fit_classifier(labelled: DataFrame, domains: tuple[str, ...]) -> Classifier:
-    """Train a naive Bayes classifier on ``labelled (text, domain)``; rows with other domains or null text are left out.
+    """Train a naive Bayes classifier on ``labelled (text, domain)``; rows with other domains or without words are left out.
 
-    Without usable rows every domain is equally likely for every document.
+    No document belongs to a domain without usable rows.  If none has any, all are equally likely for every document.
     """
-    known = labelled.filter(F.col("domain").isin(*domains) & F.col("text").isNotNull()).select("text", "domain")
-    share = TRAINING_ROWS / max(known.count(), 1)
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    docs = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
-    size = [docs.get(d, 0) for d in domains]
-    counts = [F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)]
-    use = reduce(add, (F.col(f"n{k}") / max(n, 1) for k, n in enumerate(size)))
-    words = sample.select("domain", F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(*counts)
-    top = [(r[0], r[1:]) for r in words.orderBy(use.desc(), "word").limit(VOCABULARY).collect()]
-    totals = [sum(n[k] for _, n in top) + len(top) for k in range(len(domains))]
-    return Classifier(
-        domains,
-        [math.log((n + 1) / (sum(size) + len(size))) for n in size],
-        {word: [math.log((n[k] + 1) / totals[k]) for k in range(len(domains))] for word, n in top},
-    )
-
-
-def posteriors(words: Column, classifier: Classifier) -> Column:
-    """The probabilities of the domains, in their order, given the words of a document."""
-    prior = F.array(*map(F.lit, classifier.prior))
-    if classifier.words:
-        table = F.create_map(*(F.lit(x) for word, logs in classifier.words.items() for x in (word, logs)))
-        known = F.filter(words, lambda w: w.isin(*classifier.words))
-        logs = F.aggregate(known, prior, lambda so_far, w: F.zip_with(so_far, table[w], lambda a, b: a + b))
-    else:
-        logs = prior
+    known = labelled.filter(F.col("domain").isin(*domains) & (F.size(words_of(F.col("text"))) > 0)).select("text", "domain")
+    sample, rows = texts_per_label(known, "domain", TRAINING_ROWS)
+    counts = [F.count_if(F.col("domain") == d).cast("double").alias(f"n{k}") for k, d in enumerate(domains)]
+    words = sample.select("domain", F.explode(words_of(F.lower("text"))).alias("word"))
+    found = words.groupBy(_bucket(F.col("word")).alias("bucket")).agg(*counts).toArrow()
+    used = np.stack([found[f"n{k}"].to_numpy() for k in range(len(domains))], axis=1)
+    totals = used.sum(axis=0)
+    own = used / np.maximum(totals, 1)
+    overall = own.sum(axis=1, keepdims=True) / max((totals > 0).sum(), 1)
+    table: list[list[float] | None] = [None] * BUCKETS
+    for bucket, logs in zip(found["bucket"].to_pylist(), np.log((1 - SHARED) * own + SHARED * overall).tolist()):
+        table[bucket] = logs
+    stored = pa.table({"logs": pa.array([table], pa.list_(pa.list_(pa.float64())))})
+    prior = [math.log(rows[d]) if d in rows else -math.inf if rows else 0.0 for d in domains]
+    return Classifier(domains, prior, labelled.sparkSession.createDataFrame(stored))
+
+
+def posteriors(words: Column, table: Column, prior: list[float]) -> Column:
+    """The probabilities of the domains, in their order, given a document's lower-cased words and a classifier's numbers."""
+
+    def read(so_far: Column, word: Column) -> Column:
+        return F.coalesce(F.zip_with(so_far, F.get(table, _bucket(word)), lambda a, b: a + b), so_far)
+
+    logs = F.aggregate(words, F.array(*map(F.lit, prior)), read)
     shares = let(logs, lambda all_: let(F.array_max(all_), lambda most: F.transform(all_, lambda x: F.exp(x - most))))
     return let(shares, lambda s: let(F.aggregate(s, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(s, lambda x: x / total)))
 
 
-def rate(membership: Column, steps: list[list[float]], most: float) -> Column:
-    """A document's rate after the given gradient steps, each one number per domain."""
-    if not steps:
-        return F.lit(1.0)
-    # One fold over a literal: the plan's shape, and so its compiled code, stays the same in every round.
-    terms = F.array(*(F.array(*map(F.lit, step)) for step in steps))
-
-    def moved(found: Column, step: Column) -> Column:
-        shares = F.zip_with(membership, step, lambda p, s: p * s)
-        return F.least(F.greatest(found - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)), F.lit(float(most)))
-
-    return F.aggregate(terms, F.lit(1.0), moved)
+def rate(membership: Column, factors: list[float]) -> Column:
+    """A document's rate: the mean of the domains' factors, weighted by its probabilities."""
+    parts = F.zip_with(membership, F.array(*map(F.lit, factors)), lambda p, f: p * f)
+    return F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
 
 
 def copies(found: Column, key: Column) -> Column:
     """Whole copies to take: the rate rounded up or down by a hash of ``key``, so that totals match in expectation."""
     draw = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return (F.floor(found) + F.when(draw < found - F.floor(found), 1).otherwise(0)).cast("int")
-
+    exact = F.round(found, 9)  # sums of probabilities miss one by a little
+    return (F.floor(exact) + F.when(draw < exact - F.floor(exact), 1).otherwise(0)).cast("int")
 
-def fit_rates(weighed: DataFrame, weights: list[float], most: float) -> list[list[float]]:
-    """Gradient steps that bring ``weighed (n_tokens, membership)`` to the target weights.
 
-    The mix is about as large as the scarcest domain allows with ``most`` copies of its documents.  A step divides each
-    domain's error by its tokens, which is small enough for the squared error to fall in every round.
-    """
-
-    def totals(found: Column) -> list[float]:
-        sums = weighed.agg(*(F.sum(found * F.col("n_tokens") * F.get("membership", k)) for k in range(len(weights)))).first()
-        return [s or 0.0 for s in sums]
-
-    there = totals(F.lit(1.0))
-    wanted = SUPPLY * min((most * t / w for t, w in zip(there, weights) if w and t), default=0.0)
-    steps: list[list[float]] = []
-    now = there
+def solved(shared: np.ndarray, wanted: np.ndarray, least: float) -> np.ndarray:
+    """Factors of at least ``least`` with ``shared @ factors`` equal to ``wanted``, or as near as they allow."""
+    factors = np.ones(len(wanted))
     for _ in range(ROUNDS):
-        errors = [n - w * wanted if t else 0.0 for n, w, t in zip(now, weights, there)]
-        if max(map(abs, errors)) <= TOLERANCE * wanted:
+        before = factors.copy()
+        for k in range(len(wanted)):
+            factors[k] = max(least, factors[k] + (wanted[k] - shared[k] @ factors) / shared[k, k])
+        if np.abs(factors - before).max() <= TOLERANCE * factors.max():
             break
-        steps.append([e / t if t else 0.0 for e, t in zip(errors, there)])
-        now = totals(rate(F.col("membership"), steps, most))
-    return steps
+    return factors
 
 
-class Mix(NamedTuple):
-    """A fitted mix; ``weighed`` holds every document's tokens and domain probabilities."""
+def fit_factors(weighed: DataFrame, weights: list[float], most: float) -> list[float]:
+    """One factor per domain that brings ``weighed (n_tokens, membership)`` to the target weights.
 
-    weighed: DataFrame
-    classifier: Classifier
-    steps: list[list[float]]
-    most: float
+    The mix is as large as it must be to hold every document at least once.  Where that takes more than ``most`` copies
+    of a document, the whole mix is made smaller instead.  Domains that no document most likely belongs to do not count.
+    """
+    size = range(len(weights))
+    p = [F.get("membership", k) for k in size]
+    sums = [F.sum(F.col("n_tokens") * p[j] * p[k]) for j in size for k in size]
+    row = weighed.filter("n_tokens > 0").agg(*sums, *(F.max(x) for x in p)).first()
+    shared = np.array([x or 0.0 for x in row[: len(weights) ** 2]]).reshape(len(weights), -1)
+    there = [k for k in size if weights[k] > 0 and (row[len(weights) ** 2 + k] or 0.0) >= 1 / len(weights)]
+    factors = np.array([1.0 if w > 0 else 0.0 for w in weights])
+    if there:
+        own, share = shared[np.ix_(there, there)], np.array([weights[k] for k in there])
+        wanted = share * (own.sum(axis=1) / share).max()
+        found = solved(own, wanted, 1.0)
+        if found.max() > most:
+            found = solved(own, wanted, 0.0)
+            found *= most / found.max()
+        factors[there] = found
+    return np.minimum(factors, most).tolist()
+
+
+def _weighed(docs: DataFrame, classifier: Classifier, *columns: Column) -> DataFrame:
+    """The given columns of ``docs`` with every document's ``n_tokens``, counted as words, and ``membership``."""
+    names = [f"c{i}" for i in range(len(columns))]
+    # The optimizer moves the subquery to its one use, so that rows do not carry the table.
+    given = docs.select(*(c.alias(n) for c, n in zip(columns, names)), words_of(F.lower(docs["text"])).alias("words"), classifier.words.scalar().alias("table"))
+    found = let(F.col("words"), lambda w: F.struct(F.size(w).cast("bigint").alias("n_tokens"), posteriors(w, F.col("table"), classifier.prior).alias("membership")))
+    return given.select(*names, found.alias("found")).select(*names, "found.n_tokens", "found.membership")
 
 
-def fit_mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> Mix:
-    """Fit the rates of ``docs`` to ``targets``, token weights per domain that are scaled to a sum of one.
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> DataFrame:
+    """One row per document: ``doc_id, source, n_tokens, domains`` (probability per domain), ``rate`` and ``copies``.
 
-    Tokens are counted as words.  Domains without any tokens keep their target unmet.
+    ``targets`` are token weights per domain, in any unit.  Domains without documents keep their target unmet, and the
+    others share the mix in proportion.
     """
-    checkpoint_dir(docs.sparkSession)
     classifier = fit_classifier(labelled, tuple(targets))
-    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
-    weighed = docs.select(
-        "doc_id",
-        source.alias("source"),
-        F.inline(F.array(let(words_of(docs["text"]), lambda w: F.struct(F.size(w).cast("bigint").alias("n_tokens"), posteriors(w, classifier).alias("membership"))))),
-    ).checkpoint()
-    total = sum(targets.values())
-    return Mix(weighed, classifier, fit_rates(weighed, [w / total for w in targets.values()], most_copies), most_copies)
+    source = docs["source"] if "source" in docs.columns else F.lit(None).cast("string")
+    folder = new_run_dir(docs.sparkSession, "mixing")
+    _weighed(docs, classifier, docs["doc_id"], source).toDF("doc_id", "source", "n_tokens", "membership").write.parquet(folder)
+    weighed = docs.sparkSession.read.parquet(folder)
+    rated = weighed.withColumn("rate", rate(F.col("membership"), fit_factors(weighed, list(targets.values()), most_copies)))
+    domains = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "membership")
+    return rated.select("doc_id", "source", "n_tokens", domains.alias("domains"), "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> DataFrame:
-    """One row per document: ``doc_id, source, n_tokens, domains`` (probability per domain), ``rate`` and ``copies``."""
-    mix = fit_mix(docs, labelled, targets, most_copies)
-    names = F.array(*map(F.lit, mix.classifier.domains))
-    rated = mix.weighed.withColumn("rate", rate(F.col("membership"), mix.steps, most_copies))
-    return rated.select("doc_id", "source", "n_tokens", F.map_from_arrays(names, "membership").alias("domains"), "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
-
-
-def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """The rows of ``docs`` drawn for the mix, each at most once, with all their columns."""
-    mix = fit_mix(docs, labelled, targets)
-    drawn = copies(rate(posteriors(words_of(docs["text"]), mix.classifier), mix.steps, mix.most), docs["doc_id"])
-    return docs.filter(drawn > 0)
+def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> DataFrame:
+    """The rows of ``docs`` drawn for the mix, with all their columns, each as often as it was drawn."""
+    classifier = fit_classifier(labelled, tuple(targets))
+    factors = fit_factors(_weighed(docs, classifier), list(targets.values()), most_copies)
+    weighed = _weighed(docs, classifier, F.struct(*docs.columns)).toDF("doc", "n_tokens", "membership")
+    drawn = copies(rate(F.col("membership"), factors), F.col("doc.doc_id"))
+    return weighed.select("doc", F.explode(F.array_repeat(F.lit(0), drawn)).alias("copy")).select("doc.*")

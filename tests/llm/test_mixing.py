@@ -39,3 +39,12 @@ def test_odd_rows_and_no_labels(spark):
     found = mixing_rates(docs, docs.selectExpr("text", "cast(null as string) as domain"), {"en": 1, "de": 1}).collect()
     assert len(found) == 4 and all(r["domains"] == {"en": 0.5, "de": 0.5} for r in found)
     assert mixing_rates(docs.limit(0), docs.selectExpr("text", "lang as domain"), {"en": 1}).count() == 0
+
+
+def test_rare_words_and_capitals_tell_the_domain(spark):
+    made_up = {"en": "ab", "de": "xy"}  # every document has its own few words out of 400 per language
+    rows = [(i, " ".join(f"{made_up[d]}{(7 * i + k * k) % 400}" for k in range(6)), d, None, None) for i, d in enumerate(["en", "de"] * 1000)]
+    docs = table(spark, [(i, t.upper() if i % 3 == 0 else t, d, s, r) for i, t, d, s, r in rows])
+    labelled = table(spark, rows).selectExpr("text", "lang as domain")
+    found = mixing_rates(docs, labelled, {"en": 1, "de": 1}).collect()
+    assert all(r["domains"][rows[r["doc_id"]][2]] > 0.9 for r in found)
