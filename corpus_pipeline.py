@@ -6,6 +6,8 @@ documents of the next stage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Draw documents so that the languages hold their wanted shares of all tokens."""
-    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_WEIGHTS)
+    """Repeat documents of scarce languages so that all languages hold their wanted shares of all tokens."""
+    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_WEIGHTS, most_copies=math.inf)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

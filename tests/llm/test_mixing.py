@@ -1,5 +1,8 @@
 """Mixing rates: expected domain totals meet the targets, and odd input keeps defined results."""
 
+import math
+from collections import Counter
+
 import pytest
 
 from steedval.llm.mixing import mixed, mixing_rates
@@ -41,6 +44,17 @@ def test_odd_rows_and_no_labels(spark):
     assert mixing_rates(docs.limit(0), docs.selectExpr("text", "lang as domain"), {"en": 1}).count() == 0
 
 
+def test_scarce_domains_are_repeated_and_no_document_is_left_out(spark):
+    share = {"en": 700, "de": 290, "fr": 10}
+    docs = table(spark, [(i, f"{SAID[d]} {i}", d, "s", "x") for i, d in enumerate(d for d, n in share.items() for _ in range(n))])
+    targets = {"en": 0.5, "de": 0.2, "fr": 0.1, "es": 0.2}  # no document is Spanish
+    kept = Counter((r["doc_id"], r["lang"], len(r["text"].split())) for r in mixed(docs, docs.selectExpr("text", "lang as domain"), targets, math.inf).collect())
+    assert len(kept) == 1000
+    tokens = {d: sum(n * size for (_, lang, size), n in kept.items() if lang == d) for d in share}
+    for domain in share:
+        assert tokens[domain] / sum(tokens.values()) == pytest.approx(targets[domain] / 0.8, abs=0.02)
+
+
 def test_rare_words_and_capitals_tell_the_domain(spark):
     made_up = {"en": "ab", "de": "xy"}  # every document has its own few words out of 400 per language
     rows = [(i, " ".join(f"{made_up[d]}{(7 * i + k * k) % 400}" for k in range(6)), d, None, None) for i, d in enumerate(["en", "de"] * 1000)]
