@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steedval.llm.columns import words_of
+from steedval.llm.samples import drawn_per_label, texts_per_label
+from steedval.session import new_run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers need no installed package
 
-#: Labelled documents whose words are used for training, about, and words taken from them; chosen by hashes.
+#: Labelled documents whose words are used for training, about, and words taken from them; chosen by hashes per language.
 TRAINING_ROWS = 4_000
 TRAINING_WORDS = 60_000
 HIDDEN = 16
@@ -177,14 +179,20 @@ def predict(docs: DataFrame, network: Network | None) -> DataFrame:
 
 
 def fit(labelled: DataFrame) -> Network | None:
-    """Train on ``labelled (text, lang)``; rows without text or language are left out.  None without any words."""
+    """Train on ``labelled (text, lang)``; rows without text or language are left out.  None without any words.
+
+    Every language gives an equal part of the training texts and words, or all it has, so rare ones are learned too.
+    """
     known = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    share = TRAINING_ROWS / max(known.count(), 1)
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    folder = new_run_dir(labelled.sparkSession, "language-sample")
+    texts_per_label(known, "lang", TRAINING_ROWS)[0].write.parquet(folder)
     spread = F.xxhash64("text", "place")
-    words = sample.select("text", "lang", F.posexplode(words_of(F.col("text"))).alias("place", "word")).select("lang", "word", spread.alias("spread"))
-    rows = words.orderBy("spread", "lang", "word").limit(TRAINING_WORDS).toArrow()
-    pairs = [(w.encode(), lang) for some, lang in zip(letters(rows["word"].combine_chunks()).to_pylist(), rows["lang"].to_pylist()) for w in some if w]
+    sample = labelled.sparkSession.read.parquet(folder).select("text", "lang", F.posexplode(words_of(F.col("text"))).alias("place", "word"))
+    words = sample.select("lang", "word", spread.alias("spread"))
+    sizes = {r["lang"]: r["count"] for r in words.groupBy("lang").count().collect()}
+    drawn = drawn_per_label(words, "lang", F.col("spread"), sizes, TRAINING_WORDS).select("spread", "lang", "word")
+    rows = drawn.toArrow().sort_by([(name, "ascending") for name in drawn.columns]).combine_chunks()
+    pairs = [(w.encode(), lang) for some, lang in zip(letters(pa.concat_arrays(rows["word"].chunks) if rows.num_rows else pa.array([], pa.string())).to_pylist(), rows["lang"].to_pylist()) for w in some if w]
     if not pairs:
         return None
     languages = tuple(sorted({lang for _, lang in pairs}))

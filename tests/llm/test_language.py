@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from steedval.llm import language as module
 from steedval.llm.language import _gradients, _padded, fit, predict
 
 SYLLABLES = {"aa": "ka lo mi tu ra".split(), "bb": "sch ung ich ver ein".split(), "cc": "çao ñez été où gué".split()}
@@ -43,6 +44,18 @@ def test_held_out_documents_and_odd_texts(spark):
     assert all(lang in SYLLABLES and 0 <= score <= 1 for i, lang, score in found if i not in (1000, 1001, 1002))
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(module, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(module, "TRAINING_WORDS", 1_500)
+    rng = random.Random(3)
+    rows = [(text(lang, rng, 20), lang) for lang, n in {"aa": 2000, "bb": 2000, "cc": 8}.items() for _ in range(n)]
+    network = fit(spark.createDataFrame(rows + [(rows[0][0], "aa")] * 3000, "text string, lang string"))
+    assert network.languages == ("aa", "bb", "cc")
+    asked = [(i, text(lang, rng, 30), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
+    found = predict(spark.createDataFrame(asked, "doc_id long, text string, lang string"), network).collect()
+    assert sum(r["lang_pred"] == asked[r["doc_id"]][2] for r in found) >= 57
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit(empty) is None
