@@ -8,10 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steedval.llm import embeddings, language, mixing, packing, quality, records, simhash, toxicity, url_filter
+from steedval.llm import embeddings, language, mixing, packing, quality, records, search, simhash, toxicity, url_filter, warc
 from steedval.llm import personal_data as pii
 from steedval.llm.tokens import Vocabulary
-from steedval.session import new_run_dir
+from steedval.session import checkpoint_dir, new_run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,26 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     network = language.fit(docs.filter(_remainder(4) != 2))
     return language.predict(docs, network).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match the text of each benchmark item best."""
+    return search.ranked(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=50)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and return what each page's record holds.
+
+    Revisits take size and digest of their payload from the record that they refer to.
+    """
+    checkpoint_dir(spark)
+    pages = _table(spark, base_dir, "pages")
+    stored = warc.read_archives(warc.write_archives(pages, new_run_dir(spark, "archives")))
+    page_id = F.col("page_id").cast(pages.schema["page_id"].dataType).alias("page_id")
+    digests = (F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    read = stored.select("record_id", page_id, F.col("type").alias("record_type"), "refers_to", *digests).checkpoint()
+    responses = read.filter("record_type = 'response'")
+    shown = responses.select("page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to"))
+    origin = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("origin_id"), "payload_bytes", "payload_digest")
+    revisits = read.filter("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(origin, "refers_to", "left")
+    return shown.unionByName(revisits.select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("origin_id").alias("refers_to")))
