@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from steedval.functions import fields
 from steedval.operators.lookups import MAX_INLINE_TERMS, bounded_rows, vocab_of
+from steedval.operators.stats import rank_within
 
 CATEGORY_COLUMNS = ("breed", "color", "gender", "breed_group")
 
@@ -113,19 +114,13 @@ def wide_flags(df: DataFrame, vocab: DataFrame) -> DataFrame:
 def category_codes(df: DataFrame, columns: Iterable[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(column_name, value, code)``: each distinct non-null value's rank by code point, from 0.
 
-    Spark orders strings by their UTF-8 bytes, which is code-point order.  The
-    window is partitioned by column, and each partition holds only that
-    column's distinct values.
+    Spark orders strings by their UTF-8 bytes, which is code-point order.  The values of a column are ranked by
+    several tasks, so free text can have any number of them.
     """
-    cols = list(columns)
-    stacked = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.*")
-    distinct = stacked.filter(F.col("value").isNotNull()).distinct()
-    order = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    distinct = df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull()).distinct()
+    ranked = rank_within(distinct, ["column_name"], "value", out="code")
+    return ranked.withColumn("code", (F.col("code") - 1).cast("int"))
 
 
 def labels_by_column(codes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

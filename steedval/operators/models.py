@@ -225,6 +225,8 @@ def content_of(df: DataFrame, columns: Sequence[str]) -> tuple[str, int]:
 
 
 FITS = "preset string, subset string, training_hash string, n_rows long, fitted_at timestamp"
+#: Gives what a fit was trained on: preset, subset, content hash and number of the training rows.
+FitNote = Callable[[], tuple[str, str, str, int]]
 
 
 class ModelStore:
@@ -248,28 +250,29 @@ class ModelStore:
         with self._guard:
             return self._locks.setdefault(key, threading.Lock())
 
-    def get_or_fit(self, key: str, fit: Callable[[], PipelineModel], refit: bool = False) -> PipelineModel:
+    def get_or_fit(self, spark: SparkSession, key: str, fit: Callable[[], PipelineModel], note: FitNote, refit: bool = False) -> PipelineModel:
+        """The fit stored under ``key``, or a new one, which is stored and then noted.
+
+        A fit counts as stored once its note is.  One without a note, such as a partly written one, is replaced; one
+        with a note that can't be read is an error, so a fault of the storage doesn't lead to a long new fit.
+        """
         path = self.path(key)
         with self._lock(path):
             if path in self._memo and not refit:
                 return self._memo[path]
-            try:
-                model = None if refit else PipelineModel.load(path)
-            except Exception:  # not stored yet (or a partial write): fit and store
-                model = None
-            if model is None:
+            noted = f"{self.root}/fits/fit={key}"
+            if not refit and stored_rows(spark, noted, FITS) is not None:
+                model = PipelineModel.load(path)
+            else:
                 model = fit()
                 model.write().overwrite().save(path)
+                row = spark.createDataFrame([note()], "preset string, subset string, training_hash string, n_rows long")
+                row.withColumn("fitted_at", F.current_timestamp()).write.mode("overwrite").parquet(noted)
             self._memo[path] = model
             return model
 
-    def record(self, key: str, spark: SparkSession, preset: str, subset: str, content: tuple[str, int]) -> None:
-        """Note what a stored fit was trained on; a later fit under the same key replaces the note."""
-        row = spark.createDataFrame([(preset, subset, *content)], "preset string, subset string, training_hash string, n_rows long")
-        row.withColumn("fitted_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{self.root}/fits/fit={key}")
-
     def fits(self, spark: SparkSession) -> DataFrame:
-        """The latest fit per preset, subset and training rows, as noted by :meth:`record`."""
+        """The latest fit per preset, subset and training rows, as noted."""
         rows = stored_rows(spark, f"{self.root}/fits", FITS)
         rows = spark.createDataFrame([], FITS) if rows is None else rows
         return rows.groupBy("preset", "subset", "training_hash").agg(F.max("n_rows").alias("n_rows"), F.max("fitted_at").alias("fitted_at"))
@@ -310,12 +313,13 @@ def fit_cached(
         fp += "-" + fingerprint(encoder_rows, CATEGORICAL)
     key = f"{p.key()}-{subset}-s{seed}-{fp}"
 
-    def fit() -> PipelineModel:
-        model = fit_price_model(rows, p, seed, encoder_rows)
-        store.record(key, rows.sparkSession, p.name, subset, content_of(rows, training_columns(p)))
-        return model
-
-    return store.get_or_fit(key, fit, refit)
+    return store.get_or_fit(
+        rows.sparkSession,
+        key,
+        lambda: fit_price_model(rows, p, seed, encoder_rows),
+        lambda: (p.name, subset, *content_of(rows, training_columns(p))),
+        refit,
+    )
 
 
 # ---------------------------------------------------------------- splits and folds

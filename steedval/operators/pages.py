@@ -257,12 +257,6 @@ def rejection_reason(html: Column, pc: Column) -> Column:
     )
 
 
-def page_verdicts(cells: DataFrame) -> DataFrame:
-    """One row per page: accepted, or the first reason it cannot be parsed."""
-    reason = rejection_reason(F.col("html"), F.col("pc"))
-    return cells.select("page_id", "ad_id", "source", reason.isNull().alias("accepted"), reason.alias("reason"))
-
-
 LISTING_FIELDS = [
     "breed",
     "breed_text",

@@ -170,19 +170,19 @@ def density_by_group(train: DataFrame, points: int = 50, features: Sequence[str]
 STAGES = ("input", "id", "price", "age", "dedup", "training")
 
 
-def stage_row_counts(raw: DataFrame, kept: DataFrame, training: DataFrame) -> DataFrame:
+def stage_row_counts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows surviving each cleaning stage, per source and overall (source null).
 
-    ``kept`` holds the ``source`` of each row chosen by deduplication, ``training`` that of each row of the training
-    population.  Every table is counted by itself, so no rows are joined.
+    ``kept`` holds the ``source`` of each row chosen by deduplication, and whether it is ``trainable``.  Both tables are
+    counted by themselves, so no rows are joined.
     """
     rows = listings.distinct_listings(raw, ["id", "price", "age"])
     id_ok = F.col("id").isNotNull() & (F.col("id") >= 0)
     price_ok = id_ok & F.col("price").isNotNull() & (F.col("price") > 0)
     conds = dict(zip(STAGES, (F.lit(True), id_ok, price_ok, listings.is_valid())))
     counts = rows.groupBy("source").agg(*[F.count_if(c).alias(s) for s, c in conds.items()])
-    for stage, table in (("dedup", kept), ("training", training)):
-        counts = counts.unionByName(table.groupBy("source").agg(F.count("*").alias(stage)), allowMissingColumns=True)
+    later = kept.groupBy("source").agg(F.count("*").alias("dedup"), F.count_if("trainable").alias("training"))
+    counts = counts.unionByName(later, allowMissingColumns=True)
     per_source = counts.groupBy("source").agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES])
     total = counts.agg(F.lit(None).cast("string").alias("source"), *[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES])
     stacked = F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("rows")) for s in STAGES]))

@@ -1,8 +1,8 @@
 """Exact percentiles and ranks that never hold a whole group in one task.
 
-Values are counted per fixed range (about a thousandth of a value wide), which combines before the shuffle.  Running
-sums over those counts tell which range holds a wanted rank, or where the ranks of a range start; only the rows of one
-range are ever ordered together.  The ranges are the same at every size, so nothing is switched or tuned by row counts.
+For percentiles, values are counted per fixed range (about a thousandth of a value wide), which combines before the
+shuffle.  Running sums over those counts tell which range holds a wanted rank; only the rows of that range are ordered
+together.  For ranks, rows are sorted in ranges cut at points drawn from the rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from steedval.session import checkpoint_dir
+
 #: Ranges per factor of e; values below a thousandth share ranges a millionth wide.
 RANGES = 1000
 
@@ -106,14 +108,17 @@ def rank_within(
 ) -> DataFrame:
     """Adds ``out`` = row_number() within ``groups`` ordered by ``by`` then ``tiebreak``, from 1, as a long.
 
-    Each value range is numbered by its own window, and the sizes of the ranges before it give the offset.  Equal
-    values share a range, so ties keep their order.  ``by`` must be numeric and non-null.
+    Spark cuts the rows into ranges of about equal size, at points that it draws from the rows themselves, and sorts
+    each.  So numbers that lie close together and texts are spread over all tasks too, whatever group they belong to.
+    A row's place in its range, less the group's first place there, plus the group's rows in earlier ranges, is its
+    rank.  The sorted rows are stored once, since a second reading could cut them elsewhere.
     """
-    value = F.col(by) if ascending else -F.col(by)
-    key = F.struct(F.lit(0).alias("all"), *groups)
-    data = df.withColumns({"__g": key, "__s": value, "__range": value_range(value)})
-    offsets = data.groupBy("__g", "__range").count()
-    offsets = offsets.select("__g", "__range", _before(Window.partitionBy("__g").orderBy("__range"), "count").alias("__before"))
-    local = F.row_number().over(Window.partitionBy("__g", "__range").orderBy("__s", *tiebreak))
-    ranked = data.withColumn("__local", local).join(offsets, ["__g", "__range"])
-    return ranked.withColumn(out, F.col("__before") + F.col("__local")).drop("__g", "__s", "__range", "__local", "__before")
+    checkpoint_dir(df.sparkSession)
+    order = [*(F.col(g) for g in groups), F.col(by).asc() if ascending else F.col(by).desc(), *(F.col(t) for t in tiebreak)]
+    data = df.withColumn("__g", F.struct(F.lit(0).alias("all"), *groups))
+    placed = data.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__place", F.monotonically_increasing_id())
+    placed = placed.withColumn("__range", F.shiftright("__place", 33)).checkpoint()
+    ranges = placed.groupBy("__g", "__range").agg(F.min("__place").alias("first"), F.count("*").alias("rows"))
+    shift = _before(Window.partitionBy("__g").orderBy("__range"), "rows") - F.col("first") + 1
+    ranked = placed.join(ranges.select("__g", "__range", shift.alias("__shift")), ["__g", "__range"])
+    return ranked.withColumn(out, F.col("__place") + F.col("__shift")).drop("__g", "__place", "__range", "__shift")

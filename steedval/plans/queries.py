@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
-from steedval.operators import features, listings, lookups, market, models, pages, reports, stats
+from steedval.operators import features, listings, lookups, market, models, neighbours, pages, reports, stats
 from steedval.operators.models import ModelStore
 from steedval.session import checkpoint_dir, new_run_dir
 from steedval.sources import csv_layouts
@@ -410,9 +410,9 @@ def clean_listings_core(spark: SparkSession, base_dir: str, out_dir: str | None
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows entering cleaning and surviving each filter, per source and overall."""
     t = _tables(spark, base_dir)
-    kept = listings.dedup_listings(t.raw_listings).select("source", "row_no")
-    train = _training(spark, base_dir).select("source", "row_no")
-    return reports.stage_row_counts(t.raw_listings, kept, train)
+    kept = listings.dedup_listings(t.raw_listings, listings.TRAINING_RAW_COLUMNS)
+    judged = listings.with_canonical_fields(kept, t.vocab_terms).select("source", listings.is_trainable().alias("trainable"))
+    return reports.stage_row_counts(t.raw_listings, judged)
 
 
 # ---------------------------------------------------------------- models
@@ -464,15 +464,16 @@ def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key
         rows.unpersist()
 
 
-def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main"):
-    rows = _train_split(spark, base_dir)
+def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10):
+    rows = _train_split(spark, base_dir, test_fraction)
     train = rows.filter(F.col("split") == "train")
-    return rows, models.fit_cached(_store(spark), train, preset, subset="train", data_key=_data_key(spark, base_dir))
+    subset = "train" if test_fraction == 0.10 else f"train-but-{test_fraction}"
+    return rows, models.fit_cached(_store(spark), train, preset, subset=subset, data_key=_data_key(spark, base_dir))
 
 
-def _holdout(spark: SparkSession, base_dir: str, preset: str = "main") -> DataFrame:
+def _holdout(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10) -> DataFrame:
     checkpoint_dir(spark)
-    rows, model = _holdout_model(spark, base_dir, preset)
+    rows, model = _holdout_model(spark, base_dir, preset, test_fraction)
     return models.predict_log(model, rows.filter(F.col("split") == "test"), preset).checkpoint()
 
 
@@ -494,13 +495,13 @@ def train_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("id", "log_price", "fitted_log_price")
 
 
-def _cv_report(spark: SparkSession, base_dir: str, preset: str) -> DataFrame:
-    return models.with_mean_row(models.regression_metrics(_oof(spark, base_dir, preset), ["fold"]))
+def _cv_report(spark: SparkSession, base_dir: str, preset: str, folds: int = 3) -> DataFrame:
+    return models.with_mean_row(models.regression_metrics(_oof(spark, base_dir, preset, folds), ["fold"]))
 
 
-def cross_validate_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three-fold cross-validated errors of the main model, per fold and their plain mean."""
-    return _cv_report(spark, base_dir, "main")
+def cross_validate_price_model(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFrame:
+    """Cross-validated errors of the main model, per fold and their plain mean."""
+    return _cv_report(spark, base_dir, "main", folds)
 
 
 def cross_validate_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -556,9 +557,9 @@ def out_of_fold_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def holdout_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_validate(spark: SparkSession, base_dir: str, test_fraction: float = 0.10) -> DataFrame:
     """Errors on the test split of the main model fitted on the train split."""
-    preds = _holdout(spark, base_dir)
+    preds = _holdout(spark, base_dir, test_fraction=test_fraction)
     return models.regression_metrics(preds).select(F.col("n_rows").alias("n_test"), *models.METRIC_COLUMNS[1:])
 
 
@@ -661,13 +662,15 @@ def _distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tables(spark, base_dir).valuation_requests.distinct()  # rows sharing a request_id are copies
 
 
-def score_requests(model, requests: DataFrame, price: Column | None = None) -> DataFrame:
+def score_requests(model, requests: DataFrame, price: Column | None = None, usable: Column | None = None) -> DataFrame:
     """Advice columns for requests: scored, estimate, verdict and difference (unscorable rows kept).
 
-    ``price`` is what the estimate is held against, the column ``price`` unless given.
+    ``price`` is what the estimate is held against, the column ``price`` unless given.  Rows that are not ``usable``
+    are not scored; unless given, that takes a known age.
     """
     pred = models.predict_log(model, requests)
-    marked = pred.withColumn("scored", F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("known_labels"))
+    ready = F.coalesce(F.col("age").isNotNull() if usable is None else usable, F.lit(False))
+    marked = pred.withColumn("scored", ready & F.col("inches").isNotNull() & F.col("known_labels"))
     out = marked.withColumn("estimate", F.when(F.col("scored"), F.col("predicted_price")))
     return out.withColumns(models.verdict_columns(F.col("estimate"), F.col("price") if price is None else price))
 
@@ -689,6 +692,18 @@ def what_if_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return pred.select("request_id", "axis", "age", "gender", "inches", fields.pow10("log_prediction").alias("estimate"))
 
 
+def comparable_listings(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` priced listings most like each valuation request: same breed and gender, nearest in age and height.
+
+    Years and inches count alike.  Requests without comparable listings give no rows.
+    """
+    requests = _distinct_requests(spark, base_dir)
+    like = ["breed", "gender", "age", "inches"]
+    found = neighbours.nearest_items(requests, _training(spark, base_dir).select(*like, "id", "price"), like[:2], like[2:], "id", k)
+    near = requests.select("request_id", *like).join(found, like)
+    return near.select("request_id", "rank", F.col("item.id").alias("id"), F.col("item.price").alias("price"), "distance")
+
+
 def valuation_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """All texts and price curves of the advice page, one row per scored request."""
     _, model = _full_model(spark, base_dir)
@@ -709,7 +724,7 @@ def value_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
         "ad_id", "page_id", F.col("breed_canonical").alias("breed"), F.col("gender_canonical").alias("gender"), "color", "age", "inches",
         F.coalesce(F.col("for_sale") & ~F.col("sold"), F.lit(False)).alias("on_offer"), F.col("price").cast("long").alias("price"),
     )
-    priced = score_requests(model, rows, F.when(F.col("price") > 0, F.col("price")))
+    priced = score_requests(model, rows, F.when(F.col("price") > 0, F.col("price")), usable=F.col("age") >= 0)
     return priced.select(*rows.columns, "scored", "estimate", "verdict", "difference")
 
 

@@ -12,6 +12,8 @@ entries survive.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from pyspark.sql import types as T
 from steedval.operators.listings import union_listings
 from steedval.sources.tables import RAW_LISTINGS
 
+#: Files whose headers are read at the same time.
+OPENED = 32
 ID_COLUMN = "_c0"
 OLD_ONLY_MISSING = ("breed_text", "gender", "description", "for_sale", "for_lease")
 NEW_LAYOUT = [f.name for f in RAW_LISTINGS.fields if f.name != "id"]
@@ -76,17 +80,25 @@ def write_by_layout(df: DataFrame, path: str) -> None:
 
 
 def files_by_layout(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
-    """Group CSV files by their header line (the first line of each file)."""
-    lines = spark.read.option("lineSep", "\n").text(pattern).select(F.input_file_name().alias("file"), "value")
+    """Group CSV files by their header line; of each file only as many bytes are read as the longest header has."""
     # The id column's name is blank: written as nothing, a space or a quoted empty name.
-    variants = {name: {prefix + header_line(cols) for prefix in ("", " ", '""', '" "')} for name, cols in LAYOUTS.items()}
-    wanted = sorted(set().union(*variants.values()))
-    found = lines.filter(F.col("value").isin(wanted)).select("file", "value").distinct().collect()
+    layouts = {(prefix + header_line(cols)).encode(): name for name, cols in LAYOUTS.items() for prefix in ("", " ", '""', '" "')}
+    longest, hadoop = max(map(len, layouts)) + 1, spark._jsc.hadoopConfiguration()
+
+    def layout(file: str) -> str | None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(file)
+        stream = path.getFileSystem(hadoop).open(path)
+        try:
+            return layouts.get(bytes(stream.readNBytes(longest)).splitlines()[0])
+        finally:
+            stream.close()
+
+    files = [r["path"] for r in spark.read.format("binaryFile").load(pattern).filter("length > 0").select("path").collect()]
     out: dict[str, list[str]] = {name: [] for name in LAYOUTS}
-    for row in found:
-        for name in LAYOUTS:
-            if row["value"] in variants[name]:
-                out[name].append(row["file"])
+    with ThreadPoolExecutor(OPENED) as pool:
+        for file, name in zip(files, pool.map(layout, files)):
+            if name is not None:
+                out[name].append(file)
     return out
 
 

@@ -52,3 +52,13 @@ def test_read_batches_by_glob(spark, sf0001, tmp_path):
     back = read_batches(spark, str(tmp_path / "batch_*"))
     assert back.schema == RAW_LISTINGS
     assert back.count() == raw.filter("source IN ('east_ridge', 'great_plains')").count()
+
+
+def test_layouts_are_told_by_the_first_line_alone(spark, tmp_path):
+    old, new = (csv_layouts.header_line(csv_layouts.LAYOUTS[name]) for name in ("old", "new"))
+    texts = {"old": f"{old}\r\n{new}\n", "new": f'""{new}\n1,x\n', "bare": f" {new}", "other": f"id{new}\n{new}\n", "empty": "", "short": "\n"}
+    for name, text in texts.items():
+        (tmp_path / f"a {name}.csv").write_text(text)
+    found = csv_layouts.files_by_layout(spark, str(tmp_path))
+    names = {layout: sorted(f.rsplit("/", 1)[1].replace("%20", " ") for f in files) for layout, files in found.items()}
+    assert names == {"old": ["a old.csv"], "new": ["a bare.csv", "a new.csv"]}

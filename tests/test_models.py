@@ -96,10 +96,21 @@ def test_store_fits_once(spark, tmp_path):
         calls.append(1)
         return models.fit_price_model(rows, SMALL)
 
-    store.get_or_fit("k", fit)
-    ModelStore._memo.clear()
-    store.get_or_fit("k", fit)
+    def stored():
+        ModelStore._memo.clear()
+        return store.get_or_fit(spark, "k", fit, lambda: ("small", "all", "hash", 60))
+
+    stored()
+    stored()
+    assert len(calls) == 1 and [tuple(r)[:4] for r in store.fits(spark).collect()] == [("small", "all", "hash", 60)]
+    # A fit whose trees can't be read is an error, not a reason to fit again; one that was never noted is replaced.
+    (tmp_path / "store" / "k").rename(tmp_path / "moved")
+    with pytest.raises(Exception):
+        stored()
     assert len(calls) == 1
+    (tmp_path / "store" / "fits").rename(tmp_path / "notes")
+    stored()
+    assert len(calls) == 2
 
 
 def test_out_of_fold_rows_come_from_other_folds(spark, tmp_path):
@@ -133,6 +144,28 @@ def test_rank_within_matches_window(spark):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+@pytest.mark.parametrize("value", ["id + 10000000000", "concat('same beginning ', id)"])
+def test_close_values_are_ranked_by_several_tasks(spark, value, monkeypatch):
+    seen, frames = [], type(spark.range(1))
+    stored = frames.checkpoint
+
+    def counted(self, *args):
+        found = stored(self, *args)
+        seen.append(sorted(r["count"] for r in found.groupBy("__range").count().collect()))
+        return found
+
+    monkeypatch.setattr(frames, "checkpoint", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(40_000).selectExpr("'one' as g", f"{value} as v")
+        got = stats.rank_within(rows, ["g"], "v").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["v"] for r in sorted(got, key=lambda r: r["rank"])] == sorted(r["v"] for r in got)
+    assert {r["rank"] for r in got} == set(range(1, 40_001))
+    assert len(seen[0]) >= 4 and seen[0][-1] <= 20_000
+
+
 def test_value_ranges_keep_order_and_split_large_groups(spark):
     values = [-1e12, -3.5, -1e-3, 0.0, 1e-6, 0.5, 1.0, 1.002, 7.0, 1e9, 1e300]
     df = spark.createDataFrame([(v,) for v in values], "v double")

@@ -94,7 +94,9 @@ def test_new_ads_are_priced_from_their_latest_page(spark, sf001):
         if r["ad_id"] not in stored:
             latest[r["ad_id"]] = max(latest.get(r["ad_id"], ()), (r["fetched_at"], r["page_id"]))
     assert {k: r["page_id"] for k, r in found.items()} == {k: v[1] for k, v in latest.items()}
+    assert any(r["age"] is not None and r["age"] < 0 for r in found.values())
     for r in found.values():
+        assert not r["scored"] or r["age"] >= 0
         assert (r["verdict"] is None) == (not r["scored"] or not (r["price"] or 0) > 0)
 
 

@@ -49,6 +49,34 @@ def test_ingest_resumes_and_matches_batch(spark, sf0001, tmp_path):
     assert again.count() == got.count()
 
 
+def test_better_pages_replace_earlier_ones_over_many_micro_batches(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGED", 3)
+    pages_df = load_table(spark, sf0001, "ad_pages")
+    again = pages_df.withColumns({"page_id": F.col("page_id") + 1_000_000, "source": F.lit("later")})  # every ad once more
+    seen = load_table(spark, sf0001, "seen_ads")
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    parts = _stage(pages_df.union(again), src, "page_id", 11)[::-1]  # the best pages come last
+    for some in (parts[:7], parts[7:]):
+        for p in some:
+            p.coalesce(1).write.mode("append").parquet(src)
+        got = ingest.run_ingest(spark, src, seen, out, ckpt, files_per_trigger=1)
+    parsed = pages.parsed_listings(pages_df).join(seen.select("ad_id").distinct(), "ad_id", "left_anti")
+    want = listings.first_per_key(parsed, "ad_id", ["page_id"], ["source", "fetched_at"]).select(got.columns)
+    assert want.count() > 10 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    runs = {tuple(int(part.split("=")[1]) for part in f.relative_to(f"{out}/listings").parts) for f in (tmp_path / "out" / "listings").glob("*/*")}
+    assert {(0, 10), (1, 8), (2, 8)} <= runs and len(ingest.current_runs(runs)) == 3
+    grown = ingest.seen_ads(spark, out)
+    assert grown.select("ad_id").distinct().count() == seen.select("ad_id").distinct().count() + want.count()
+
+
+def test_current_runs_hold_every_micro_batch_once(monkeypatch):
+    monkeypatch.setattr(ingest, "MERGED", 2)
+    runs = [(0, i) for i in range(7)] + [(1, 1), (1, 3), (1, 5), (2, 3)]
+    assert ingest.current_runs(runs) == [(2, 3), (1, 5), (0, 6)]
+    assert ingest.current_runs([r for r in runs if r != (0, 2) and r[0] == 0]) == [(0, i) for i in (0, 1, 3, 4, 5, 6)]
+    assert ingest.current_runs([]) == []
+
+
 def test_valuation_stream_equals_batch_advice(spark, tmp_path):
     model = models.fit_price_model(planted_rows(spark, 150), SMALL)
     # made-up requests, with repeated submissions and unscorable rows
