@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steedval.llm.columns import words_of
 from steedval.llm.samples import drawn_per_label, texts_per_label
 from steedval.session import new_run_dir
 
@@ -105,7 +104,7 @@ def _gradients(x: np.ndarray, inside: np.ndarray, truth: np.ndarray, weights: li
 
 
 def train(words: list[bytes], truth: np.ndarray, languages: tuple[str, ...], steps: int = STEPS) -> Network:
-    """Train on ``words`` of known languages; languages are drawn equally often.  The result is always the same."""
+    """Train on ``words``, or parts of long ones, of known languages; languages are drawn equally often.  The result is always the same."""
     rng = np.random.default_rng(0)
     width = 3 * HIDDEN
     shapes = [(256, width), (HIDDEN, width), (width,)] * 2 + [(2 * HIDDEN, len(languages)), (len(languages),)]
@@ -114,7 +113,7 @@ def train(words: list[bytes], truth: np.ndarray, languages: tuple[str, ...], ste
     rows = [np.flatnonzero(truth == k) for k in range(len(languages))]
     for step in range(1, steps + 1):
         drawn = np.concatenate([rng.choice(r, BATCH // len(languages) + 1) for r in rows])
-        x, inside = _padded([words[i][:LONGEST] for i in drawn])
+        x, inside = _padded([words[i] for i in drawn])
         slopes, _ = _gradients(x, inside, truth[drawn], weights)
         rate = RATE * min(1.0, 2 * (1 - step / (steps + 1)))
         for w, g, m, s in zip(weights, slopes, mean, square):  # Adam
@@ -167,6 +166,8 @@ def predict(docs: DataFrame, network: Network | None) -> DataFrame:
             words = letters(batch.column(1))
             coded = words.flatten().dictionary_encode()
             sums = np.add.reduceat(read_words(coded.dictionary, network)[coded.indices.to_numpy()], words.offsets.to_numpy()[:-1] - words.offsets[0].as_py())
+            lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            sums *= lettered[:, None]  # marks alone, as in emoji, are no words
             total = sums.sum(axis=1)
             best = pa.array(network.languages).take(pa.array(sums.argmax(axis=1)))
             lang = pc.if_else(pa.array(total > 0), best, UNKNOWN)
@@ -187,12 +188,14 @@ def fit(labelled: DataFrame) -> Network | None:
     folder = new_run_dir(labelled.sparkSession, "language-sample")
     texts_per_label(known, "lang", TRAINING_ROWS)[0].write.parquet(folder)
     spread = F.xxhash64("text", "place")
-    sample = labelled.sparkSession.read.parquet(folder).select("text", "lang", F.posexplode(words_of(F.col("text"))).alias("place", "word"))
+    parts = F.regexp_extract_all("text", F.lit(f"[^\\x20\\x09-\\x0D]{{1,{LONGEST}}}"), F.lit(0))  # a text without spaces has many, too
+    sample = labelled.sparkSession.read.parquet(folder).select("text", "lang", F.posexplode(parts).alias("place", "word"))
     words = sample.select("lang", "word", spread.alias("spread"))
     sizes = {r["lang"]: r["count"] for r in words.groupBy("lang").count().collect()}
     drawn = drawn_per_label(words, "lang", F.col("spread"), sizes, TRAINING_WORDS).select("spread", "lang", "word")
     rows = drawn.toArrow().sort_by([(name, "ascending") for name in drawn.columns]).combine_chunks()
-    pairs = [(w.encode(), lang) for some, lang in zip(letters(pa.concat_arrays(rows["word"].chunks) if rows.num_rows else pa.array([], pa.string())).to_pylist(), rows["lang"].to_pylist()) for w in some if w]
+    whole = [(w.encode(), lang) for some, lang in zip(letters(pa.concat_arrays(rows["word"].chunks) if rows.num_rows else pa.array([], pa.string())).to_pylist(), rows["lang"].to_pylist()) for w in some if w]
+    pairs = [(w[at : at + LONGEST], lang) for w, lang in whole for at in range(0, len(w), LONGEST)]
     if not pairs:
         return None
     languages = tuple(sorted({lang for _, lang in pairs}))

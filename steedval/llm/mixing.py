@@ -1,10 +1,11 @@
 """Mixing a corpus to target weights with soft domain membership.
 
 A word classifier, trained on labelled documents, gives every document its probabilities of belonging to each domain.
-Then each domain gets a factor, and a document's rate, how many copies of it to expect in the mix, is the mean of the
-factors weighted by its probabilities.  The expected tokens per domain are linear in the factors, so one pass over the
-documents gives the small system of equations whose solution meets the targets.  Scarce domains are repeated; documents
-of the others are not left out for them.  All work on documents is built-in expressions and aggregates.
+Every document has a rate, how many copies of it to expect in the mix, from one up to a limit.  The tokens expected of
+each domain are the sum over all documents of rate, length and probability.  Projected gradient steps bring them as
+near to the wanted numbers as least squares can: each step sums over all documents, then moves every document's rate
+by what its domains have too much or too little, and back into its bounds.  So scarce domains are repeated and no
+document is left out.  All work on documents is built-in expressions and aggregates.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ TRAINING_ROWS = 5_000
 BUCKETS = 1 << 17
 #: The part of a word's frequency in each domain that comes from all domains.
 SHARED = 0.02
-#: Passes over the factors when the equations are solved, and the change at which they are.
-ROUNDS, TOLERANCE = 10_000, 1e-10
+#: Gradient steps at most, and the largest move of a rate at which they end.
+STEPS, CLOSE = 40, 1e-4
+#: Copies of a document at most.  Models learn from text repeated so often nearly as well as from new text.
+MOST_COPIES = 4.0
 
 
 class Classifier(NamedTuple):
@@ -80,10 +83,13 @@ def posteriors(words: Column, table: Column, prior: list[float]) -> Column:
     return let(shares, lambda s: let(F.aggregate(s, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(s, lambda x: x / total)))
 
 
-def rate(membership: Column, factors: list[float]) -> Column:
-    """A document's rate: the mean of the domains' factors, weighted by its probabilities."""
-    parts = F.zip_with(membership, F.array(*map(F.lit, factors)), lambda p, f: p * f)
-    return F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
+def rate(membership: Column, steps: list[list[float]], most: float) -> Column:
+    """A document's rate after gradient ``steps``, each with a number per domain, from a rate of one."""
+    p = [F.get(membership, k) for k in range(len(steps[0]))] if steps else []
+    found = F.lit(1.0)
+    for step in steps:
+        found = F.least(F.lit(most), F.greatest(F.lit(1.0), found - sum((x * g for x, g in zip(p[1:], step[1:])), p[0] * step[0])))
+    return found
 
 
 def copies(found: Column, key: Column) -> Column:
@@ -93,71 +99,77 @@ def copies(found: Column, key: Column) -> Column:
     return (F.floor(exact) + F.when(draw < exact - F.floor(exact), 1).otherwise(0)).cast("int")
 
 
-def solved(shared: np.ndarray, wanted: np.ndarray, least: float) -> np.ndarray:
-    """Factors of at least ``least`` with ``shared @ factors`` equal to ``wanted``, or as near as they allow."""
-    factors = np.ones(len(wanted))
-    for _ in range(ROUNDS):
-        before = factors.copy()
-        for k in range(len(wanted)):
-            factors[k] = max(least, factors[k] + (wanted[k] - shared[k] @ factors) / shared[k, k])
-        if np.abs(factors - before).max() <= TOLERANCE * factors.max():
-            break
-    return factors
+def fit_rates(weighed: DataFrame, weights: list[float], most: float) -> list[list[float]]:
+    """The gradient steps that bring the rates of ``weighed (n_tokens, membership)`` to the target ``weights``.
 
+    The mix is as large as the most abundant domain makes it, whose documents are taken once.  What ``most`` copies of
+    a domain can't reach is not asked of it, so stray probabilities don't raise the rates of other documents.  The
+    squares are weighed by the domains' own tokens, which lets whole steps converge.
+    """
+    tokens = [F.col("n_tokens") * F.get("membership", k) for k in range(len(weights))]
+
+    def expected(steps: list[list[float]]) -> np.ndarray:
+        rates = rate(F.col("membership"), steps, most)
+        return np.array([x or 0.0 for x in weighed.select(*(t.alias(f"t{k}") for k, t in enumerate(tokens)), rates.alias("rate")).agg(*(F.sum(F.col(f"t{k}") * F.col("rate")) for k in range(len(weights)))).first()])
+
+    own, share = expected([]), np.array(weights, float)
+    common = (share > 0) & (own > 0)
+    if not common.any():
+        return []
+    wanted = np.clip(share * (own[common] / share[common]).max(), own, most * own)
+    steps: list[list[float]] = []
+    found = own
+    while len(steps) < STEPS:
+        step = np.where(own > 0, (found - wanted) / np.maximum(own, 1e-300), 0.0)
+        if np.abs(step).max() < CLOSE:
+            break
+        steps.append(step.tolist())
+        before, found = found, expected(steps)
+        if np.abs(found - before).max() <= CLOSE * own.sum() / len(own) / 100:
+            break
+    return steps
 
-def fit_factors(weighed: DataFrame, weights: list[float], most: float) -> list[float]:
-    """One factor per domain that brings ``weighed (n_tokens, membership)`` to the target weights.
 
-    The mix is as large as it must be to hold every document at least once.  Where that takes more than ``most`` copies
-    of a document, the whole mix is made smaller instead.  Domains that no document most likely belongs to do not count.
-    """
-    size = range(len(weights))
-    p = [F.get("membership", k) for k in size]
-    sums = [F.sum(F.col("n_tokens") * p[j] * p[k]) for j in size for k in size]
-    row = weighed.filter("n_tokens > 0").agg(*sums, *(F.max(x) for x in p)).first()
-    shared = np.array([x or 0.0 for x in row[: len(weights) ** 2]]).reshape(len(weights), -1)
-    there = [k for k in size if weights[k] > 0 and (row[len(weights) ** 2 + k] or 0.0) >= 1 / len(weights)]
-    factors = np.array([1.0 if w > 0 else 0.0 for w in weights])
-    if there:
-        own, share = shared[np.ix_(there, there)], np.array([weights[k] for k in there])
-        wanted = share * (own.sum(axis=1) / share).max()
-        found = solved(own, wanted, 1.0)
-        if found.max() > most:
-            found = solved(own, wanted, 0.0)
-            found *= most / found.max()
-        factors[there] = found
-    return np.minimum(factors, most).tolist()
-
-
-def _weighed(docs: DataFrame, classifier: Classifier, *columns: Column) -> DataFrame:
-    """The given columns of ``docs`` with every document's ``n_tokens``, counted as words, and ``membership``."""
-    names = [f"c{i}" for i in range(len(columns))]
+def _weighed(docs: DataFrame, classifier: Classifier, kept: Column) -> DataFrame:
+    """Rows ``(kept, n_tokens, membership)`` of ``docs``, with tokens counted as words; stored, so that texts are judged once."""
     # The optimizer moves the subquery to its one use, so that rows do not carry the table.
-    given = docs.select(*(c.alias(n) for c, n in zip(columns, names)), words_of(F.lower(docs["text"])).alias("words"), classifier.words.scalar().alias("table"))
+    given = docs.select(kept.alias("kept"), words_of(F.lower(docs["text"])).alias("words"), classifier.words.scalar().alias("table"))
     found = let(F.col("words"), lambda w: F.struct(F.size(w).cast("bigint").alias("n_tokens"), posteriors(w, F.col("table"), classifier.prior).alias("membership")))
-    return given.select(*names, found.alias("found")).select(*names, "found.n_tokens", "found.membership")
+    folder = new_run_dir(docs.sparkSession, "mixing")
+    given.select("kept", found.alias("found")).select("kept", "found.n_tokens", "found.membership").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = MOST_COPIES) -> DataFrame:
     """One row per document: ``doc_id, source, n_tokens, domains`` (probability per domain), ``rate`` and ``copies``.
 
-    ``targets`` are token weights per domain, in any unit.  Domains without documents keep their target unmet, and the
-    others share the mix in proportion.
+    ``targets`` are token weights per domain, in any unit.  Every row is taken at least once and ``most_copies`` times at
+    most; ``unmet_targets`` tells which targets that leaves open.  Null and blank texts have no tokens and the domains'
+    prior probabilities.  Repeated rows are rated like others.
     """
     classifier = fit_classifier(labelled, tuple(targets))
     source = docs["source"] if "source" in docs.columns else F.lit(None).cast("string")
-    folder = new_run_dir(docs.sparkSession, "mixing")
-    _weighed(docs, classifier, docs["doc_id"], source).toDF("doc_id", "source", "n_tokens", "membership").write.parquet(folder)
-    weighed = docs.sparkSession.read.parquet(folder)
-    rated = weighed.withColumn("rate", rate(F.col("membership"), fit_factors(weighed, list(targets.values()), most_copies)))
+    weighed = _weighed(docs, classifier, F.struct(docs["doc_id"].alias("doc_id"), source.alias("source")))
+    rated = weighed.withColumn("rate", rate(F.col("membership"), fit_rates(weighed, list(targets.values()), most_copies), most_copies))
     domains = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "membership")
-    return rated.select("doc_id", "source", "n_tokens", domains.alias("domains"), "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+    return rated.select("kept.*", "n_tokens", domains.alias("domains"), "rate", copies(F.col("rate"), F.col("kept.doc_id")).alias("copies"))
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = 1.0) -> DataFrame:
-    """The rows of ``docs`` drawn for the mix, with all their columns, each as often as it was drawn."""
-    classifier = fit_classifier(labelled, tuple(targets))
-    factors = fit_factors(_weighed(docs, classifier), list(targets.values()), most_copies)
-    weighed = _weighed(docs, classifier, F.struct(*docs.columns)).toDF("doc", "n_tokens", "membership")
-    drawn = copies(rate(F.col("membership"), factors), F.col("doc.doc_id"))
-    return weighed.select("doc", F.explode(F.array_repeat(F.lit(0), drawn)).alias("copy")).select("doc.*")
+def unmet_targets(rates: DataFrame, targets: Mapping[str, float], tolerance: float = 0.05) -> DataFrame:
+    """Domains whose share of the tokens in a mix misses its target by more than ``tolerance`` of it: ``domain, target, share``.
+
+    ``rates`` is what ``mixing_rates`` gives.
+    """
+    tokens = F.sum(F.col("rate") * F.col("n_tokens") * F.col("p")).alias("tokens")
+    sums = rates.select("rate", "n_tokens", F.explode("domains").alias("domain", "p")).groupBy("domain").agg(tokens)
+    wanted = rates.sparkSession.createDataFrame([(d, float(w) / sum(targets.values())) for d, w in targets.items()], "domain string, target double")
+    found = wanted.join(sums, "domain", "left").join(sums.agg(F.sum("tokens").alias("all")))
+    share = F.coalesce(F.try_divide("tokens", "all"), F.lit(0.0))
+    return found.select("domain", "target", share.alias("share")).filter(F.abs(F.col("share") - F.col("target")) > tolerance * F.col("target"))
+
+
+def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], most_copies: float = MOST_COPIES) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as its rate in ``mixing_rates`` says."""
+    weighed = _weighed(docs, fit_classifier(labelled, tuple(targets)), F.struct(*docs.columns))
+    drawn = copies(rate(F.col("membership"), fit_rates(weighed, list(targets.values()), most_copies), most_copies), F.col("kept.doc_id"))
+    return weighed.select("kept", F.explode(F.array_repeat(F.lit(0), drawn)).alias("copy")).select("kept.*")

@@ -77,10 +77,10 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(items: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``items (doc_id, piece, length, ...)``, lengths from 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to ``items (row, doc_id, piece, length, ...)``, lengths from 1 to ``capacity``.
 
-    Items are dealt to groups of bounded size by a hash of their key, so no document or source can crowd one task.
-    Within a group the longest come first.
+    Items are dealt to groups of bounded size by a hash of their ``row``, so no document, source or number of copies can
+    crowd one task.  Within a group the longest come first.
     """
     groups = -(-items.count() // GROUP) or 1
 
@@ -91,12 +91,13 @@ def pack(items: DataFrame, capacity: int) -> DataFrame:
         return rows.drop(columns="dealt")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema) + ", offset bigint, sequence_id bigint"
-    return items.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("dealt").applyInPandas(packed, schema)
+    return items.withColumn("dealt", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("dealt").applyInPandas(packed, schema)
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     checkpoint_dir(docs.sparkSession)
-    return pack(pieces(docs, vocabulary, length).checkpoint(), length).select(
+    rows = pieces(docs, vocabulary, length).withColumn("row", F.monotonically_increasing_id())  # copies of a document differ in it
+    return pack(rows.checkpoint(), length).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

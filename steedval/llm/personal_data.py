@@ -39,8 +39,15 @@ LOOSE = {
 CUES = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|whatsapp|sms|contact|mail|email|e-mail|write|telefon|handy|anruf|appel|t[eé]l[eé]phone|tel[eé]fono|llama|correo|courriel)\b[^A-Za-z]*(?:\w+[^A-Za-z]+)?$"
 COUNTER_CUES = r"(?i)\b(?:order|invoice|isbn|issn|page|pages|version|section|no|nr|number|article|id|ref|total|year|years|date|between|from|rechnung|seite|factura|p[aá]gina|facture)\b[^A-Za-z]*$"
 LAYOUT = r"^(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|0[0-9]{1,4}[\x20/-][0-9\x20-]{5,11}|0[0-9](?:[\x20.][0-9]{2}){4}|.*[\[(]at[\])].*)$"
+#: Where candidates are looked up: ends of mail domains, and the digits that phone numbers of a country start with.
+MAIL_ENDS = "com net org edu gov info biz io eu uk us ca au de at ch fr be nl es mx ar it pt pl se no dk fi".split()
+DIAL_STARTS = (
+    "015 016 017 030 040 069 089 01 02 03 04 05 06 07 08 09 "  # German area and mobile codes, and French ones
+    "6 7 91 93 95 96 "  # Spanish mobile and area codes
+    "201 202 206 212 213 214 303 305 310 312 323 404 415 416 503 512 514 602 604 612 617 702 713 718 800 818 855 866 877 888 917"  # North American ones
+).split()
 CONTEXT = 40
-LABELERS = ("layout", "length", "cue", "surroundings")
+LABELERS = ("layout", "length", "cue", "surroundings", "gazetteer")
 
 
 def located(text: Column, pattern: str, present: Column) -> Column:
@@ -118,6 +125,10 @@ def candidates(text: Column, strict: Column) -> Column:
             "cue": F.when(before.rlike(CUES), 1).when(before.rlike(COUNTER_CUES), -1).otherwise(0),
             "surroundings": F.when(after.rlike(r"^\x20?(?:%|[€$£]|kg|km|mm|cm|px|=|\*|\+)") | before.rlike(r"[=*+^_<>\[{]\x20?$"), -1).otherwise(0),
         }
+        ending = F.lower(F.regexp_extract(s["value"], r"([A-Za-z0-9-]+)$", 1))
+        digits = _digits(s["value"])
+        listed = F.when(email, ending.isin(MAIL_ENDS)).otherwise(F.substring(digits, 1, 3).isin(DIAL_STARTS) | F.substring(digits, 1, 2).isin(DIAL_STARTS) | F.substring(digits, 1, 1).isin(DIAL_STARTS))
+        votes["gazetteer"] = F.when(listed, 1).otherwise(-1)
         return F.struct(s["kind"], s["start"], s["end"], s["value"], *(v.alias(name) for name, v in votes.items()))
 
     return F.transform(free, voted)
@@ -158,7 +169,7 @@ def fit_classifier(docs: DataFrame) -> list[float]:
     """
     text = F.coalesce(docs["text"], F.lit(""))
     found = docs.select(F.explode(let(strict_spans(text), lambda strict: candidates(text, strict))).alias("s"))
-    rows = found.groupBy("s.kind", *(f"s.{name}" for name in LABELERS)).count().collect()  # at most 2 x 3 ** 4 patterns
+    rows = found.groupBy("s.kind", *(f"s.{name}" for name in LABELERS)).count().collect()  # at most 2 x 3 ** 5 patterns
     counts: dict[tuple[int, ...], float] = defaultdict(float)
     for r in rows:
         counts[tuple(r[name] for name in LABELERS)] += r["count"]

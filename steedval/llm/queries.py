@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +52,10 @@ def source_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often to take every document so that the corpus holds its languages in the wanted shares.
 
     Documents whose language is stored serve as the labelled ones; all documents are weighed by what their text says.
-    Every document is taken at least once, and those of scarce languages as often as their share needs.
+    Every document is taken at least once, and those of scarce languages up to four times.
     """
     docs = _table(spark, base_dir, "documents")
-    return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS, most_copies=math.inf)
+    return mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
 
 
 def token_records(spark: SparkSession, base_dir: str) -> DataFrame:

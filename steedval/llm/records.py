@@ -12,7 +12,6 @@ are listed, so lost executors and repeated tasks leave the result whole.
 
 from __future__ import annotations
 
-import re
 import struct
 import sys
 import uuid
@@ -21,14 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steedval.llm.tokens import Vocabulary, encode
+from steedval.llm import storage
+from steedval.llm.tokens import Vocabulary, encode, largest_id
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers need no installed package
+for _module in (sys.modules[__name__], storage):  # Python workers need no installed package
+    cloudpickle.register_pickle_by_value(_module)
 
 END_ID = 0
 #: Stands for a missing doc_id in the index.
@@ -121,18 +121,14 @@ def _body_crcs(data: np.ndarray, ends: np.ndarray) -> list[int]:
     return crcs.tolist()
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``uri`` and the path there; a path without a scheme is local."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+|^/", "file:///", uri))
-
-
-def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: int = 2) -> DataFrame:
+def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> DataFrame:
     """Write the ids of ``docs (doc_id, text)``, each closed by an end id, to ``folder``; returns the list of files.
 
     ``folder`` must be reachable by every executor.  The list has one row per file, in reading order:
     ``path, first_id, docs, tokens, width``.  Null text counts as empty.
     """
     spark = docs.sparkSession
+    uri, width = storage.shared_folder(spark, folder), 2 if largest_id(vocabulary) < 1 << 16 else 4
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,14 +141,13 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: i
             yield pa.RecordBatch.from_arrays([batch.column(0), data], ["doc_id", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = storage.opened_shared(uri)
         name = f"{root}/{uuid.uuid4().hex}"
         index, at, tokens, out = [], 0, 0, None
         for batch in batches:
             if not batch.num_rows:
                 continue
             if out is None:
-                store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{name}.records")
             _, offsets, values = batch.column(1).buffers()
             ends = np.frombuffer(offsets, np.int32, batch.num_rows + 1, 4 * batch.column(1).offset).astype(np.int64)
@@ -169,7 +164,7 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, width: i
         rows = np.concatenate(index).astype("<i8")
         with store.open_output_stream(f"{name}.index") as places:
             places.write(rows.tobytes())
-        made = {"path": f"{folder}/{name.rsplit('/', 1)[1]}", "first_id": int(rows[0, 0]), "docs": len(rows), "tokens": tokens, "width": width}
+        made = {"path": f"{uri}/{name.rsplit('/', 1)[1]}", "first_id": int(rows[0, 0]), "docs": len(rows), "tokens": tokens, "width": width}
         yield pa.RecordBatch.from_pylist([made], pa.schema([("path", pa.string()), ("first_id", pa.int64()), ("docs", pa.int64()), ("tokens", pa.int64()), ("width", pa.int32())]))
 
     # Ids are encoded where the texts are read, then dealt to files by ranges of doc_id.
@@ -196,7 +191,7 @@ def read_records(spark: SparkSession, files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = _store(row["path"])
+                store, path = storage.opened(row["path"])
                 with store.open_input_stream(f"{path}.index") as places:
                     index = np.frombuffer(places.read(), "<i8").reshape(-1, 3)
                 starts = row["start"] + np.cumsum(index[:, 2]) - index[:, 2]

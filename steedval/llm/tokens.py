@@ -48,11 +48,16 @@ def _kept(path: str) -> SimpleNamespace:
     if name not in sys.modules:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
-        sys.modules[name] = SimpleNamespace(tokenizer=tokenizer, ids={})
+        controls = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        sys.modules[name] = SimpleNamespace(tokenizer=tokenizer, controls=controls, ids={})
     return sys.modules[name]
 
 
+def largest_id(vocabulary: Vocabulary) -> int:
+    """No token of ``vocabulary`` has a larger id."""
+    return max(_kept(vocabulary.path).tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+
+
 def _encoded(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many each text has."""
     kept = _kept(vocabulary.path)
@@ -83,13 +88,24 @@ def _cut(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_with_mask(marked, runs, careful), MARK)
 
 
+def _lowered(texts: pa.Array, controls: list[str]) -> pa.ListArray:
+    """``texts`` cut at white space, in lower case but where that could make a control string."""
+    spaced = pc.replace_substring(texts, "\n", " ")
+    lower = pc.ascii_lower(spaced)
+    if not any(pc.any(pc.match_substring(lower, c)).as_py() for c in controls):
+        return pc.split_pattern(lower, " ")
+    pieces = pc.split_pattern(spaced, " ")
+    flat = pieces.flatten()
+    small = pc.ascii_lower(flat)
+    for c in controls:
+        small = pc.if_else(pc.match_substring(small, c), flat, small)
+    return pa.ListArray.from_arrays(pieces.offsets, small)
+
+
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Token ids of each text; null counts as an empty text."""
+    """Token ids of each text; null counts as an empty text.  Control strings of the vocabulary give their own ids."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    if vocabulary.exact_text:
-        pieces = _cut(texts)
-    else:
-        pieces = pc.split_pattern(pc.ascii_lower(pc.replace_substring(texts, "\n", " ")), " ")
+    pieces = _cut(texts) if vocabulary.exact_text else _lowered(texts, _kept(vocabulary.path).controls)
     coded = pieces.flatten().dictionary_encode()
     at = coded.indices.to_numpy()
     ids, sizes = _encoded(vocabulary, coded.dictionary.to_pylist())

@@ -16,17 +16,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steedval.llm.samples import drawn_per_label
+from steedval.session import new_run_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers need no installed package
 
-#: Labelled rows that the classifier is fitted on, about; chosen by a hash of their id.
+#: Labelled rows that the classifier is fitted on, about: an equal part for each label, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 ORDERS = (4, 5, 6)
 BITS = 18
-#: Standard errors by which an n-gram's shares must differ, and the most n-grams that take part.
+#: Standard errors by which an n-gram's shares must differ for it to take part.
 DIFFERENCE = 4.5
-FEATURES = 4096
-#: Gradient steps of the regression, and its squared penalty on weights.
-STEPS = 1500
+#: Gradient steps of the regression at most, the slope at which it is done, and its squared penalty on weights.
+STEPS, CLOSE = 200, 1e-5
 PENALTY = 1e-4
 #: Bytes hashed at once, to bound the memory of very long texts.
 PART = 1 << 20
@@ -68,6 +70,14 @@ def document_counts(labelled: DataFrame) -> np.ndarray:
     return counts
 
 
+def _sums(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of successive parts of ``numbers``, each with its size."""
+    filled, found = sizes > 0, np.zeros(len(sizes))
+    if filled.any():
+        found[filled] = np.add.reduceat(numbers, (np.cumsum(sizes) - sizes)[filled], dtype=np.float64)
+    return found
+
+
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Weights per n-gram and the bias, from ``labelled (text, toxic)``.
 
@@ -83,28 +93,29 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     ratio = np.log(share[1] / share[0])
     pooled = counts.sum(axis=0) / size.sum()
     strength = np.abs(share[1] - share[0]) / np.sqrt((pooled * (1 - pooled) + 1 / size.sum()) * (1 / size).sum())
-    chosen = np.argsort(-strength, kind="stable")[:FEATURES]
-    chosen = np.sort(chosen[strength[chosen] >= DIFFERENCE])
+    chosen = np.flatnonzero(strength >= DIFFERENCE)
     if not len(chosen):
         return weights, bias
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << BITS, -1)
+        place = np.full(1 << BITS, -1, np.int32)
         place[chosen] = np.arange(len(chosen))
         for batch in batches:
             found = []
             for text in batch.column(0):
                 at = np.concatenate([place[x] for x in ngrams(text.as_py() or b"")])
                 found.append(np.unique(at[at >= 0]))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["toxic", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["toxic", "features"])
 
-    rows = labelled.select(F.col("text").cast("binary"), F.col("toxic").cast("int")).mapInArrow(present, "toxic int, features array<bigint>").toArrow()
+    rows = labelled.select(F.col("text").cast("binary"), F.col("toxic").cast("int")).mapInArrow(present, "toxic int, features array<int>").toArrow()
     lists = rows["features"].combine_chunks()
-    doc = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy()))
-    feature, truth = lists.flatten().to_numpy(), rows["toxic"].to_numpy()
-    values = ratio[chosen]
-    times = lambda w: np.bincount(doc, (w * values)[feature], len(rows))
-    back = lambda e: np.bincount(feature, e[doc], len(chosen)) * values
+    feature, truth, values = lists.flatten().to_numpy(), rows["toxic"].to_numpy(), ratio[chosen]
+    sizes = np.diff(lists.offsets.to_numpy())
+    doc = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+    by_feature = doc[np.argsort(feature, kind="stable")]
+    uses = np.bincount(feature, minlength=len(chosen))
+    times = lambda w: _sums((w * values).astype(np.float32)[feature], sizes)
+    back = lambda e: _sums(e.astype(np.float32)[by_feature], uses) * values
     direction, curve = np.ones(len(chosen)), 0.0
     for _ in range(20):  # power iterations: the steepest curve of the loss sets the step size
         direction = back(times(direction)) / len(rows)
@@ -115,7 +126,10 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     for _ in range(STEPS):  # gradient steps with momentum
         p = 1 / (1 + np.exp(-np.clip(times(slopes) + bias, -30, 30)))
         error = (p - truth) / len(rows)
-        speed = 0.95 * speed - rate * (back(error) + PENALTY * slopes)
+        slope = back(error) + PENALTY * slopes
+        if max(np.abs(slope).max(), abs(error.sum())) < CLOSE:
+            break
+        speed = 0.95 * speed - rate * slope
         bias_speed = 0.95 * bias_speed - rate * error.sum()
         slopes, bias = slopes + speed, bias + bias_speed
     weights[chosen] = slopes * values
@@ -143,8 +157,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Labels are sampled down to a bound, so they are small enough to broadcast and texts are not shuffled.
     """
-    known = labels.filter("toxic is not null").select("doc_id", (F.col("toxic") != 0).alias("toxic"))
-    share = TRAINING_ROWS / max(known.count(), 1)
-    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    return score(docs, *fit(labelled))
+    known = labels.filter("toxic is not null").select("doc_id", F.when(F.col("toxic") != 0, "toxic").otherwise("other").alias("label"))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    sample = drawn_per_label(known, "label", F.xxhash64("doc_id"), sizes, TRAINING_ROWS) if sizes else known
+    folder = new_run_dir(docs.sparkSession, "toxicity-sample")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", (F.col("label") == "toxic").alias("toxic"))
+    labelled.write.parquet(folder)
+    weights, bias = fit(docs.sparkSession.read.parquet(folder))
+    # A label that gave a larger part of its rows seems more common than it is.
+    drawn = {label: min(1.0, TRAINING_ROWS / len(sizes) / n) for label, n in sizes.items()}
+    return score(docs, weights, bias + float(np.log(drawn.get("other", 1.0) / drawn.get("toxic", 1.0))))

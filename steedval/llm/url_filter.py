@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A path segment that varies from page to page.
 VARIABLE = r"^(?=.*[0-9]).*$|^.{25,}$|^(?:[^-_]+[-_]){3,}.*$"
-#: Segments of a template; deeper ones are left to the last wildcard.
-DEPTH = 6
+#: Parts that the counts of a branch are joined in, so that a busy host doesn't crowd one task.
+PARTS = 16
 #: Standard errors by which a branch must differ to be judged on its own.
 DIFFERENCE = 2.0
 #: Labelled pages that the parent's estimate counts for in its branch.
@@ -53,20 +53,25 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def template(path: Column) -> Column:
-    """The segments of ``path`` up to a fixed depth, variable ones as ``*``."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
-    return F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
+    """The branches of ``path``, from the root to its own template, as numbers; variable segments are wildcards.
+
+    Each number is a hash of the branch above and the segment, so a long path takes no more than a number per segment.
+    """
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
+    plain = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
+    return F.aggregate(plain, F.array(F.lit(0).cast("bigint")), lambda done, s: F.array_append(done, F.xxhash64(F.element_at(done, -1), s)))
 
 
 def template_purity(pages: DataFrame) -> DataFrame:
     """Estimated share of good pages per ``(host, template)`` of ``pages (host, template, good)``; ``good`` may be null."""
     own = pages.groupBy("host", "template").agg(F.count("good").alias("labelled"), F.count_if("good").alias("good"))
-    above = F.explode(F.transform(F.sequence(F.lit(0), F.size("template")), lambda n: F.slice("template", 1, n))).alias("branch")
-    lines = own.select("host", "template", "labelled", "good", above)
+    lines = own.select("host", "template", "labelled", "good", F.posexplode("template").alias("depth", "branch"))
     branches = lines.groupBy("host", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+    branches = branches.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     whole = own.agg(((F.sum("good") + 1) / (F.sum("labelled") + 2)).alias("overall"))  # one row
-    node = F.struct(F.size("branch").alias("depth"), "labelled", "good")
-    trail = lines.select("host", "template", "branch").join(branches, ["host", "branch"]).groupBy("host", "template").agg(F.sort_array(F.collect_list(node)).alias("trail"))
+    node = F.struct("depth", "labelled", "good")
+    placed = lines.select("host", "template", "depth", "branch", F.pmod(F.xxhash64("template"), F.lit(PARTS)).cast("int").alias("part"))
+    trail = placed.join(branches, ["host", "branch", "part"]).groupBy("host", "template").agg(F.sort_array(F.collect_list(node)).alias("trail"))
 
     def judged(known: Column, n: Column) -> Column:
         gap = F.abs(n["good"] - known * n["labelled"])

@@ -56,6 +56,22 @@ def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
     assert sum(r["lang_pred"] == asked[r["doc_id"]][2] for r in found) >= 57
 
 
+def test_texts_without_spaces_are_learned_whole(spark, monkeypatch):
+    monkeypatch.setattr(module, "LONGEST", 6)
+    rng = random.Random(4)
+    rows = [(i, "x" * 30 + text(lang, rng, 40).replace(" ", "") * 3, lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict(docs.filter("doc_id >= 100"), fit(docs.filter("doc_id < 100"))).collect()
+    assert sum(r["lang_pred"] == rows[r["doc_id"]][2] for r in found) >= 19
+
+
+def test_marks_alone_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "\u2764\ufe0f"), (2, "\u0301"), (3, "\u2764\ufe0f é"), (4, "7")], "doc_id long, text string")
+    network = fit(spark.createDataFrame([("kalo mira", "aa"), ("schung ver", "bb")], "text string, lang string"))
+    found = {r["doc_id"]: (r["lang_pred"] == "und", r["score"] == 0) for r in predict(docs, network).collect()}
+    assert found == {1: (True, True), 2: (True, True), 3: (False, False), 4: (True, True)}
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit(empty) is None

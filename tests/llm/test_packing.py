@@ -14,20 +14,14 @@ from steedval.llm.tokens import Vocabulary, encode
 
 WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), exact_text=False)
 BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), exact_text=True)
-ODD = [None, "", "a\x01b c", " ", "a  b", "a   b ", " x\n  y", "tab\t b\x0b c", "don't 'S", "a<|endoftext|> b", "é é x́", "\U0001f600\U0001f600 a", "ΑΣ Σ", "a  b", "a　 b  "]
-
-
-def whole_text_tokenizer(vocabulary):
-    tokenizer = Tokenizer.from_file(vocabulary.path)
-    tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-    return tokenizer
+ODD = [None, "", "a\x01b c", " ", "a  b", "a   b ", " x\n  y", "tab\t b\x0b c", "don't 'S", "a<|endoftext|> b", "A<|EndOfText|>B\nC", "<|endoftext|><|ENDOFTEXT|>", "<|STARTOFTEXT|>X <|startoftext|>", "é é x́", "\U0001f600\U0001f600 a", "ΑΣ Σ", "a  b", "a　 b  "]
 
 
 @pytest.mark.parametrize("vocabulary", [WORDS, BYTES])
 def test_ids_equal_those_of_whole_texts(vocabulary):
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choice(["a", "Ab", " ", "  ", "\n", ".", "ß", "12", "\t", " ", "'s"]) for _ in range(40)) for _ in range(300)]
-    tokenizer = whole_text_tokenizer(vocabulary)
+    tokenizer = Tokenizer.from_file(vocabulary.path)
     plain = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert encode(pa.array(texts, pa.string()), vocabulary).to_pylist() == plain
 
@@ -37,7 +31,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
     texts = ODD + [" ".join(rng.choice("lorem ipsum dolor sit amet".split()) for _ in range(rng.choice([3, 20, 60, 200]))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, piece int")
     rows = pack_documents(docs, WORDS, length=64).toPandas().sort_values(["doc_id", "piece"])
-    tokenizer = whole_text_tokenizer(WORDS)
+    tokenizer = Tokenizer.from_file(WORDS.path)
     for doc, own in rows.groupby("doc_id"):
         ids = tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids + [0]
         cut = [ids[i : i + 64] for i in range(0, len(ids), 64)]

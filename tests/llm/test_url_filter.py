@@ -1,5 +1,9 @@
 """URL verdicts: rules by host and path, and templates judged by labelled pages."""
 
+import random
+
+import pytest
+
 from steedval.llm.url_filter import Rule, judge_urls
 
 RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
@@ -36,5 +40,36 @@ def test_bad_templates_are_blocked_on_their_host_only(spark):
     assert [v[3] for v in judged(spark, urls, good + bad)] == ["block", "allow", "allow", "allow", "block"]
 
 
+def test_branches_at_any_depth_are_judged_by_themselves(spark):
+    deep = "http://a.com/" + "/".join("abcdefghijk")
+    labelled = [(f"{deep}/good/{i}", True) for i in range(50)] + [(f"{deep}/bad/{i}", False) for i in range(50)]
+    urls = [f"{deep}/good/x", f"{deep}/bad/x", f"{deep}/bad", "http://a.com/" + "y/" * 3000]
+    assert [v[3] for v in judged(spark, urls * 2, labelled)] == ["allow", "block", "block", "allow"] * 2
+
+
+def plain_purity(labelled, host, segments):
+    """The smoothed share of good pages on the way down to a template without variable segments."""
+    known = (sum(good for _, _, good in labelled) + 1) / (len(labelled) + 2)
+    for depth in range(len(segments) + 1):
+        here = [good for h, s, good in labelled if h == host and s[:depth] == segments[:depth]]
+        if abs(sum(here) - known * len(here)) > 2 * (len(here) * known * (1 - known)) ** 0.5:
+            known = (sum(here) + 5 * known) / (len(here) + 5)
+    return known
+
+
+def test_purity_equals_counting_every_branch(spark):
+    rng = random.Random(3)
+    labelled = []
+    for _ in range(1500):
+        segments = tuple(rng.choice("abc") for _ in range(rng.randrange(8)))
+        labelled.append((rng.choice(["x.com", "y.com", "y.com"]), segments, rng.random() < (0.2 if segments[:2] == ("a", "b") else 0.8)))
+    known = spark.createDataFrame([(f"http://{h}/{'/'.join(s)}", good) for h, s, good in labelled], "url string, good boolean")
+    places = sorted({(h, s) for h, s, _ in labelled})
+    pages = spark.createDataFrame([(i, f"http://{h}/{'/'.join(s)}") for i, (h, s) in enumerate(places)], "page_id long, url string")
+    for r in judge_urls(pages, known, ()).collect():
+        assert r["purity"] == pytest.approx(plain_purity(labelled, *places[r["page_id"]]))
+        assert (r["verdict"] == "block") == (r["purity"] < 0.5)
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
