@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from steedval.session import checkpoint_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A path segment that varies from page to page.
 VARIABLE = r"^(?=.*[0-9]).*$|^.{25,}$|^(?:[^-_]+[-_]){3,}.*$"
@@ -93,7 +95,9 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...]) -
 
     seen = parted(pages, "page_id")
     known = parted(labelled, "good").select("host", "template", "good")
-    purity = template_purity(seen.select("host", "template", F.lit(None).cast("boolean").alias("good")).unionByName(known))
+    checkpoint_dir(pages.sparkSession)
+    # Stored before the join, so that adaptive execution can split the pages of a common template.
+    purity = template_purity(seen.select("host", "template", F.lit(None).cast("boolean").alias("good")).unionByName(known)).checkpoint()
     ruled = F.col("ruled")
     return (
         seen.join(purity, ["host", "template"], "left")
