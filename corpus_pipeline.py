@@ -1,13 +1,12 @@
 """Corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, base_dir)`` and returns a DataFrame that is stored as Parquet and read back as the
-documents of the next stage.
+documents of the next stage.  A null text counts as an empty one, long texts are handled whole, repeated rows are handled
+like any others, further columns are kept, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +30,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages so that all languages hold their wanted shares of all tokens."""
-    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_WEIGHTS, most_copies=math.inf)
+    """Repeat documents of scarce languages, up to four times, to bring languages near their wanted shares of all tokens."""
+    return mixing.mixed(docs, docs.select("text", F.col("lang").alias("domain")), queries.LANGUAGE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
