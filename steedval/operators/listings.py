@@ -129,7 +129,11 @@ def training_population(
     raw: DataFrame, vocab: DataFrame, group_map: DataFrame, extra: Iterable[str] = ()
 ) -> DataFrame:
     """Deduplicated listings a price model may learn from, with readable features and label."""
-    kept = dedup_listings(raw, [*TRAINING_RAW_COLUMNS, *extra])
+    return trainable_rows(dedup_listings(raw, [*TRAINING_RAW_COLUMNS, *extra]), vocab, group_map, extra)
+
+
+def trainable_rows(kept: DataFrame, vocab: DataFrame, group_map: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """The training columns of those valid rows, one per ad, that a price model may learn from."""
     canon = with_canonical_fields(kept, vocab, group_map)
     trainable = canon.filter(is_trainable())
     return trainable.select(

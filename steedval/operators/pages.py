@@ -100,26 +100,41 @@ def has_next_page(html: Column) -> Column:
     return F.coalesce(F.exists(forms, is_pager), F.lit(False))
 
 
-def search_completeness(result_pages: DataFrame) -> DataFrame:
-    """Per crawl and source: pages stored, last page number, completeness and distinct listed ids."""
-    pages = result_pages.select("crawl_id", "source", "page_no", has_next_page(F.col("html")).alias("has_next"))
+def crawl_runs(result_pages: DataFrame) -> DataFrame:
+    """Per crawl and source: when the run began, its pages and last page number, and whether it reached the last page."""
+    pages = result_pages.select("crawl_id", "source", "page_no", "fetched_at", has_next_page(F.col("html")).alias("has_next"))
     runs = pages.groupBy("crawl_id", "source").agg(
+        F.min("fetched_at").alias("began_at"),
         F.count("*").alias("pages"),
         F.max("page_no").alias("last_page_no"),
         # several stored copies of the last page: incomplete if any offers a next page
         F.max(F.struct("page_no", F.col("has_next").cast("int"))).alias("__last"),
     )
+    return runs.withColumn("complete", F.col("__last.col2") == 0).drop("__last")
+
+
+def search_completeness(result_pages: DataFrame) -> DataFrame:
+    """Per crawl and source: pages stored, last page number, completeness and distinct listed ids."""
     ids = listed_ids(result_pages).groupBy("crawl_id", "source").agg(F.count_distinct("ad_id").alias("listed_ids"))
     return (
-        runs.join(ids, ["crawl_id", "source"], "left")
-        .select(
-            "crawl_id",
-            "source",
-            "pages",
-            "last_page_no",
-            (F.col("__last.col2") == 0).alias("complete"),
-            F.coalesce("listed_ids", F.lit(0)).cast("long").alias("listed_ids"),
-        )
+        crawl_runs(result_pages)
+        .join(ids, ["crawl_id", "source"], "left")
+        .select("crawl_id", "source", "pages", "last_page_no", "complete", F.coalesce("listed_ids", F.lit(0)).cast("long").alias("listed_ids"))
+    )
+
+
+def delisted_ads(result_pages: DataFrame) -> DataFrame:
+    """Every ad ever listed with its first and last listing, and whether it is ``gone`` from the search results.
+
+    An ad is gone when each source that listed it was searched to the last page in a run that began after the ad's
+    last listing there.  Runs that stopped early prove nothing, but the ads on their pages count as listed.
+    """
+    searched = crawl_runs(result_pages).filter("complete").groupBy("source").agg(F.max("began_at").alias("searched_at"))
+    listed = listed_ids(result_pages).groupBy("ad_id", "source").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    return listed.join(searched, "source", "left").groupBy("ad_id").agg(
+        F.min("first").alias("first_listed_at"),
+        F.max("last").alias("last_listed_at"),
+        F.bool_and(F.coalesce(F.col("searched_at") > F.col("last"), F.lit(False))).alias("gone"),
     )
 
 

@@ -11,8 +11,10 @@ run starts a folder of its own.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import JavaMLReader
@@ -24,7 +26,7 @@ from steedval.operators import features, listings, lookups, market, models, neig
 from steedval.operators.models import ModelStore
 from steedval.session import checkpoint_dir, new_run_dir
 from steedval.sources import csv_layouts
-from steedval.sources.stores import SeenSet, write_partitioned
+from steedval.sources.stores import SeenSet, VersionedTable, write_partitioned
 from steedval.sources.tables import Tables
 
 KEY = ["source", "row_no"]
@@ -203,6 +205,11 @@ def search_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.search_completeness(_tables(spark, base_dir).result_pages)
 
 
+def delisted_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ad ever listed in search results, and whether complete later searches no longer show it."""
+    return pages.delisted_ads(_tables(spark, base_dir).result_pages)
+
+
 def discover_new_ads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """New listed ids with their URLs; writes them for the fetcher and grows a seen set.
 
@@ -563,6 +570,62 @@ def holdout_validate(spark: SparkSession, base_dir: str, test_fraction: float =
     return models.regression_metrics(preds).select(F.col("n_rows").alias("n_test"), *models.METRIC_COLUMNS[1:])
 
 
+def backtest_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the main model on each quarter's listings, fitted on all earlier quarters only.
+
+    ``bias`` is the mean of predicted less actual log price, so it is below 0 when prices have risen.
+    """
+    checkpoint_dir(spark)
+    utc = F.to_utc_timestamp("scraped_at", F.current_timezone())
+    quarter = F.concat(F.year(utc), F.lit("Q"), F.quarter(utc)).alias("quarter")
+    rows = _training(spark, base_dir, ("scraped_at",)).select("*", quarter).drop("scraped_at").checkpoint()
+    sizes = sorted(rows.groupBy("quarter").count().collect())  # four rows a year
+
+    def scored(i: int) -> DataFrame:
+        name = sizes[i]["quarter"]
+        model = models.fit_cached(_store(spark), rows.filter(F.col("quarter") < name), "main", f"before-{name}")
+        own = rows.filter(F.col("quarter") == name).withColumn("n_train", F.lit(sum(r["count"] for r in sizes[:i])).cast("long"))
+        return models.predict_log(model, own)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(scored, range(1, len(sizes))))
+    none = rows.filter("false").selectExpr("*", "0L as n_train", "0D as log_prediction", "0D as predicted_price", "true as known_labels")
+    preds = reduce(DataFrame.unionByName, parts, none).checkpoint()
+    bias = preds.groupBy("quarter").agg(F.avg(F.col("log_prediction") - F.col("log_price")).alias("bias"))
+    metrics = models.regression_metrics(preds, ["quarter", "n_train"]).withColumnRenamed("n_rows", "n_test")
+    return metrics.join(bias, "quarter")
+
+
+def refresh_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A model of up-to-date listings against the model of the stored batches, both on up-to-date listings held out.
+
+    The better one, with its category codes, is saved under ``out_dir`` for :func:`promoted_model`.
+    """
+    checkpoint_dir(spark)
+    t, out = _tables(spark, base_dir), out_dir or new_run_dir(spark, "refresh")
+    updated = _updated_listings(spark, base_dir, out).filter(listings.is_valid())
+    rows = listings.trainable_rows(updated, t.vocab_terms, t.breed_group_map).checkpoint()
+    train, test = (rows.filter(models.split_of(F.col("id")) == part) for part in ("train", "test"))
+    old_rows, current = _holdout_model(spark, base_dir)
+    fits = {"current": (current, old_rows.filter("split = 'train'")), "refreshed": (models.fit_cached(_store(spark), train, "main", "updated-train"), train)}
+    found = {}
+    for name, (model, learned) in fits.items():
+        found[name] = [learned.count(), *models.regression_metrics(models.predict_log(model, test)).first()]
+    old, new = found["current"][-1], found["refreshed"][-1]
+    best = "refreshed" if old is not None and new is not None and new > old else "current"
+    path = f"{out}/promoted-{uuid.uuid4().hex}"
+    fits[best][0].save(path)
+    VersionedTable(spark, f"{out}/promoted").replace(spark.createDataFrame([(best, path)], "model string, path string"))
+    columns = "model string, n_train long, n_test long, rmse double, median_abs_error double, median_rel_error double, r2_log double, promoted boolean"
+    return spark.createDataFrame([(name, *values, name == best) for name, values in found.items()], columns)
+
+
+def promoted_model(spark: SparkSession, out_dir: str) -> PipelineModel | None:
+    """The model that the latest :func:`refresh_price_model` put to use under ``out_dir``, if any."""
+    chosen = VersionedTable(spark, f"{out_dir}/promoted").current()
+    return None if chosen is None else PipelineModel.load(chosen.first()["path"])
+
+
 def residuals(spark: SparkSession, base_dir: str, mode: str = "in_sample") -> DataFrame:
     """Actual and predicted price per training listing with absolute and relative error."""
     if mode == "out_of_fold":
@@ -704,6 +767,27 @@ def comparable_listings(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     return near.select("request_id", "rank", F.col("item.id").alias("id"), F.col("item.price").alias("price"), "distance")
 
 
+def valuation_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A price range around every estimate that holds four in five horses of the breed, and where the asking price lies.
+
+    The range comes from how far prices of the breed lay from what models that never saw them predicted.
+    """
+    _, model = _full_model(spark, base_dir)
+    scored = score_requests(model, _distinct_requests(spark, base_dir)).select("request_id", "price", "estimate", F.when(F.col("scored"), F.col("breed")).alias("breed"))
+    ratios = _oof_readable(spark, base_dir).select("breed", (F.col("price") / F.col("predicted_price")).alias("ratio"))
+    ranged = scored.join(market.ratio_bounds(ratios, "breed"), "breed", "left")
+    low, high = F.col("estimate") * F.col("low_ratio"), F.col("estimate") * F.col("high_ratio")
+    placed = F.when(F.col("price") < low, "below").when(F.col("price") > high, "above").otherwise("within")
+    return ranged.select(
+        "request_id",
+        "estimate",
+        F.when(F.col("breed").isNotNull(), F.coalesce("n", F.lit(0))).cast("long").alias("n"),
+        low.alias("low"),
+        high.alias("high"),
+        F.when(low.isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"), placed).alias("position"),
+    )
+
+
 def valuation_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """All texts and price curves of the advice page, one row per scored request."""
     _, model = _full_model(spark, base_dir)
@@ -904,14 +988,41 @@ def monthly_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ad's asking price and sale status through all stored batches and page fetches, one row per unchanged period."""
     t = _tables(spark, base_dir)
+    stored = listings.distinct_listings(t.raw_listings, ["id", "scraped_at", "price", "sold"])
+    seen = market.observations(stored, pages.parsed_listings(t.ad_pages), ["price", "sold"])
     known = F.when(F.col("price") > 0, F.col("price")).cast("long").alias("price")
-    listed = t.raw_listings.filter("id is not null").select(
-        F.col("id").alias("ad_id"), F.col("scraped_at").alias("at"), known, "sold", F.lit(False).alias("from_page"), "source", F.col("row_no").alias("number")
-    )
-    fetched = pages.parsed_listings(t.ad_pages).select(
-        "ad_id", F.col("fetched_at").alias("at"), known, "sold", F.lit(True).alias("from_page"), F.lit("").alias("source"), F.col("page_id").alias("number")
+    return market.price_periods(seen.select("ad_id", "seen.*", known, "sold"))
+
+
+def _updated_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per ad with all raw listing fields, as stored by :func:`update_listings`."""
+    t = _tables(spark, base_dir)
+    fetched = pages.parsed_listings(t.ad_pages).withColumns({"batch": F.lit(None).cast("int"), "row_no": F.lit(None).cast("long")})
+    rows = market.latest_observations(market.observations(t.raw_listings, fetched, ["source", "batch", "row_no", *pages.LISTING_FIELDS]))
+    page = F.when(F.col("seen.from_page"), F.col("seen.number")).alias("page_id")
+    table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'listings')}/listings")
+    return table.replace(rows.select(F.col("ad_id").alias("id"), F.col("seen.at").alias("scraped_at"), page, *[c for c in rows.columns if c not in ("ad_id", "seen")]))
+
+
+def update_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every ad once, as it was last seen in a stored batch or on a fetched page; also stored with all raw fields.
+
+    Under ``out_dir`` each run replaces the listings of the run before at once (see
+    :class:`steedval.sources.stores.VersionedTable`).  The stored batches stay as they are.
+    """
+    rows = listings.with_canonical_fields(_updated_listings(spark, base_dir, out_dir), _tables(spark, base_dir).vocab_terms)
+    return rows.select(
+        F.col("id").alias("ad_id"), F.col("scraped_at").alias("observed_at"), "page_id", F.col("breed_canonical").alias("breed"),
+        F.col("gender_canonical").alias("gender"), "color", "age", "inches", F.col("price").cast("long").alias("price"), "sold",
     )
-    return market.price_periods(listed.distinct().unionByName(fetched))
+
+
+def time_to_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many horses of each breed group are still unsold after so many days; ads not yet sold are taken into account."""
+    t = _tables(spark, base_dir)
+    seen = market.observations(t.raw_listings, pages.parsed_listings(t.ad_pages), ["sold", "breed", "breed_text"])
+    times = lookups.canonical_breed(market.days_on_market(seen), t.vocab_terms)
+    return market.unsold_shares(lookups.breed_group(times, t.breed_group_map), "breed_group")
 
 
 def term_premiums(spark: SparkSession, base_dir: str) -> DataFrame:

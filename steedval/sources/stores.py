@@ -11,6 +11,8 @@ rewriting a batch replaces exactly that partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +102,34 @@ class SeenSet:
         return self._write(fresh, "delta")
 
 
+class VersionedTable:
+    """A table that is replaced as a whole: readers see all old rows or all new ones.
+
+    Every version has a folder of its own and counts once it is noted, which adds a single file.  Older versions stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _latest(self) -> tuple[int, str] | None:
+        noted = stored_rows(self.spark, f"{self.path}/versions", "version long, folder string")
+        return None if noted is None else noted.agg(F.max(F.struct("version", "folder"))).first()[0]
+
+    def current(self) -> DataFrame | None:
+        """The rows of the latest version, or ``None`` before the first one."""
+        latest = self._latest()
+        return None if latest is None else self.spark.read.parquet(f"{self.path}/{latest[1]}")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the next version and return them as stored."""
+        latest, folder = self._latest(), f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        note = self.spark.createDataFrame([(latest[0] + 1 if latest else 0, folder)], "version long, folder string")
+        note.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        return self.spark.read.parquet(f"{self.path}/{folder}")
+
+
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
     """Write with dynamic partition overwrite: only the partitions present in ``df`` are replaced."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
