@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steedval.functions import fields
-from steedval.operators import features, listings, lookups, market, models, neighbours, pages, reports, stats
+from steedval.operators import features, listings, lookups, market, models, neighbours, pages, reports, reposts, stats
 from steedval.operators.models import ModelStore
 from steedval.session import checkpoint_dir, new_run_dir
 from steedval.sources import csv_layouts
@@ -1025,6 +1025,14 @@ def time_to_sale(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.unsold_shares(lookups.breed_group(times, t.breed_group_map), "breed_group")
 
 
+def same_horse_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ads of the same horse under different ids, told by breed, gender and nearly equal descriptions."""
+    t = _tables(spark, base_dir)
+    kept = listings.dedup_listings(t.raw_listings, ["breed", "breed_text", "gender", "description"])
+    canon = lookups.canonical_gender(lookups.canonical_breed(kept, t.vocab_terms), t.vocab_terms)
+    return reposts.same_horse(canon, ["breed_canonical", "gender_canonical"])
+
+
 def term_premiums(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more or less horses of the same breed cost when their ad names a skill or keyword."""
     t = _tables(spark, base_dir)
