@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steedval.llm import components
-from steedval.llm.components import linked_components, spanning_links
+from steedval.llm.components import spanning_links
+from steedval.operators.components import linked_components
 from steedval.session import checkpoint_dir
 
 for _module in (sys.modules[__name__], components):  # Python workers need no installed package
