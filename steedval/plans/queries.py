@@ -886,13 +886,16 @@ def predicted_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- text
 
 
+def _term_weights(texts: DataFrame, vocab: DataFrame, k: int) -> DataFrame:
+    """``id, term, weight`` of rows ``(id, description_lower)``."""
+    return features.weigh_terms(texts, features.learn_rarity(texts, vocab, k=k)).select("id", "term", "weight")
+
+
 def tfidf_weights(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """Sublinear TF-IDF of the most frequent description terms per training listing."""
-    t = _tables(spark, base_dir)
-    train = _training(spark, base_dir, ("description",)).select(
-        "id", fields.description_lower("description").alias("description_lower")
-    )
-    return features.weigh_terms(train, features.learn_rarity(train, t.vocab_terms, k=k)).select("id", "term", "weight")
+    train = _training(spark, base_dir, ("description",))
+    texts = train.select("id", fields.description_lower("description").alias("description_lower"))
+    return _term_weights(texts, _tables(spark, base_dir).vocab_terms, k)
 
 
 def holdout_text_weights(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -906,8 +909,12 @@ def holdout_text_weights(spark: SparkSession, base_dir: str, k: int = 20) -> Dat
 
 def text_price_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Description terms most associated with half-decade price bands (chi-squared on TF-IDF)."""
-    weights = tfidf_weights(spark, base_dir)
-    return features.chi2_terms(weights, _training(spark, base_dir), "id", "log_price", k)
+    checkpoint_dir(spark)
+    train = _training(spark, base_dir, ("description",))
+    # Stored once, since terms, their rarity, their weights and the price bands each read it.
+    rows = train.select("id", "log_price", fields.description_lower("description").alias("description_lower")).checkpoint()
+    weights = _term_weights(rows.select("id", "description_lower"), _tables(spark, base_dir).vocab_terms, 20)
+    return features.chi2_terms(weights, rows, "id", "log_price", k)
 
 
 # ---------------------------------------------------------------- summaries
