@@ -32,6 +32,10 @@ SAMPLE = 20_000
 ROUNDS = 10
 #: Vectors in a block; two blocks are compared at once.
 BLOCK = 1024
+#: Blocks of a cell's members that one task compares with all blocks of the cell.
+BLOCKS = 16
+#: Cosines between vectors and centres held at once, to bound memory.
+COSINES = 1 << 22
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -41,11 +45,17 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def slices(rows: np.ndarray, centres: int) -> list[np.ndarray]:
+    """``rows`` in parts that are small enough to be compared with so many centres."""
+    step = max(1, COSINES // centres)
+    return [rows[at : at + step] for at in range(0, len(rows), step)]
+
+
 def fit_cells(sample: np.ndarray, cells: int) -> np.ndarray:
     """Centres of spherical k-means, fitted to ``sample``; starts from evenly spaced rows."""
     centres = sample[np.linspace(0, len(sample) - 1, min(cells, len(sample))).astype(int)]
     for _ in range(ROUNDS):
-        nearest = (sample @ centres.T).argmax(axis=1)
+        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in slices(sample, len(centres))])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -59,17 +69,19 @@ def cells_of(rows: np.ndarray, centres: np.ndarray, least_cosine: float) -> tupl
     Partners lie within a chord of ``sqrt(2 - 2 * cosine)``, so a row whose distance to the plane between two centres
     exceeds it has none behind that plane.  Of two cells only one side visits the other; turns are shared evenly.
     """
-    near = rows @ centres.T
-    home = near.argmax(axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 512 else np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     reach = math.sqrt(max(0.0, 2 - 2 * least_cosine)) + 1e-6
-    close = near[np.arange(len(rows)), home][:, None] - near <= reach * apart[home] + 1e-6
-    turn = (home[:, None] - np.arange(len(centres))) % len(centres)
-    half = len(centres) / 2
-    visits = close & ((turn < half) | ((turn == half) & (home[:, None] > np.arange(len(centres))))) & (turn > 0)
-    row, cell = np.nonzero(visits)
-    every = np.arange(len(rows))
-    return np.append(every, row), np.append(home, cell), np.append(np.ones(len(rows), bool), np.zeros(len(row), bool))
+    cells, half, found, done = np.arange(len(centres)), len(centres) / 2, [], 0
+    for part in slices(rows, len(centres)):
+        near, every = part @ centres.T, np.arange(len(part))
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+        close = near[every, home][:, None] - near <= reach * apart + 1e-6
+        turn = (home[:, None] - cells) % len(centres)
+        visits = close & ((turn < half) | ((turn == half) & (home[:, None] > cells))) & (turn > 0)
+        row, cell = np.nonzero(visits)
+        found.append((done + np.append(every, row), np.append(home, cell), np.arange(len(part) + len(row)) < len(part)))
+        done += len(part)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
@@ -115,7 +127,8 @@ def _compared(distinct: DataFrame, count: int, size: int, least_cosine: float) -
     cells = min(MOST_CELLS, -(-count // CELL))
     share = min(1.0, SAMPLE / count)
     sampled = distinct.filter(F.pmod(F.xxhash64("first_id"), F.lit(1_000_000)) < share * 1_000_000).select("first_id", "embedding").limit(2 * SAMPLE)
-    sample = np.array([r["embedding"] for r in sorted(sampled.collect())], np.float64).reshape(-1, size)
+    drawn = sampled.toArrow().sort_by("first_id").column("embedding").combine_chunks()
+    sample = drawn.flatten().to_numpy().astype(np.float64).reshape(-1, size)
     centres = fit_cells(unit(sample), cells) if len(sample) else np.eye(1, size)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +145,10 @@ def _compared(distinct: DataFrame, count: int, size: int, least_cosine: float) -
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).alias("block")
     items = F.sort_array(F.collect_list(F.struct("first_id", "copies", "embedding")))
     blocks = placed.join(F.broadcast(sizes), ["cell", "home"]).groupBy("cell", "home", block).agg(items.alias("items")).checkpoint()
-    own = blocks.filter("home").select("cell", F.col("block").alias("own_block"), F.col("items").alias("own"))
-    pairs = blocks.join(own, "cell").filter("not home or block <= own_block").select((F.col("home") & (F.col("block") == F.col("own_block"))).alias("same"), "items", "own")
+    own = blocks.filter("home").select("cell", F.floor(F.col("block") / BLOCKS).alias("part"), F.col("block").alias("own_block"), F.col("items").alias("own"))
+    # The members of a crowded cell are parted among tasks, and every block goes to each part.
+    parts = sizes.filter("home").select("cell", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / BLOCKS))).alias("part"))
+    pairs = blocks.join(F.broadcast(parts), "cell").join(own, ["cell", "part"]).filter("not home or block <= own_block").select((F.col("home") & (F.col("block") == F.col("own_block"))).alias("same"), "items", "own")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,6 +12,8 @@ SCHEMA = "vec_id long, embedding array<float>, kept int"
 def test_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL", 60)  # several cells and blocks for a few hundred vectors
     monkeypatch.setattr(embeddings, "BLOCK", 16)
+    monkeypatch.setattr(embeddings, "BLOCKS", 2)  # and several tasks for a cell
+    monkeypatch.setattr(embeddings, "COSINES", 100)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 8))
     near = np.repeat(base, 5, axis=0) + rng.normal(scale=0.22, size=(300, 8))
