@@ -1,18 +1,12 @@
 """Streaming valuations: price requests as they arrive, with the stored model.
 
-Requests are read from a folder of Parquet files.  Repeated submissions of a
-request are dropped by streaming deduplication on ``request_id`` (its state
-lives in the checkpoint, with no watermark, so a late copy is still
-recognised).  Each micro-batch is scored with a model loaded once when the
-stream starts, and written to the partition of its batch id, so a replayed
-micro-batch overwrites its own output.  The union of all partitions equals
-the batch advice job over the same requests.
-
-The deduplication state holds one entry per request id and never expires
-(a late copy must still be recognised); for large id counts run the stream
-with Spark's RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
-local disk with checkpointed changes instead of in executor memory.
+Requests are read from a folder of Parquet files.  Each micro-batch is scored
+with a model loaded once when the stream starts, and written to the partition
+of its batch id, so a replayed micro-batch overwrites its own output.  A
+request that was submitted again gets the same advice again, so copies are
+dropped when the advice is read, however late they arrive, and the stream
+keeps no state.  The advice equals that of the batch job over the same
+requests.
 """
 
 from __future__ import annotations
@@ -24,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from steedval.operators.listings import first_per_key
 from steedval.sources.stores import write_partitioned
 from steedval.sources.tables import VALUATION_REQUESTS
 
@@ -37,26 +32,23 @@ def start_valuations(
     score: Callable[[PipelineModel, DataFrame], DataFrame],
     out_dir: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the valuation stream; ``score(model, requests)`` adds the advice columns."""
     out_dir = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored = score(model, batch).select(*OUTPUT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        scored = score(model, batch.dropDuplicates(["request_id"])).select(*OUTPUT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitioned(scored, f"{out_dir}/advice", ["batch_id"])
 
-    stream = (
-        spark.readStream.schema(VALUATION_REQUESTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(requests_dir)
-        .dropDuplicates(["request_id"])
-    )
+    stream = spark.readStream.schema(VALUATION_REQUESTS).option("maxFilesPerTrigger", files_per_trigger).parquet(requests_dir)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def advice(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/advice").select(*OUTPUT_COLUMNS)
+    """The advice written so far, once per request; the first advice stands."""
+    written = spark.read.parquet(f"{out_dir.rstrip('/')}/advice")
+    return first_per_key(written, "request_id", ["batch_id"], OUTPUT_COLUMNS[1:]).select(*OUTPUT_COLUMNS)
