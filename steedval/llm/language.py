@@ -47,17 +47,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _gates(x: np.ndarray, inside: np.ndarray, weights: list[np.ndarray], backwards: bool, trace: list | None = None) -> np.ndarray:
-    """Hidden states ``(place, row, unit)`` of one direction over bytes ``x (row, place)``; padding leaves them as they are."""
+    """Hidden states ``(place, row, unit)`` of one direction over bytes ``x (row, place)``, longest rows first; zero behind a row's end."""
     table, recurrent, bias = weights
     units = len(recurrent)
-    state, states = np.zeros((len(x), units), table.dtype), np.empty((x.shape[1], len(x), units), table.dtype)
+    state, states = np.zeros((len(x), units), table.dtype), np.zeros((x.shape[1], len(x), units), table.dtype)
+    reached = inside.sum(axis=0)  # rows that are long enough for each place
     for t in reversed(range(x.shape[1])) if backwards else range(x.shape[1]):
-        given, own = table[x[:, t]] + bias, state @ recurrent
+        n = reached[t]
+        before = state[:n].copy()
+        given, own = table[x[:n, t]] + bias, before @ recurrent
         update, reset = np.split(_sigmoid(given[:, : 2 * units] + own[:, : 2 * units]), 2, axis=1)
         new = np.tanh(given[:, 2 * units :] + reset * own[:, 2 * units :])
-        before, m = state, inside[:, t, None]
-        state = np.where(m, new + update * (before - new), before)
-        states[t] = state
+        state[:n] = states[t, :n] = new + update * (before - new)
         if trace is not None:
             trace.append((t, before, update, reset, new, own[:, 2 * units :]))
     return states
@@ -70,11 +71,11 @@ def _probabilities(states: np.ndarray, out: np.ndarray, bias: np.ndarray) -> np.
 
 
 def _gradients(x: np.ndarray, inside: np.ndarray, truth: np.ndarray, weights: list[np.ndarray]) -> tuple[list[np.ndarray], float]:
-    """Gradients of the mean cross-entropy over all positions, by backpropagation through time, and that mean."""
+    """Gradients of the mean cross-entropy over all positions of ``x``, longest rows first, by backpropagation through time, and that mean."""
     traces: tuple[list, list] = ([], [])
     states = np.concatenate([_gates(x, inside, weights[3 * d : 3 * d + 3], bool(d), traces[d]) for d in (0, 1)], axis=2)
     p = _probabilities(states, *weights[6:])
-    mask = inside.T[:, :, None] / inside.sum()
+    mask = (inside.T[:, :, None] / inside.sum()).astype(states.dtype)
     loss = -float((np.log(p[:, np.arange(len(x)), truth] + 1e-9) * mask[:, :, 0]).sum())
     error = p.copy()
     error[:, np.arange(len(x)), truth] -= 1
@@ -86,20 +87,24 @@ def _gradients(x: np.ndarray, inside: np.ndarray, truth: np.ndarray, weights: li
     units = states.shape[2] // 2
     for d in (0, 1):
         _, recurrent, _ = weights[3 * d : 3 * d + 3]
-        later = np.zeros((len(x), units))
+        later = np.zeros((len(x), units), states.dtype)
+        read, moved = [], []
         for t, before, update, reset, new, own in reversed(traces[d]):
-            total = from_output[t, :, d * units : (d + 1) * units] + later
-            m = inside[:, t, None]
-            here = total * m
+            n = len(new)
+            here = from_output[t, :n, d * units : (d + 1) * units] + later[:n]
             to_new = here * (1 - update) * (1 - new**2)
             to_update = here * (before - new) * update * (1 - update)
             to_reset = to_new * own * reset * (1 - reset)
-            given = np.concatenate([to_update, to_reset, to_new], axis=1)
             recurred = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
-            np.add.at(found[3 * d], x[:, t], given)
+            read.append(x[:n, t])
+            moved.append(np.concatenate([to_update, to_reset, to_new], axis=1))
             found[3 * d + 1] += before.T @ recurred
-            found[3 * d + 2] += given.sum(axis=0)
-            later = total * ~m + here * update + recurred @ recurrent.T
+            later[:n] = here * update + recurred @ recurrent.T
+        data, given = np.concatenate(read), np.concatenate(moved)
+        order = np.argsort(data, kind="stable")
+        seen, first = np.unique(data[order], return_index=True)
+        found[3 * d][seen] = np.add.reduceat(given[order], first)
+        found[3 * d + 2] = given.sum(axis=0)
     return found, loss
 
 
@@ -108,11 +113,13 @@ def train(words: list[bytes], truth: np.ndarray, languages: tuple[str, ...], ste
     rng = np.random.default_rng(0)
     width = 3 * HIDDEN
     shapes = [(256, width), (HIDDEN, width), (width,)] * 2 + [(2 * HIDDEN, len(languages)), (len(languages),)]
-    weights = [rng.normal(scale=0.3, size=s) if len(s) > 1 else np.zeros(s) for s in shapes]
-    mean, square = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
+    weights = [(rng.normal(scale=0.3, size=s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for s in shapes]
+    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     rows = [np.flatnonzero(truth == k) for k in range(len(languages))]
+    sizes = np.array([len(w) for w in words])
     for step in range(1, steps + 1):
         drawn = np.concatenate([rng.choice(r, BATCH // len(languages) + 1) for r in rows])
+        drawn = drawn[np.argsort(-sizes[drawn], kind="stable")]
         x, inside = _padded([words[i] for i in drawn])
         slopes, _ = _gradients(x, inside, truth[drawn], weights)
         rate = RATE * min(1.0, 2 * (1 - step / (steps + 1)))
@@ -120,7 +127,7 @@ def train(words: list[bytes], truth: np.ndarray, languages: tuple[str, ...], ste
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    return Network(languages, [w.astype(np.float32) for w in weights])
+    return Network(languages, weights)
 
 
 def _padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +146,7 @@ def read_words(words: pa.Array, network: Network) -> np.ndarray:
     part = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
     start = (np.cumsum(sizes) - sizes)[word] + LONGEST * part
     length = np.minimum(LONGEST, sizes[word] - LONGEST * part)
-    order = np.argsort(length, kind="stable")  # words of like length are read together
+    order = np.argsort(-length, kind="stable")  # words of like length are read together
     sums = np.zeros((len(words), len(network.languages)))
     for at in range(0, len(order), READ):
         some = order[at : at + READ]

@@ -18,8 +18,8 @@ def test_backpropagation_equals_numeric_gradients():
     rng = np.random.default_rng(1)
     shapes = [(256, 9), (3, 9), (9,)] * 2 + [(6, 2), (2,)]
     weights = [rng.normal(scale=0.5, size=s) for s in shapes]
-    x, inside = _padded([b"abc", b"b", b"cabba"])
-    truth = np.array([0, 1, 1])
+    x, inside = _padded([b"cabba", b"abc", b"b"])  # longest first
+    truth = np.array([1, 0, 1])
     slopes, _ = _gradients(x, inside, truth, weights)
     for which, place in [(0, (97, 4)), (1, (2, 7)), (2, (1,)), (3, (98, 8)), (4, (0, 3)), (5, (6,)), (6, (4, 1)), (7, (0,))]:
         losses = []
