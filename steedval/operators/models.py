@@ -7,8 +7,8 @@ plain numbers (so trees treat them as ordered values, not as nominal
 categories), a vector assembler and the tree ensemble.  Saving and loading
 the pipeline keeps codes and trees together.
 
-Fits are expensive (boosting runs one distributed pass per tree level), so
-the :class:`ModelStore` keeps each fit under a key made of the preset, the
+Boosted trees are fitted by :mod:`steedval.operators.boosting`, forests by
+Spark.  The :class:`ModelStore` keeps each fit under a key made of the preset, the
 training subset and a content hash of the training rows; every job that
 needs the same fit loads it instead of refitting.  Cross-validation folds
 are fitted concurrently from driver threads, as ``CrossValidator`` does.
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from steedval.functions import fields
 from steedval.operators import stats
+from steedval.operators.boosting import fit_boosted
 from steedval.operators.features import category_codes, labels_by_column
 from steedval.session import checkpoint_dir, work_dir
 from steedval.sources.stores import stored_rows
@@ -135,9 +136,11 @@ def fit_price_model(rows: DataFrame, preset: str | Preset = "main", seed: int =
     checkpoint_dir(rows.sparkSession)  # boosting checkpoints its state every few trees
     encoder = fit_encoder(encoder_rows if encoder_rows is not None else rows)
     prep = feature_pipeline(encoder, p.features)
-    data = prep.transform(rows.filter(F.col(p.label).isNotNull())).select("features", p.label).persist()
+    coded = [code_col(f) for f in p.features]
+    data = prep.transform(rows.filter(F.col(p.label).isNotNull())).select("features", *coded, p.label).persist()
     try:
-        fitted = regressor(p, seed).fit(sized_for_fit(data))
+        trees = regressor(p, seed)
+        fitted = fit_boosted(data, coded, p.label, trees) if p.kind == "gbt" else trees.fit(sized_for_fit(data))
     finally:
         data.unpersist()
     return PipelineModel(stages=[*prep.stages, fitted])
@@ -150,8 +153,8 @@ ROWS_PER_FIT_PARTITION = 250_000
 def sized_for_fit(data: DataFrame) -> DataFrame:
     """The fit input cut into partitions sized by its row count.
 
-    Boosting runs one distributed pass per tree level, so the number of
-    partitions sets the task count of thousands of jobs: too many tiny tasks
+    A forest takes many passes over its rows, so the number of partitions
+    sets the task count of all its jobs: too many tiny tasks
     (a cached relation keeps the shuffle's 200 partitions) cost more than the
     data.  ``data`` should be cached; counting it materialises the cache.
     """
