@@ -59,3 +59,31 @@ def test_jobs_do_not_follow_the_number_of_trees(spark, rows):
 def test_unknown_features_are_refused(spark, rows):
     with pytest.raises(ValueError, match="1 training rows"):
         boosting.fit_boosted(rows.withColumn("b", F.when(F.col("id") > 0, F.col("b"))), ["a", "b", "c"], "y", trees())
+
+
+@pytest.mark.parametrize("in_one_task", [True, False])
+def test_sums_in_groups_give_the_same_trees(spark, rows, monkeypatch, in_one_task):
+    wanted = predicted(boosting.fit_boosted(rows, ["a", "b", "c"], "y", trees(maxIter=25, maxDepth=4)), rows)
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    if not in_one_task:
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    found = boosting.fit_boosted(rows, ["a", "b", "c"], "y", trees(maxIter=25, maxDepth=4))
+    assert np.allclose(predicted(found, rows), wanted)
+
+
+def test_rows_are_summed_up_by_groups_of_features():
+    widths, rnd = [2, 40, 3, 2, 2, 200], np.random.default_rng(1)
+    groups = boosting.bundled(widths, 500)
+    assert sorted(f for g in groups for f in g) == list(range(6)) and len(groups) < 4
+    bins, left = np.stack([rnd.integers(0, w, 900) for w in widths]).astype(np.uint8), rnd.normal(size=900)
+    found = boosting.Rows.of(bins, np.ones(900), left, widths, groups).sums(boosting.Tree.seed(1.0, 1.0, 2), [0], 1, (1,))[0]
+    for f, of in enumerate(bins):
+        assert np.array_equal(found[0, f], np.bincount(of, minlength=boosting.BINS))
+        assert np.allclose(found[1, f], np.bincount(of, left, boosting.BINS))
+
+
+def test_many_rows_are_fitted_alike_each_time(spark):
+    data = spark.range(0, 80_000, 1, 4).selectExpr("double(hash(id) % 30000) a", "double(id % 7) b", "double(hash(id) % 30000 + id % 7) y").persist()
+    first, second = (boosting.fit_boosted(data, ["a", "b"], "y", trees(maxIter=2)).toDebugString for _ in range(2))
+    assert first.split("\n")[1:] == second.split("\n")[1:]
+    data.unpersist()
