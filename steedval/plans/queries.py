@@ -431,10 +431,9 @@ def _train_split(spark: SparkSession, base_dir: str, test_fraction: float = 0.10
 
 
 def _folded(training: DataFrame, k: int = 3) -> DataFrame:
-    """The train split of ``training`` with its folds, stored once for the fits and scores of all folds."""
-    checkpoint_dir(training.sparkSession)
-    rows = training.filter(models.split_of(F.col("id")) == "train").checkpoint()
-    return models.sized_for_fit(rows.join(models.assign_folds(rows.select("id"), k), "id").checkpoint())
+    """The train split of ``training``, which should be stored, with its folds; stored for the fits and scores of all folds."""
+    rows = training.filter(models.split_of(F.col("id")) == "train")
+    return rows.join(models.assign_folds(rows.select("id"), k), "id").checkpoint()
 
 
 def _with_skills(spark: SparkSession, base_dir: str) -> tuple[DataFrame, models.Preset]:
@@ -446,18 +445,25 @@ def _with_skills(spark: SparkSession, base_dir: str) -> tuple[DataFrame, models.
     return rows.drop("skills"), replace(models.PRESETS["main"], name="all_features", features=(*models.FEATURES, *names))
 
 
-def _data_key(spark: SparkSession, base_dir: str) -> str:
+def _stored_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training rows, stored once, since their key, fits and scores each read them."""
+    checkpoint_dir(spark)
+    return _training(spark, base_dir).checkpoint()
+
+
+def _data_key(training: DataFrame) -> str:
     """Names the training data by its content, so that changed rows or rules lead to a new fit."""
-    return models.fingerprint(_training(spark, base_dir), models.TRAIN_HASH_COLUMNS)
+    return models.fingerprint(training, models.TRAIN_HASH_COLUMNS)
 
 
 def _full_model(spark: SparkSession, base_dir: str, preset: str = "main", refit: bool = False):
-    train = _training(spark, base_dir)
-    return train, models.fit_cached(_store(spark), train, preset, "all", data_key=_data_key(spark, base_dir), refit=refit)
+    train = _stored_training(spark, base_dir)
+    return train, models.fit_cached(_store(spark), train, preset, "all", data_key=_data_key(train), refit=refit)
 
 
 def _oof(spark: SparkSession, base_dir: str, preset: str = "main", k: int = 3) -> DataFrame:
-    return _stored_oof(_folded(_training(spark, base_dir), k), preset, k, _data_key(spark, base_dir))
+    train = _stored_training(spark, base_dir)
+    return _stored_oof(_folded(train, k), preset, k, _data_key(train))
 
 
 def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key: str | None) -> DataFrame:
@@ -467,10 +473,11 @@ def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key
 
 
 def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10):
-    rows = _train_split(spark, base_dir, test_fraction)
+    checkpoint_dir(spark)
+    rows = _train_split(spark, base_dir, test_fraction).checkpoint()
     train = rows.filter(F.col("split") == "train")
     subset = "train" if test_fraction == 0.10 else f"train-but-{test_fraction}"
-    return rows, models.fit_cached(_store(spark), train, preset, subset=subset, data_key=_data_key(spark, base_dir))
+    return rows, models.fit_cached(_store(spark), train, preset, subset=subset, data_key=_data_key(rows))
 
 
 def _holdout(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10) -> DataFrame:
@@ -526,10 +533,11 @@ def model_store_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The main model of all rows and that of the train split are fitted first if they are missing.
     """
-    _full_model(spark, base_dir)
+    train, _ = _full_model(spark, base_dir)
     _holdout_model(spark, base_dir)
+    with_skills, all_features = _with_skills(spark, base_dir)
     today = []
-    for rows, preset in ((_training(spark, base_dir), models.PRESETS["main"]), _with_skills(spark, base_dir)):
+    for rows, preset in ((train, models.PRESETS["main"]), (with_skills.checkpoint(), all_features)):
         folded = _folded(rows)
         subsets = {"all": rows, "train": folded} | {f"cv3f{i}": folded.filter(F.col("fold") != i) for i in range(3)}
         today += [f"{name} {models.fingerprint(part, models.training_columns(preset))}" for name, part in subsets.items()]
@@ -540,7 +548,8 @@ def model_store_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_model_presets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cross-validated errors of every preset on the same folds."""
     names = ["main", "exploratory", "defaults", "forest"]
-    folded, key = _folded(_training(spark, base_dir)), _data_key(spark, base_dir)
+    train = _stored_training(spark, base_dir)
+    folded, key = _folded(train), _data_key(train)
 
     def mean_row(name: str) -> DataFrame:
         mean = _cv_report(_stored_oof(folded, name, 3, key)).filter(F.col("fold") == "mean")
@@ -812,7 +821,7 @@ def value_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """A fresh main model with codes fitted on training rows and requests together."""
-    train = _training(spark, base_dir)
+    train = _stored_training(spark, base_dir)
     reqs = _distinct_requests(spark, base_dir).filter(
         F.col("age").isNotNull() & F.col("inches").isNotNull() & F.col("breed").isNotNull() & F.col("gender").isNotNull() & F.col("color").isNotNull()
     )

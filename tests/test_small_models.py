@@ -121,3 +121,10 @@ def test_discovery_in_one_place_finds_ads_once(spark, sf0001, tmp_path):
     assert queries.discover_new_ads(spark, sf0001, str(tmp_path)).count() == 0
     merged = queries.merge_seen_ids(spark, sf0001, str(tmp_path))
     assert merged.exceptAll(queries.merge_seen_ids(spark, sf0001, str(tmp_path))).count() == 0
+
+
+def test_a_fit_and_its_scores_derive_the_training_rows_once(spark, sf0001, monkeypatch):
+    derived, training = [], queries._training
+    monkeypatch.setattr(queries, "_training", lambda *a: derived.append(1) or training(*a))
+    assert queries.train_price_model(spark, sf0001).count() > 0
+    assert len(derived) == 1
