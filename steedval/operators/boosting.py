@@ -13,13 +13,13 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 import numpy as np
 import pandas as pd
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +27,21 @@ from steedval.session import checkpoint_dir, new_run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # Python workers need no installed package
 
+# PySpark lists a loaded model's parameters by reading all its attributes but properties.  A cached property counts as an
+# attribute, so ``trees`` would make thousands of calls to wrap every tree in Python, though scoring needs none of them.
+for _ensemble in (GBTRegressionModel, RandomForestRegressionModel):
+    if isinstance(vars(_ensemble)["trees"], cached_property):
+        _ensemble.trees = property(vars(_ensemble)["trees"].func)
+
 BINS = 256
 #: Different rows that one task boosts at most, in about 150 MB: up to here that takes less time than the jobs of many tasks.
 ROWS_PER_TASK = 2_000_000
 #: Different rows up to which every feature and node is summed up by itself.  Beyond, features are summed up in groups and
 #: of two sibling nodes only the smaller one; the other has the rest of their parent's sums.
 FEW_ROWS = 50_000
+#: Splits up to which all of a tree are looked at for every row, and the rows for which this is done at a time, since new
+#: memory for all of them would take longer than the sums.
+FEW_SPLITS, ROWS_AT_ONCE = 7, 2**13
 #: Rows that one task groups, about.
 ROWS_PER_GROUPING = 250_000
 #: Trees after which the tasks store what is left to explain, and after which they do so in the checkpoint folder.
@@ -59,6 +68,11 @@ class Tree:
     def values(self) -> np.ndarray:
         return np.divide(self.total, self.rows, out=np.zeros(len(self.rows)), where=self.rows > 0)
 
+    def way_to(self, node: int) -> tuple:
+        """The splits that lead to a node."""
+        above = (node - 1) // 2
+        return () if node == 0 else (*self.way_to(above), (int(self.feature[above]), int(self.last[above]), node % 2))
+
     def split(self, node: int, sums: np.ndarray, least: int, alike: float = 0.0) -> bool:
         """Split a node where that explains most; ``sums`` holds its rows and residuals by feature and bin.
 
@@ -119,6 +133,8 @@ class Rows:
     left: np.ndarray
     reached: dict[int, np.ndarray] = field(default_factory=dict, init=False)  # rows by node of the tree that is grown
     drawn: tuple[np.ndarray, np.ndarray] | None = field(default=None, init=False)  # ``rows`` and ``left`` of its sample
+    counts: dict[tuple, np.ndarray] = field(default_factory=dict, init=False)  # rows by feature and bin, by way to a node
+    wide: np.ndarray | None = field(default=None, init=False)  # ``codes`` as numpy counts them
 
     @classmethod
     def of(cls, bins: np.ndarray, rows: np.ndarray, left: np.ndarray, widths: list[int], groups: list[list[int]], part: int = 0) -> Rows:
@@ -127,7 +143,7 @@ class Rows:
             for f in group:
                 code *= np.uint16(widths[f] % 2**16)
                 code += bins[f]
-        return cls(part, widths, groups, bins, codes, rows, left)
+        return cls(part, widths, groups, bins, codes, rows, left.copy())  # what is left changes with every tree
 
     def at(self, tree: Tree, node: int) -> np.ndarray | slice:
         """Which rows reach a node."""
@@ -135,22 +151,54 @@ class Rows:
             return slice(None)
         if node not in self.reached:
             above = (node - 1) // 2
-            among = self.at(tree, above)
-            right = self.bins[tree.feature[above]][among] > tree.last[above]
-            for child, there in ((2 * above + 1, ~right), (2 * above + 2, right)):
-                self.reached[child] = np.flatnonzero(there) if above == 0 else among[there]
+            bins, last = self.bins[tree.feature[above]], tree.last[above]
+            if above == 0:
+                self.reached[node] = np.flatnonzero(bins > last if node == 2 else bins <= last)
+            else:
+                among = self.at(tree, above)
+                right = bins[among] > last
+                self.reached[2 * above + 1], self.reached[2 * above + 2] = among[~right], among[right]
         return self.reached[node]
 
     def add(self, tree: Tree) -> None:
-        fitted, values, nodes = np.empty(len(self.rows)), tree.weight * tree.values(), [0]
+        values, nodes = tree.weight * tree.values(), [0]
         for node in nodes:
             if tree.feature[node] >= 0:
                 nodes += [2 * node + 1, 2 * node + 2]
-            else:
-                fitted[self.at(tree, node)] = values[node]
-        self.left = self.left - self.rows * fitted
+        splits = [node for node in nodes if tree.feature[node] >= 0]
+        if len(splits) <= FEW_SPLITS:
+            # One bit a split tells on which side a row is, and all bits together the leaf that it reaches.
+            by_sides = np.empty(2 ** len(splits))
+            for sides in range(len(by_sides)):
+                node = 0
+                while tree.feature[node] >= 0:
+                    node = 2 * node + 1 + (sides >> splits.index(node) & 1)
+                by_sides[sides] = values[node]
+            for start in range(0, len(self.rows), ROWS_AT_ONCE):
+                some = slice(start, start + ROWS_AT_ONCE)
+                sides = np.zeros(len(self.rows[some]), np.uint8)
+                for bit, node in enumerate(splits):
+                    sides |= (self.bins[tree.feature[node]][some] > np.uint8(tree.last[node])).view(np.uint8) << np.uint8(bit)
+                self.left[some] -= self.rows[some] * by_sides[sides]
+        else:
+            fitted = np.empty(len(self.rows))
+            for node in nodes:
+                if tree.feature[node] < 0:
+                    fitted[self.at(tree, node)] = values[node]
+            self.left -= self.rows * fitted
         self.reached, self.drawn = {}, None
 
+    def _summed(self, what: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+        """``what`` of the rows ``at``, by feature and bin."""
+        if self.wide is None:
+            self.wide = self.codes.astype(np.intp)
+        found, what = np.zeros((len(self.widths), BINS)), what[at]
+        for code, group in zip(self.wide, self.groups):
+            widths = [self.widths[f] for f in group]
+            for f, by_bin in zip(group, by_feature(np.bincount(code[at], what, math.prod(widths)), widths)):
+                found[f, : len(by_bin)] = by_bin
+        return found
+
     def sums(self, tree: Tree, nodes: Sequence[int], share: float, draw: Sequence[int]) -> np.ndarray:
         """Rows and residuals by (node, these two, feature, bin), of a random share of the rows."""
         if self.drawn is None:
@@ -160,13 +208,15 @@ class Rows:
                 self.drawn = rows, self.left * rows / self.rows
         found = np.zeros((len(nodes), 2, len(self.widths), BINS))
         for node, into in zip(nodes, found):
-            at = self.at(tree, node)
-            what = [w[at] for w in self.drawn]
-            for code, group in zip(self.codes, self.groups):
-                of, widths = code[at].astype(np.intp), [self.widths[f] for f in group]
-                for k in range(2):
-                    for f, by_bin in zip(group, by_feature(np.bincount(of, what[k], math.prod(widths)), widths)):
-                        into[k, f, : len(by_bin)] = by_bin
+            at, (rows, left) = self.at(tree, node), self.drawn
+            if share < 1:
+                into[0] = self._summed(rows, at)
+            else:  # many trees split alike, and the number of rows stays the same
+                way = tree.way_to(node)
+                if way not in self.counts:
+                    self.counts[way] = self._summed(rows, at)
+                into[0] = self.counts[way]
+            into[1] = self._summed(left, at)
         return found
 
 
@@ -179,7 +229,7 @@ class SpreadRows:
 
     @staticmethod
     def _after(part: Rows, trees: list[Tree]) -> Rows:
-        part = replace(part)
+        part = replace(part, left=part.left.copy())
         for tree in trees:
             part.add(tree)
         return part

@@ -472,9 +472,20 @@ def _stored_oof(folded: DataFrame, preset: str | models.Preset, k: int, data_key
     return models.out_of_fold(_store(folded.sparkSession), folded, k, preset, data_key=data_key).checkpoint()
 
 
-def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10):
-    checkpoint_dir(spark)
-    rows = _train_split(spark, base_dir, test_fraction).checkpoint()
+def _model_and_oof(training: DataFrame, preset: str | models.Preset, data_key: str) -> tuple[PipelineModel, DataFrame]:
+    """The model of all rows of ``training``, which should be stored, and predictions of models that never saw the row.
+
+    All are fitted at the same time, since one fit keeps few cores busy.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        model = pool.submit(models.fit_cached, _store(training.sparkSession), training, preset, "all", data_key=data_key)
+        predictions = _stored_oof(_folded(training), preset, 3, data_key)
+        return model.result(), predictions
+
+
+def _holdout_model(spark: SparkSession, base_dir: str, preset: str = "main", test_fraction: float = 0.10, stored: DataFrame | None = None):
+    training = _stored_training(spark, base_dir) if stored is None else stored
+    rows = training.withColumn("split", models.split_of(F.col("id"), test_fraction))
     train = rows.filter(F.col("split") == "train")
     subset = "train" if test_fraction == 0.10 else f"train-but-{test_fraction}"
     return rows, models.fit_cached(_store(spark), train, preset, subset=subset, data_key=_data_key(rows))
@@ -524,8 +535,7 @@ def cross_validate_all_features(spark: SparkSession, base_dir: str) -> DataFrame
     rows, preset = _with_skills(spark, base_dir)
     rows = rows.checkpoint()
     key = models.fingerprint(rows, models.training_columns(preset))
-    models.fit_cached(_store(spark), rows, preset, "all", data_key=key)
-    return _cv_report(_stored_oof(_folded(rows), preset, 3, key))
+    return _cv_report(_model_and_oof(rows, preset, key)[1])
 
 
 def model_store_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,6 +56,12 @@ def test_jobs_do_not_follow_the_number_of_trees(spark, rows):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_a_loaded_model_wraps_its_trees_only_when_asked(spark, rows):
+    found = boosting.fit_boosted(rows, ["a", "b", "c"], "y", trees())
+    assert "trees" not in vars(found)
+    assert len(found.trees) == 12
+
+
 def test_unknown_features_are_refused(spark, rows):
     with pytest.raises(ValueError, match="1 training rows"):
         boosting.fit_boosted(rows.withColumn("b", F.when(F.col("id") > 0, F.col("b"))), ["a", "b", "c"], "y", trees())
