@@ -543,14 +543,19 @@ def model_store_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The main model of all rows and that of the train split are fitted first if they are missing.
     """
-    train, _ = _full_model(spark, base_dir)
-    _holdout_model(spark, base_dir)
+    checkpoint_dir(spark)
     with_skills, all_features = _with_skills(spark, base_dir)
-    today = []
-    for rows, preset in ((train, models.PRESETS["main"]), (with_skills.checkpoint(), all_features)):
-        folded = _folded(rows)
-        subsets = {"all": rows, "train": folded} | {f"cv3f{i}": folded.filter(F.col("fold") != i) for i in range(3)}
-        today += [f"{name} {models.fingerprint(part, models.training_columns(preset))}" for name, part in subsets.items()]
+    rows, main = with_skills.checkpoint(), models.PRESETS["main"]
+    train = rows.select(*listings.TRAINING_COLUMNS)
+    with ThreadPoolExecutor(max_workers=1) as pool:  # one fit keeps few cores busy
+        of_split = pool.submit(_holdout_model, spark, base_dir, stored=train)
+        models.fit_cached(_store(spark), train, main, "all", data_key=_data_key(train))
+        of_split.result()
+    folded = _folded(rows)
+    subsets = {"all": rows, "train": folded} | {f"cv3f{i}": folded.filter(F.col("fold") != i) for i in range(3)}
+    today = [
+        f"{name} {models.fingerprint(part, models.training_columns(preset))}" for preset in (main, all_features) for name, part in subsets.items()
+    ]
     current = F.concat_ws(" ", "subset", "training_hash").isin(today)
     return _store(spark).fits(spark).withColumn("current", current)
 
