@@ -794,9 +794,10 @@ def valuation_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The range comes from how far prices of the breed lay from what models that never saw them predicted.
     """
-    _, model = _full_model(spark, base_dir)
+    train = _stored_training(spark, base_dir)
+    model, unseen = _model_and_oof(train, "main", _data_key(train))
     scored = score_requests(model, _distinct_requests(spark, base_dir)).select("request_id", "price", "estimate", F.when(F.col("scored"), F.col("breed")).alias("breed"))
-    ratios = _oof_readable(spark, base_dir).select("breed", (F.col("price") / F.col("predicted_price")).alias("ratio"))
+    ratios = unseen.select("breed", (F.col("price") / fields.pow10("log_prediction")).alias("ratio"))
     ranged = scored.join(market.ratio_bounds(ratios, "breed"), "breed", "left")
     low, high = F.col("estimate") * F.col("low_ratio"), F.col("estimate") * F.col("high_ratio")
     placed = F.when(F.col("price") < low, "below").when(F.col("price") > high, "above").otherwise("within")
