@@ -625,11 +625,14 @@ def refresh_price_model(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     checkpoint_dir(spark)
     t, out = _tables(spark, base_dir), out_dir or new_run_dir(spark, "refresh")
-    updated = _updated_listings(spark, base_dir, out).filter(listings.is_valid())
-    rows = listings.trainable_rows(updated, t.vocab_terms, t.breed_group_map).checkpoint()
-    train, test = (rows.filter(models.split_of(F.col("id")) == part) for part in ("train", "test"))
-    old_rows, current = _holdout_model(spark, base_dir)
-    fits = {"current": (current, old_rows.filter("split = 'train'")), "refreshed": (models.fit_cached(_store(spark), train, "main", "updated-train"), train)}
+    with ThreadPoolExecutor(max_workers=1) as pool:  # one fit keeps few cores busy
+        stored = pool.submit(_holdout_model, spark, base_dir)
+        updated = _updated_listings(spark, base_dir, out).filter(listings.is_valid())
+        rows = listings.trainable_rows(updated, t.vocab_terms, t.breed_group_map).checkpoint()
+        train, test = (rows.filter(models.split_of(F.col("id")) == part) for part in ("train", "test"))
+        refreshed = models.fit_cached(_store(spark), train, "main", "updated-train")
+        old_rows, current = stored.result()
+    fits = {"current": (current, old_rows.filter("split = 'train'")), "refreshed": (refreshed, train)}
     found = {}
     for name, (model, learned) in fits.items():
         found[name] = [learned.count(), *models.regression_metrics(models.predict_log(model, test)).first()]
