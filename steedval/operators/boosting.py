@@ -1,26 +1,30 @@
 """Gradient-boosted regression trees whose number of Spark jobs does not follow the number of trees.
 
 Each feature is cut into at most 256 bins.  Rows with equal bins count as one, with their number and summed label: for
-squared errors that gives the same trees.  What is then left is boosted inside one task while it is small, and otherwise
-by tasks that each keep a part of the rows and sum them up by node, feature and bin, so that only these sums reach the
-driver.  The result is a :class:`GBTRegressionModel` of Spark, which scores, saves and loads as if Spark had fitted it.
+squared errors that gives the same trees.  Trees of two levels need no more than joint counts of the rows' bins, whose
+size and time do not follow the number of rows (:class:`JointCounts`).  For deeper trees, what is left is boosted inside one
+task while it is small, and otherwise by tasks that each keep a part of the rows and sum them up by node, feature and bin,
+so that only these sums reach the driver.  The result is a :class:`GBTRegressionModel` of Spark, which scores, saves and
+loads as if Spark had fitted it.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import combinations
 from operator import and_
 
 import numpy as np
 import pandas as pd
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steedval.session import checkpoint_dir, new_run_dir
@@ -39,6 +43,8 @@ ROWS_PER_TASK = 2_000_000
 #: Different rows up to which every feature and node is summed up by itself.  Beyond, features are summed up in groups and
 #: of two sibling nodes only the smaller one; the other has the rest of their parent's sums.
 FEW_ROWS = 50_000
+#: Features that joint counts are kept of, and how many counts one task keeps at most: about 1 GB.
+JOINT_FEATURES, JOINT_COUNTS = range(4, 9), 2**28
 #: Splits up to which all of a tree are looked at for every row, and the rows for which this is done at a time, since new
 #: memory for all of them would take longer than the sums.
 FEW_SPLITS, ROWS_AT_ONCE = 7, 2**13
@@ -73,6 +79,26 @@ class Tree:
         above = (node - 1) // 2
         return () if node == 0 else (*self.way_to(above), (int(self.feature[above]), int(self.last[above]), node % 2))
 
+    def boxes(self) -> dict[tuple, float]:
+        """The tree as a sum: a row gets the values of all boxes that hold it.  A box is the last bin of some features."""
+        values = self.values()
+
+        def below(node: int) -> dict[tuple, float]:
+            if self.feature[node] < 0:
+                return {(): float(values[node])}
+            f, last = int(self.feature[node]), int(self.last[node])
+            left, right = below(2 * node + 1), below(2 * node + 2)
+            found = dict(right)
+            for side, sign in ((left, 1), (right, -1)):  # what is on the left has the left values instead
+                for box, value in side.items():
+                    inside = dict(box)
+                    inside[f] = min(last, inside.get(f, last))
+                    key = tuple(sorted(inside.items()))
+                    found[key] = found.get(key, 0.0) + sign * value
+            return found
+
+        return below(0)
+
     def split(self, node: int, sums: np.ndarray, least: int, alike: float = 0.0) -> bool:
         """Split a node where that explains most; ``sums`` holds its rows and residuals by feature and bin.
 
@@ -220,6 +246,72 @@ class Rows:
         return found
 
 
+def joint_counts(widths: Sequence[int]) -> int:
+    """How many counts :class:`JointCounts` keeps."""
+    return sum(math.prod(some) for some in combinations(widths, 4))
+
+
+class JointCounts:
+    """Any number of rows, used like :class:`Rows` for trees of at most two levels.
+
+    Such a tree is a sum of boxes of at most two features, and its splits are found from what is left to explain by the
+    bins of two features.  How much a box explains there follows from the number of rows by the bins of four features.
+    All tables are cumulative: an entry stands for the rows whose bins are no higher than its own.
+    """
+
+    def __init__(self, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], widths: list[int], number: int):
+        """``blocks`` hold bins by feature, rows and summed labels; ``number`` is that of all rows."""
+
+        def tables(features: int, kind: type) -> dict[tuple, np.ndarray]:
+            return {of: np.zeros([widths[f] for f in of], kind) for of in combinations(range(len(widths)), features)}
+
+        self.widths, self.counts, self.left = widths, tables(4, np.min_scalar_type(number)), tables(2, float)
+        for bins, rows, total in blocks:
+            for found, what in ((self.counts, rows), (self.left, total)):
+                for of, table in found.items():
+                    at = np.ravel_multi_index([bins[f].astype(np.intp) for f in of], table.shape)
+                    np.add.at(table.reshape(-1), at, what.astype(table.dtype))
+        for table in (*self.counts.values(), *self.left.values()):
+            for axis in range(table.ndim):
+                np.cumsum(table, axis, table.dtype, table)
+        self.smallest = sorted(self.counts, key=lambda of: self.counts[of].size)
+        self.rows = {pair: self._within({}, pair).astype(float) for pair in self.left}
+
+    def _within(self, box: dict[int, int], pair: tuple[int, int]) -> np.ndarray:
+        """The rows in a box, by the bins of two features."""
+        of = next(of for of in self.smallest if {*box, *pair} <= {*of})
+        found = self.counts[of][tuple(slice(None) if f in pair else box.get(f, -1) for f in of)]
+        for axis, f in enumerate(pair):
+            if f in box:
+                found = found.take(np.minimum(np.arange(self.widths[f]), box[f]), axis)
+        return found
+
+    def add(self, tree: Tree) -> None:
+        for box, value in tree.boxes().items():
+            for pair, left in self.left.items():
+                left -= tree.weight * value * self._within(dict(box), pair)
+
+    def _up_to(self, tables: dict[tuple, np.ndarray], feature: int, other: int, last: int) -> np.ndarray:
+        """``tables`` by the bins of a feature, for the rows up to the bin ``last`` of another or the same one."""
+        if feature == other:
+            return self._up_to(tables, feature, int(feature == 0), -1)[np.minimum(np.arange(self.widths[feature]), last)]
+        return tables[other, feature][last] if other < feature else tables[feature, other][:, last]
+
+    def sums(self, tree: Tree, nodes: Sequence[int], share: float, draw: Sequence[int]) -> np.ndarray:
+        """As of :class:`Rows`, but always of all rows."""
+        found = np.zeros((len(nodes), 2, len(self.widths), BINS))
+        for node, into in zip(nodes, found):
+            for by_feature, tables in zip(into, (self.rows, self.left)):
+                for f, width in enumerate(self.widths):
+                    reached = self._up_to(tables, f, int(f == 0), -1)
+                    for other, last, left in tree.way_to(node):
+                        inside = self._up_to(tables, f, other, last)
+                        reached = inside if left else reached - inside
+                    by_feature[f, :width] = np.diff(reached, prepend=0)
+            into[1][into[0] == 0] = 0
+        return found
+
+
 class SpreadRows:
     """:class:`Rows` of many tasks, used like those of one."""
 
@@ -309,6 +401,12 @@ def _binned(data: DataFrame, features: Sequence[str], bounds: list[np.ndarray])
     return data.select(bins(F.struct(*features)).alias("bins"), "label")
 
 
+def _block(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bins by feature, rows and summed labels of a batch."""
+    bins = np.frombuffer(b"".join(batch["bins"]), np.uint8).reshape(len(batch), -1).T
+    return np.ascontiguousarray(bins), batch["rows"].to_numpy(), batch["total"].to_numpy(float)
+
+
 def _rows_of(batches: Iterator[pd.DataFrame], widths: list[int], groups: list[list[int]]) -> Rows | None:
     kept = [(b"".join(b["bins"]), b["rows"].to_numpy(float), b["total"].to_numpy(float)) for b in batches if len(b)]
     if not kept:
@@ -341,7 +439,21 @@ def fit_boosted(data: DataFrame, features: Sequence[str], label: str, estimator:
         widths = [len(b) + 1 for b in bounds]
         few = size <= FEW_ROWS
         together = bundled(widths, 0 if few else min(2**16, size // 4))
-        if size <= ROWS_PER_TASK:
+        whole = get("maxDepth") <= 2 and get("subsamplingRate") == 1
+        if whole and not few and len(widths) in JOINT_FEATURES and joint_counts(widths) <= JOINT_COUNTS:
+
+            def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                for batch in batches:
+                    if len(batch):
+                        yield pd.DataFrame({"block": [cloudpickle.dumps(_block(batch))]})
+
+            def trees_of_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                blocks = (cloudpickle.loads(bytes(block)) for batch in batches for block in batch["block"])
+                yield pd.DataFrame({"tree": [cloudpickle.dumps(t) for t in boost(JointCounts(blocks, widths, number), *options)]})
+
+            blocks = groups.select("bins", "rows", "total").mapInPandas(packed, "block binary").repartition(1)
+            trees = [cloudpickle.loads(bytes(r["tree"])) for r in blocks.mapInPandas(trees_of_counts, "tree binary").collect()]
+        elif size <= ROWS_PER_TASK:
 
             def trees_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows = _rows_of(batches, widths, together)
@@ -411,3 +523,45 @@ def _as_model(spark, trees: list[Tree], bounds: list[np.ndarray], estimator: GBT
     spark.createDataFrame(each, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{path}/treesMetadata")
     spark.createDataFrame(nodes, NODES).coalesce(1).write.parquet(f"{path}/data")
     return GBTRegressionModel.load(path)
+
+
+PARTS = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+def predictions(model: GBTRegressionModel | RandomForestRegressionModel, features: Sequence[str]) -> Column | None:
+    """What ``model`` predicts from the numeric columns ``features``, or ``None`` if its trees have more than two levels.
+
+    Trees of two levels add up to one table for every two features that they combine, so a row takes a few look-ups,
+    however many trees there are.
+    """
+    if model.getMaxDepth() > 2:
+        return None
+    parts = PARTS.findall(model.toDebugString)
+    bounds = [np.unique([float(bound) for _, f, bound, _ in parts if f == str(i)]) for i in range(len(features))]
+    tables: dict[tuple, np.ndarray] = {}
+    shares = model.getNumTrees if isinstance(model, RandomForestRegressionModel) else 1
+    following = iter(parts)
+
+    def read(tree: Tree, node: int) -> None:
+        _, f, bound, value = next(following)
+        if f:
+            tree.feature[node], tree.last[node] = int(f), np.searchsorted(bounds[int(f)], float(bound))
+            read(tree, 2 * node + 1)
+            read(tree, 2 * node + 2)
+        else:
+            tree.rows[node], tree.total[node] = 1, float(value)
+
+    for weight, *_ in following:
+        tree = Tree.seed(float(weight) / shares, 1.0, 2)
+        read(tree, 0)
+        for box, value in tree.boxes().items():
+            of = tuple(f for f, _ in box)
+            table = tables.setdefault(of, np.zeros([len(bounds[f]) + 1 for f in of]))
+            table[tuple(slice(last + 1) for _, last in box)] += tree.weight * value
+
+    @F.pandas_udf("double")
+    def looked_up(row: pd.DataFrame) -> pd.Series:
+        bins = [np.searchsorted(b, row[c].to_numpy(float)) for c, b in zip(row, bounds)]  # NaN is above all bounds
+        return pd.Series(sum((table[tuple(bins[f] for f in of)] for of, table in tables.items()), np.zeros(len(row))))
+
+    return looked_up(F.struct(*[F.col(c).cast("double").alias(c) for c in features]))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from steedval.functions import fields
 from steedval.operators import stats
-from steedval.operators.boosting import fit_boosted
+from steedval.operators.boosting import fit_boosted, predictions
 from steedval.operators.features import category_codes, labels_by_column
 from steedval.session import checkpoint_dir, work_dir
 from steedval.sources.stores import stored_rows
@@ -201,7 +201,8 @@ def predict_log(
     a code is an error.
     """
     p = preset_of(preset)
-    scored = model.transform(df)
+    looked_up = predictions(tree_model(model), [code_col(f) for f in p.features])
+    scored = model.transform(df) if looked_up is None else PipelineModel(stages=model.stages[:-1]).transform(df).withColumn("prediction", looked_up)
     pred = F.col("prediction")
     value, dollars = (F.log10(F.greatest(pred, F.lit(1.0))), pred) if p.label == "price" else (pred, fields.pow10(pred))
     known = reduce(and_, (_codes_known(model, c) for c in CATEGORICAL))

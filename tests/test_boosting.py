@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from steedval.operators import boosting
@@ -93,3 +93,35 @@ def test_many_rows_are_fitted_alike_each_time(spark):
     first, second = (boosting.fit_boosted(data, ["a", "b"], "y", trees(maxIter=2)).toDebugString for _ in range(2))
     assert first.split("\n")[1:] == second.split("\n")[1:]
     data.unpersist()
+
+
+@pytest.fixture(scope="module")
+def four_features(spark):
+    columns = ["double(hash(id) % 90) a", "double(id % 7) b", "double(hash(id, 1) % 20) c", "double(id % 3) d"]
+    return spark.range(0, 3000, 1, 2).selectExpr("id", *columns).selectExpr("*", "a / 9 + b * d + sin(c) + hash(id, 2) % 100 / 50 y").persist()
+
+
+def test_shallow_trees_of_many_rows_take_few_jobs(spark, four_features, monkeypatch):
+    wanted = boosting.fit_boosted(four_features, ["a", "b", "c", "d"], "y", trees(maxIter=60))
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    spark.sparkContext.setJobGroup("many rows", "60 trees")
+    try:
+        found = boosting.fit_boosted(four_features, ["a", "b", "c", "d"], "y", trees(maxIter=60))
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rows")) < 50
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    data = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(four_features)
+    assert np.allclose(predicted(found, data), predicted(wanted, data))
+
+
+def test_looked_up_predictions_equal_those_of_spark(spark, four_features):
+    names = ["a", "b", "c", "d"]
+    data = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(
+        four_features.withColumn("a", F.when(F.col("id") != 5, F.col("a")))
+    )
+    forest = RandomForestRegressor(labelCol="y", numTrees=5, maxDepth=2, seed=1).fit(data.filter("a is not null"))
+    for model in (boosting.fit_boosted(four_features, names, "y", trees()), forest):
+        found = data.select("id", boosting.predictions(model, names).alias("prediction")).orderBy("id").collect()
+        assert np.allclose([r["prediction"] for r in found], predicted(model, data))
+    assert boosting.predictions(boosting.fit_boosted(four_features, names, "y", trees(maxDepth=3)), names) is None
