@@ -6,9 +6,12 @@ All pages here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from steedval.functions import html
 from steedval.functions.html import page_cells_of
 from steedval.operators import pages
 
@@ -158,3 +161,16 @@ def test_discover_and_merge_seen(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, pages.merge_seen_ids(seen, df).collect()))
     grown = seen.unionByName(pages.merge_seen_ids(seen, df))
     assert pages.discover_new_ads(df, grown).count() == 0
+
+
+def test_cells_of_many_pages_are_not_all_held_as_objects():
+    page = "<table></table>" * 3 + "<table>" + "".join(f"<tr><td>cell {i}</td></tr>" for i in range(20)) + "</table>"
+    many = pa.array([page, None, *[page] * 1000])
+    tracemalloc.start()
+    try:
+        found = html._page_cells_udf.func(many)
+        assert tracemalloc.get_traced_memory()[1] < 700_000  # of all pages: 1.4 MB
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1002
+    assert [found[i].as_py() for i in (0, 1, 1001)] == [html.page_cells_of(h) for h in (page, None, page)]
